@@ -22,6 +22,25 @@ CASES = [
     ("holders", "mobile_share_by_holder_job", "MOBILE_SHARE_BY_HOLDER_SQL"),
     ("holders", "suppressed_by_holder_job", "SUPPRESSED_BY_HOLDER_SQL"),
     ("holders", "holder_portfolio_job", "HOLDER_PORTFOLIO_SQL"),
+    ("quality", "filter_current_transmit_job", "FILTER_CURRENT_TRANSMIT_SQL"),
+    ("quality", "filter_non_mobile_job", "FILTER_NON_MOBILE_SQL"),
+    ("quality", "project_licences_job", "PROJECT_LICENCES_SQL"),
+    ("quality", "as_text_job", "AS_TEXT_SQL"),
+    ("quality", "filter_mismatches_job", "FILTER_MISMATCHES_SQL"),
+    ("quality", "location_kinds_job", "LOCATION_KINDS_SQL"),
+    ("quality", "value_spellings_job", "VALUE_SPELLINGS_SQL"),
+    ("quality", "null_profile_job", "NULL_PROFILE_SQL"),
+    ("quality", "repeated_records_job", "REPEATED_RECORDS_SQL"),
+    ("quality", "replayed_landings_job", "REPLAYED_LANDINGS_SQL"),
+    ("quality", "landing_lag_job", "LANDING_LAG_SQL"),
+    ("quality", "out_of_order_landings_job", "OUT_OF_ORDER_LANDINGS_SQL"),
+    ("quality", "union_landings_job", "UNION_LANDINGS_SQL"),
+    ("quality", "partial_run_rows_job", "PARTIAL_RUN_ROWS_SQL"),
+    ("quality", "page_order_check_job", "PAGE_ORDER_CHECK_SQL"),
+    ("quality", "extra_field_inventory_job", "EXTRA_FIELD_INVENTORY_SQL"),
+    ("quality", "record_extra_fields_job", "RECORD_EXTRA_FIELDS_SQL"),
+    ("quality", "licence_type_mix_job", "LICENCE_TYPE_MIX_SQL"),
+    ("quality", "grid_cell_density_job", "GRID_CELL_DENSITY_SQL"),
 ]
 
 DATASETS = ["sf0.01", "odd"]
