@@ -41,9 +41,20 @@ CASES = [
     ("quality", "record_extra_fields_job", "RECORD_EXTRA_FIELDS_SQL"),
     ("quality", "licence_type_mix_job", "LICENCE_TYPE_MIX_SQL"),
     ("quality", "grid_cell_density_job", "GRID_CELL_DENSITY_SQL"),
+    ("fetches", "validate_pages_job", "VALIDATE_PAGES_SQL"),
+    ("fetches", "quarantine_bad_replies_job", "QUARANTINE_BAD_REPLIES_SQL"),
+    ("fetches", "flatten_items_job", "FLATTEN_ITEMS_SQL"),
+    ("fetches", "page_plan_job", "PAGE_PLAN_SQL"),
+    ("fetches", "page_completeness_job", "PAGE_COMPLETENESS_SQL"),
+    ("fetches", "page_locators_job", "PAGE_LOCATORS_SQL"),
+    ("fetches", "total_pages_conflicts_job", "TOTAL_PAGES_CONFLICTS_SQL"),
+    ("fetches", "item_key_inventory_job", "ITEM_KEY_INVENTORY_SQL"),
+    ("fetches", "fetch_error_stats_job", "FETCH_ERROR_STATS_SQL"),
+    ("fetches", "late_replies_job", "LATE_REPLIES_SQL"),
+    ("fetches", "run_health_job", "RUN_HEALTH_SQL"),
 ]
 
-DATASETS = ["sf0.01", "odd"]
+DATASETS = [d for d in os.environ.get("ORACLE_DATASETS", "sf0.01,odd,sf0.1").split(",") if d]
 
 
 def _resolve(module, job, sql):
