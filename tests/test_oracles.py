@@ -52,6 +52,17 @@ CASES = [
     ("fetches", "fetch_error_stats_job", "FETCH_ERROR_STATS_SQL"),
     ("fetches", "late_replies_job", "LATE_REPLIES_SQL"),
     ("fetches", "run_health_job", "RUN_HEALTH_SQL"),
+    ("changes", "licence_churn_job", "LICENCE_CHURN_SQL"),
+    ("changes", "skipped_records_job", "SKIPPED_RECORDS_SQL"),
+    ("changes", "holder_transfers_job", "HOLDER_TRANSFERS_SQL"),
+    ("changes", "licence_presence_job", "LICENCE_PRESENCE_SQL"),
+    ("changes", "run_record_diff_job", "RUN_RECORD_DIFF_SQL"),
+    ("changes", "shared_licence_numbers_job", "SHARED_LICENCE_NUMBERS_SQL"),
+    ("usage", "channel_usage_job", "CHANNEL_USAGE_SQL"),
+    ("usage", "frequency_usage_job", "FREQUENCY_USAGE_SQL"),
+    ("usage", "co_sited_frequency_groups_job", "CO_SITED_FREQUENCY_GROUPS_SQL"),
+    ("usage", "feed_summary_job", "FEED_SUMMARY_SQL"),
+    ("usage", "top_holders_by_district_job", "TOP_HOLDERS_BY_DISTRICT_SQL"),
 ]
 
 DATASETS = [d for d in os.environ.get("ORACLE_DATASETS", "sf0.01,odd,sf0.1").split(",") if d]

@@ -156,8 +156,7 @@ def page_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_PLAN_SQL = "WITH " + PARSED_REPLIES_SQL + """,
-p1 AS (SELECT run_id, feed_id, arg_max(tp_count, (requested_at, fetch_id)) AS n,
-              count(*) AS k FROM rp WHERE page = 1 AND is_object GROUP BY 1, 2)
+p1 AS (SELECT run_id, feed_id, arg_max({'n': tp_count}, (requested_at, fetch_id)).n AS n FROM rp WHERE page = 1 AND is_object GROUP BY 1, 2)
 SELECT run_id, feed_id, CAST(unnest(range(1, n + 1)) AS INTEGER) AS page FROM p1 WHERE n IS NOT NULL"""
 
 
@@ -192,7 +191,7 @@ def page_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGE_COMPLETENESS_SQL = "WITH " + PARSED_REPLIES_SQL + """,
 pairs AS (SELECT DISTINCT run_id, feed_id FROM rp),
-p1 AS (SELECT run_id, feed_id, arg_max(tp_count, (requested_at, fetch_id)) AS n FROM rp WHERE page = 1 AND is_object GROUP BY 1, 2),
+p1 AS (SELECT run_id, feed_id, arg_max({'n': tp_count}, (requested_at, fetch_id)).n AS n FROM rp WHERE page = 1 AND is_object GROUP BY 1, 2),
 pl AS (SELECT pairs.run_id, pairs.feed_id, CAST(unnest(range(1, coalesce(p1.n, 1) + 1)) AS INTEGER) AS page
        FROM pairs LEFT JOIN p1 USING (run_id, feed_id)
        UNION SELECT r.run_id, f.feed_id, 1 FROM (SELECT DISTINCT run_id FROM rp) r CROSS JOIN feeds f
