@@ -63,6 +63,9 @@ CASES = [
     ("usage", "co_sited_frequency_groups_job", "CO_SITED_FREQUENCY_GROUPS_SQL"),
     ("usage", "feed_summary_job", "FEED_SUMMARY_SQL"),
     ("usage", "top_holders_by_district_job", "TOP_HOLDERS_BY_DISTRICT_SQL"),
+    ("versions", "licence_versions_job", "LICENCE_VERSIONS_SQL"),
+    ("versions", "current_licences_job", "CURRENT_LICENCES_SQL"),
+    ("paging", "sorted_page_job", "SORTED_PAGE_SQL"),
 ]
 
 DATASETS = [d for d in os.environ.get("ORACLE_DATASETS", "sf0.01,odd,sf0.1").split(",") if d]
