@@ -66,6 +66,8 @@ CASES = [
     ("versions", "licence_versions_job", "LICENCE_VERSIONS_SQL"),
     ("versions", "current_licences_job", "CURRENT_LICENCES_SQL"),
     ("paging", "sorted_page_job", "SORTED_PAGE_SQL"),
+    ("reports", "preview_leaderboard_job", "PREVIEW_LEADERBOARD_SQL"),
+    ("reports", "freshness_report_job", "FRESHNESS_REPORT_SQL"),
 ]
 
 DATASETS = [d for d in os.environ.get("ORACLE_DATASETS", "sf0.01,odd,sf0.1").split(",") if d]

@@ -198,3 +198,27 @@ def test_published_runs_exclude_failed_runs(spark, sf_dir):
     runs = {x["run_id"] for x in R.published_runs(a, r).collect()}
     failed = {x["run_id"] for x in r.filter(F.col("completed_at").isNull()).collect()}
     assert runs and not (runs & failed)
+
+
+def test_freshness_countdown_cases(spark):
+    from wavereg.operators import reports
+    base = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=UTC)
+    cases = {0: (0.0, "00:00"), 1: (0.0, "59:59"), 540: (0.2, "51:00"), 3539: (1.0, "01:01"),
+             3600: (1.0, "Updating..."), 9000: (2.5, "Updating...")}
+    for secs, (hours, text) in cases.items():
+        runs = _runs(spark, [1]).withColumn("completed_at", F.lit(base).cast("timestamp"))
+        (row,) = reports.freshness_report(runs, base + dt.timedelta(seconds=secs)).collect()
+        assert (row["hours_since"], row["countdown"]) == (hours, text), secs
+
+
+def test_summary_display_formats(spark, sf_dir):
+    from wavereg.operators import reports
+    rows = reports.summary_display_job(spark, sf_dir).collect()
+    assert rows
+    for r in rows:
+        assert r["iso_utc"].endswith("+00:00") and len(r["iso_utc"]) == 25
+    one = spark.createDataFrame([(dt.datetime(2026, 6, 1, 0, 15, 9, tzinfo=UTC),)], "t timestamp")
+    from wavereg.functions import time as TM
+    assert one.select(TM.local_time("t", "Pacific/Auckland")).first()[0] == "June 1, 2026 12:15:09 PM"
+    big = spark.createDataFrame([(82345,)], "n long")
+    assert big.select(TM.format_count("n")).first()[0] == "82,345"
