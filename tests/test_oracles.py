@@ -68,6 +68,7 @@ CASES = [
     ("paging", "sorted_page_job", "SORTED_PAGE_SQL"),
     ("reports", "preview_leaderboard_job", "PREVIEW_LEADERBOARD_SQL"),
     ("reports", "freshness_report_job", "FRESHNESS_REPORT_SQL"),
+    ("graph", "holder_name_variants_job", "HOLDER_NAME_VARIANTS_SQL"),
 ]
 
 DATASETS = [d for d in os.environ.get("ORACLE_DATASETS", "sf0.01,odd,sf0.1").split(",") if d]
