@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import compare, duckdb_rows, normalise
 from wavereg.plans import history, refresh
+from wavereg.streaming import jobs as streaming
 from wavereg.sources import tables
 
 UTC = dt.timezone.utc
@@ -22,6 +23,10 @@ CASES = [
     (history.load_licences_table_job, history.LOAD_LICENCES_TABLE_SQL),
     (history.snapshot_history_job, history.SNAPSHOT_HISTORY_SQL),
     (history.refresh_after_stop_job, history.REFRESH_AFTER_STOP_SQL),
+    (streaming.stream_fetch_monitor_job, streaming.STREAM_FETCH_MONITOR_SQL),
+    (streaming.stream_holder_counts_job, streaming.STREAM_HOLDER_COUNTS_SQL),
+    (streaming.stream_land_pages_job, streaming.STREAM_LAND_PAGES_SQL),
+    (streaming.stream_snapshot_refresh_job, streaming.STREAM_SNAPSHOT_REFRESH_SQL),
 ]
 
 
