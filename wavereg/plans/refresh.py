@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.text import empty_to_null, is_fixed_site
 from ..functions.time import iso_utc
 from ..operators.fetches import PARSED_REPLIES_SQL
-from ..session import bounded_broadcast, work_dir
+from ..session import BROADCAST_ROW_LIMIT, bounded_broadcast, work_dir
 from ..sources import replies as P
 from ..sources import tables
 from . import exports as E
@@ -74,18 +74,20 @@ def incomplete_pairs(status: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def bronze_records(pages: DataFrame) -> DataFrame:
     """Items of landed page replies: (run_id, feed_id, page, pos, licence_id,
-    item) with the item as compact JSON text carrying all its keys."""
+    item) with the item as compact JSON text carrying all its keys, plus
+    ``holder`` (the licensee exactly as served) and the nine published text
+    columns, all read in the same pass that explodes the items."""
     items = P.item_rows(P.parse_replies(pages))
     it = F.col("item")
+    text = [F.nullif(P.item_text(it, key), F.lit("")).alias(out) for out, key in ITEM_FIELDS]
     return items.select("run_id", "feed_id", "page", F.col("pos").cast("int").alias("pos"),
-                        P.integral_id(it).alias("licence_id"), F.to_json(it).alias("item"))
+                        P.integral_id(it).alias("licence_id"), F.to_json(it).alias("item"),
+                        P.item_text(it, "licensee").alias("holder"), *text)
 
 
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:
-    """The nine published columns as text from bronze items, ``''`` as null."""
-    v = F.parse_json("item")
-    cols = [F.nullif(P.item_text(v, key), F.lit("")).alias(out) for out, key in ITEM_FIELDS]
-    return bronze.select("run_id", "feed_id", "page", "pos", *cols)
+    """The nine published text columns of bronze records."""
+    return bronze.select("run_id", "feed_id", "page", "pos", *[out for out, _ in ITEM_FIELDS])
 
 
 def summary_of(bronze_like: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -125,21 +127,24 @@ def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, ou
             missing = incomplete_pairs(status, parsed).filter(F.col("run_id") == run_id).collect()
             raise IncompleteRunError(f"run {run_id} is incomplete: {[tuple(r) for r in missing]}")
         runs = runs.filter(F.col("run_id") == run_id)
-    if runs.count() == 0:
+    n_runs = runs.count()
+    if n_runs == 0:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    chosen = chosen.join(bounded_broadcast(runs), "run_id", "left_semi")
+    # One row per complete run, counted above, so it is broadcast whole.
+    runs_b = F.broadcast(runs) if n_runs <= BROADCAST_ROW_LIMIT else runs
+    chosen = chosen.join(runs_b, "run_id", "left_semi")
 
     # 3. land the chosen replies
     pages = P.pick(page_fetches, chosen.select("fetch_id")).select(
         "run_id", "feed_id", "page", "fetch_id", "requested_at", "http_status", "body")
     pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(f"{out_dir}/pages")
-    landed = spark.read.parquet(f"{out_dir}/pages").join(bounded_broadcast(runs), "run_id", "left_semi")
+    landed = spark.read.parquet(f"{out_dir}/pages").join(runs_b, "run_id", "left_semi")
 
     # 4. bronze
     bronze_records(landed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(f"{out_dir}/bronze")
-    bronze = spark.read.parquet(f"{out_dir}/bronze").join(bounded_broadcast(runs), "run_id", "left_semi")
+    bronze = spark.read.parquet(f"{out_dir}/bronze").join(runs_b, "run_id", "left_semi")
 
     # 5. silver exports
     E.export_json_lines(bronze.select("run_id", F.col("item").alias("value")), f"{out_dir}/silver_json",
@@ -149,20 +154,20 @@ def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, ou
                  f"{out_dir}/silver_csv", ["run_id"])
 
     # 6. licences table: the newest complete run
-    sched = fetch_runs.join(bounded_broadcast(runs), "run_id", "left_semi").orderBy(
+    sched = fetch_runs.join(runs_b, "run_id", "left_semi").orderBy(
         F.col("scheduled_at").desc(), F.col("run_id").desc()).select("run_id").limit(1).collect()
     if sched:
         current = silver.filter(F.col("run_id") == sched[0][0]).select(*E.SILVER_NAMES)
         E.replace_table(current, table_name, f"{out_dir}/tables/{table_name}")
 
     # 7. summary and leaderboard
-    holders = bronze.select("run_id", P.item_text(F.parse_json("item"), "licensee").alias("licensee"))
+    holders = bronze.select("run_id", F.col("holder").alias("licensee"))
     E.export_summary(summary_of(holders, fetch_runs).withColumn("run_id", F.col("runId")),
                      f"{out_dir}/summary", ["run_id"])
     E.export_leaderboard(leaderboard_of(silver, k), f"{out_dir}/leaderboard", ["run_id"])
 
     written = spark.read.schema(SUMMARY_SCHEMA + ", run_id long").json(f"{out_dir}/summary")
-    return written.join(bounded_broadcast(runs), "run_id", "left_semi").drop("run_id")
+    return written.join(runs_b, "run_id", "left_semi").drop("run_id")
 
 
 def refresh_run_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
