@@ -33,3 +33,10 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(autouse=True)
+def _fresh_cache(request):
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()

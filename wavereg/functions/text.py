@@ -92,4 +92,4 @@ def location_kind(location: Column | str) -> Column:
 def is_fixed_site(location: Column | str) -> Column:
     """True for a location that is not null, not '' and not exactly MOBILE."""
     loc = _col(location)
-    return F.coalesce((loc != "") & (loc != "MOBILE"), F.lit(False))
+    return loc.isNotNull() & (loc != "") & (loc != "MOBILE")

@@ -15,11 +15,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def build_session(master: str = "local[*]", app_name: str = "wavereg",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "4g") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones (one holder carries a tenth of all rows).  Times are UTC.
+    ones (one holder carries a tenth of all rows).  Times are UTC.  In local
+    mode the driver is the only JVM, so it gets ``driver_memory``.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -31,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "wavereg",
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
