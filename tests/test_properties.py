@@ -222,3 +222,17 @@ def test_summary_display_formats(spark, sf_dir):
     assert one.select(TM.local_time("t", "Pacific/Auckland")).first()[0] == "June 1, 2026 12:15:09 PM"
     big = spark.createDataFrame([(82345,)], "n long")
     assert big.select(TM.format_count("n")).first()[0] == "82,345"
+
+
+def test_union_of_landed_batches_keeps_repeats_and_batch_only_columns(spark, tmp_path):
+    from wavereg.operators import quality
+    t1, t2 = dt.datetime(2026, 6, 1, 1, tzinfo=UTC), dt.datetime(2026, 6, 1, 2, tzinfo=UTC)
+    rows = [(1, t1, 10, "A"), (1, t1, 10, "A"), (2, t2, 11, None)]
+    df = spark.createDataFrame(rows, "run_id long, landed_at timestamp, licence_id long, licensee string")
+    folders = quality.land_batches(df, str(tmp_path / "batches"))
+    assert len(folders) == 2
+    first, second = quality.read_batches(spark, folders)
+    wider = second.withColumn("remarks", F.lit("late field"))
+    merged = quality.union_landings([first, wider])
+    got = sorted((r.run_id, r.licence_id, r.licensee, r.remarks) for r in merged.collect())
+    assert got == [(1, 10, "A", None), (1, 10, "A", None), (2, 11, None, "late field")]

@@ -173,10 +173,16 @@ def page_completeness(page_fetches: DataFrame, feeds: DataFrame) -> DataFrame:
     n = F.when(F.col("valid"), F.col("count")).otherwise(F.lit(1))
     plan = pairs.join(counts, P.PAIR_KEY, "left").select(
         *P.PAIR_KEY, F.explode(F.sequence(F.lit(1), F.coalesce(n, F.lit(1)))).alias("page"))
-    runs = parsed.select("run_id").distinct()
-    feeds_b = bounded_broadcast(feeds.select("feed_id"))
-    silent = runs.crossJoin(feeds_b).join(pairs, P.PAIR_KEY, "left_anti").select(
-        *P.PAIR_KEY, F.lit(1).alias("page"))
+    # A feed misses page 1 of every replying run it has no reply in.  The
+    # list of replying runs is one scalar array (runs are hourly refreshes,
+    # so it does not grow with the register), and each feed carries the set
+    # of runs it replied in, so no run x feed product is formed.
+    all_runs = parsed.agg(F.sort_array(F.collect_set("run_id"))).scalar()
+    seen = pairs.groupBy("feed_id").agg(F.collect_set("run_id").alias("seen"))
+    none = F.array().cast("array<bigint>")
+    silent = feeds.select("feed_id").join(seen, "feed_id", "left").select(
+        F.explode(F.array_except(all_runs, F.coalesce("seen", none))).alias("run_id"), "feed_id",
+        F.lit(1).alias("page"))
     accepted = parsed.filter("has_items").select(*P.PAGE_KEY).distinct()
     missing = plan.unionByName(silent).distinct().join(accepted, P.PAGE_KEY, "left_anti")
     attempts = parsed.groupBy(*P.PAGE_KEY).agg(F.count(F.lit(1)).alias("attempts"))

@@ -333,14 +333,22 @@ FROM l x JOIN l y ON y.scheduled_at > x.scheduled_at AND y.landed_at < x.landed_
 GROUP BY x.run_id, x.landed_at"""
 
 
-def split_by_landing(assignments: DataFrame) -> list[DataFrame]:
-    """The landed batches as separate DataFrames, one per ``landed_at``.
+def land_batches(assignments: DataFrame, path: str) -> list[str]:
+    """Store every landing of ``assignments`` as its own batch folder under
+    ``path`` in one partitioned write, and return the batch folders.
 
-    The list of landing times is a tiny bounded aggregate; each batch is a
-    filtered scan that Parquet statistics can prune.
+    Batches are keyed by the landing time in microseconds.  The folders are
+    listed from the file index (metadata only), so no data is collected.
     """
-    times = [r[0] for r in R.landings(assignments).select("landed_at").distinct().collect()]
-    return [assignments.filter(F.col("landed_at") == F.lit(t)) for t in times]
+    (assignments.withColumn("landing", F.unix_micros("landed_at"))
+     .write.mode("overwrite").partitionBy("landing").parquet(path))
+    files = assignments.sparkSession.read.parquet(path).inputFiles()
+    return sorted({f.rsplit("/", 1)[0] for f in files})
+
+
+def read_batches(spark: SparkSession, folders: list[str]) -> list[DataFrame]:
+    """One DataFrame per batch folder; each reads only its own files."""
+    return [spark.read.parquet(folder) for folder in folders]
 
 
 def union_landings(batches: list[DataFrame]) -> DataFrame:
@@ -350,8 +358,11 @@ def union_landings(batches: list[DataFrame]) -> DataFrame:
 
 
 def union_landings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands each batch separately, unions the batches back and returns rows
+    and runs per landing, which must equal the stored table's."""
     (a,) = _load(spark, data_dir, "assignments")
-    merged = union_landings(split_by_landing(a))
+    folders = land_batches(a, work_dir(spark, "landings") + "/batches")
+    merged = union_landings(read_batches(spark, folders))
     return merged.groupBy("landed_at").agg(F.count(F.lit(1)).alias("rows"),
                                            F.count_distinct("run_id").alias("runs"))
 
