@@ -6,7 +6,8 @@ are ordered by ``scheduled_at``.
 
 Every helper here reduces the large ``assignments`` table to one row per
 landing or per run before anything is joined back, so the only full-size
-work is one scan with a broadcast join against a counted, tiny key table.
+work is one scan with a broadcast join against a counted, tiny key table,
+or, for the newest run alone, one scan with that run's key pushed into it.
 A window partitioned by run over raw rows would put a whole run (a third of
 the data in the worst case) in one task, so none is used.
 """
@@ -78,9 +79,26 @@ def published_records(assignments: DataFrame, fetch_runs: DataFrame,
     return attach_runs(assignments, published_runs(assignments, fetch_runs), columns)
 
 
+def landing_filter(run_id: int, landed_us: int):
+    """Condition selecting one landing by literals, which the Parquet scan
+    receives as pushed filters (partition pruning when the records are
+    partitioned by run, row-group skipping otherwise)."""
+    return (F.col("run_id") == F.lit(run_id)) & \
+        (F.col("landed_at") == F.timestamp_micros(F.lit(landed_us)))
+
+
 def latest_published_records(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Rows of the latest landing of the newest published run."""
-    return attach_runs(assignments, latest_published_run(assignments, fetch_runs))
+    """Rows of the latest landing of the newest published run.
+
+    The newest run's key is one row of a per-run aggregate; it is read on
+    the driver and applied as literal filters, so only that landing's data
+    is scanned instead of every run's.
+    """
+    key = latest_published_run(assignments, fetch_runs).select(
+        "run_id", F.unix_micros("landed_at").alias("landed_us")).first()
+    if key is None:
+        return assignments.filter(F.lit(False))
+    return assignments.filter(landing_filter(key["run_id"], key["landed_us"]))
 
 
 def run_landing_records(assignments: DataFrame, run_id: int) -> DataFrame:
