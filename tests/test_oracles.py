@@ -18,6 +18,7 @@ CASES = [
     ("holders", "holder_rank_changes_job", "HOLDER_RANK_CHANGES_SQL"),
     ("holders", "holder_concentration_job", "HOLDER_CONCENTRATION_SQL"),
     ("holders", "holder_count_trend_job", "HOLDER_COUNT_TREND_SQL"),
+    ("holders", "holder_share_trend_job", "HOLDER_SHARE_TREND_SQL"),
     ("holders", "new_and_departed_holders_job", "NEW_AND_DEPARTED_HOLDERS_SQL"),
     ("holders", "mobile_share_by_holder_job", "MOBILE_SHARE_BY_HOLDER_SQL"),
     ("holders", "suppressed_by_holder_job", "SUPPRESSED_BY_HOLDER_SQL"),

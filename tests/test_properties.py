@@ -236,3 +236,27 @@ def test_union_of_landed_batches_keeps_repeats_and_batch_only_columns(spark, tmp
     merged = quality.union_landings([first, wider])
     got = sorted((r.run_id, r.licence_id, r.licensee, r.remarks) for r in merged.collect())
     assert got == [(1, 10, "A", None), (1, 10, "A", None), (2, 11, None, "late field")]
+
+
+def test_holder_share_trend_on_hand_built_runs(spark):
+    from wavereg.operators import holders
+    h = lambda n: dt.datetime(2026, 6, 1, n, tzinfo=UTC)
+    runs = spark.createDataFrame(
+        [(1, h(1), h(2)), (2, h(2), h(3)), (3, h(3), h(4)), (4, h(4), None)],
+        "run_id long, scheduled_at timestamp, completed_at timestamp")
+    rows = ([(1, h(2), "A", "SITE")] * 3 + [(1, h(2), "B", "SITE"), (1, h(2), "", "SITE")]
+            + [(1, h(2), "A", "MOBILE")] * 5
+            + [(2, h(3), "B", "SITE")] * 3 + [(2, h(3), "A", "SITE")]
+            + [(2, h(2), "C", "SITE")] * 9                   # older landing of run 2
+            + [(3, h(4), "A", "SITE")] * 2 + [(3, h(4), "B", ""), (3, h(4), "B", None)]
+            + [(4, h(5), "C", "SITE")] * 9)                  # run 4 never completed
+    a = spark.createDataFrame(rows, "run_id long, landed_at timestamp, licensee string, location string")
+    got = {(r.licensee, r.run_id): (r.assignment_count, r.fixed_rows, round(r.share, 9),
+                                    None if r.share_change is None else round(r.share_change, 9),
+                                    r.largest_change)
+           for r in holders.holder_share_trend(a, runs, k=1).collect()}
+    assert got == {
+        ("A", 1): (3, 5, 0.6, None, False), ("A", 2): (1, 4, 0.25, -0.35, False),
+        ("A", 3): (2, 2, 1.0, 0.75, True),
+        ("B", 1): (1, 5, 0.2, None, False), ("B", 2): (3, 4, 0.75, 0.55, True),
+    }

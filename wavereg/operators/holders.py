@@ -243,6 +243,73 @@ LEFT JOIN c cc ON cc.seq = k.seq AND cc.licensee IS NOT DISTINCT FROM k.licensee
 LEFT JOIN c cp ON cp.seq = k.seq - 1 AND cp.licensee IS NOT DISTINCT FROM k.licensee"""
 
 
+def holder_share_trend(assignments: DataFrame, fetch_runs: DataFrame, k: int = 25) -> DataFrame:
+    """Share of non-mobile rows of every leading holder in each published run.
+
+    A leading holder is one that reaches the top ``k`` of any run's
+    leaderboard (same rules: ``''`` reads as null, unknown and ``MOBILE``
+    locations dropped).  Per run it is present in: its rows, the run's
+    non-mobile rows, its share, the change against the previous published
+    run (a holder absent there had share 0; null for the first run), and
+    whether this is the run of its largest absolute change (ties go to the
+    earlier run).
+
+    Counting is the two-phase per (run, holder) aggregate; the leading set
+    is at most ``k`` holders per run and is broadcast after a size check,
+    and the windows run over that small per-holder series only.
+    """
+    runs = R.published_runs(assignments, fetch_runs).cache()
+    fixed = R.attach_runs(assignments, runs).filter(is_fixed_site("location")).select(
+        "run_id", empty_to_null("licensee").alias("licensee"))
+    counts = _counts(fixed).cache()
+    order = Window.partitionBy("run_id").orderBy(
+        F.col("assignment_count").desc(), F.col("licensee").asc_nulls_last())
+    leading = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
+        .select(F.col("licensee").alias("lead")).distinct()
+    series = counts.join(bounded_broadcast(leading), F.col("licensee").eqNullSafe(F.col("lead")),
+                         "left_semi")
+    totals = bounded_broadcast(counts.groupBy("run_id").agg(
+        F.sum("assignment_count").cast("long").alias("fixed_rows")))
+    shares = series.join(totals, "run_id").withColumn(
+        "share", F.col("assignment_count") / F.col("fixed_rows").cast("double"))
+    cur = shares.select("run_id", "licensee", "assignment_count", "fixed_rows", "share",
+                        F.lit(None).cast("double").alias("prev_share"))
+    prev = _shift_to_next(shares.select("run_id", "licensee", "share"), runs).select(
+        "run_id", "licensee", F.lit(None).cast("long").alias("assignment_count"),
+        F.lit(None).cast("long").alias("fixed_rows"), F.lit(None).cast("double").alias("share"),
+        F.col("share").alias("prev_share"))
+    both = cur.unionByName(prev).groupBy("run_id", "licensee").agg(
+        *[F.max(c).alias(c) for c in ("assignment_count", "fixed_rows", "share", "prev_share")])
+    links = bounded_broadcast(runs.select("run_id", "seq", "prev_run_id"))
+    present = both.filter(F.col("share").isNotNull()).join(links, "run_id")
+    change = F.when(F.col("prev_run_id").isNotNull(),
+                    F.col("share") - F.coalesce("prev_share", F.lit(0.0)))
+    with_change = present.withColumn("share_change", change)
+    biggest = Window.partitionBy("licensee").orderBy(
+        F.abs("share_change").desc_nulls_last(), F.col("seq").asc())
+    largest = F.col("share_change").isNotNull() & (F.row_number().over(biggest) == 1)
+    return with_change.select("run_id", "licensee", "assignment_count", "fixed_rows", "share",
+                              "prev_run_id", "share_change", largest.alias("largest_change"))
+
+
+HOLDER_SHARE_TREND_SQL = "WITH " + PUBLISHED_RUNS_SQL + """,
+c AS (SELECT run_id, NULLIF(licensee, '') AS licensee, count(*) AS n FROM pubrec
+      WHERE location <> '' AND location <> 'MOBILE' GROUP BY 1, 2),
+t AS (SELECT run_id, CAST(sum(n) AS BIGINT) AS fixed_rows FROM c GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, licensee ASC NULLS LAST) AS rk FROM c),
+lead AS (SELECT DISTINCT licensee FROM r WHERE rk <= 25),
+pp AS (SELECT p.run_id, p.seq, q.run_id AS prev_run_id FROM pub p LEFT JOIN pub q ON q.seq = p.seq - 1),
+s AS (SELECT c.run_id, pp.seq, c.licensee, c.n, t.fixed_rows, c.n / t.fixed_rows AS share, pp.prev_run_id
+      FROM c JOIN t USING (run_id) JOIN pp USING (run_id)
+      WHERE EXISTS (SELECT 1 FROM lead WHERE lead.licensee IS NOT DISTINCT FROM c.licensee)),
+d AS (SELECT s.*, CASE WHEN s.prev_run_id IS NULL THEN NULL ELSE s.share - coalesce(q.share, 0) END AS share_change
+      FROM s LEFT JOIN s q ON q.run_id = s.prev_run_id AND q.licensee IS NOT DISTINCT FROM s.licensee)
+SELECT run_id, licensee, n AS assignment_count, fixed_rows, share, prev_run_id, share_change,
+  share_change IS NOT NULL AND row_number() OVER (PARTITION BY licensee ORDER BY abs(share_change) DESC NULLS LAST, seq) = 1
+    AS largest_change
+FROM d"""
+
+
 def new_and_departed_holders(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Holders new in a published run, or gone from it, against the run before."""
     runs = R.published_runs(assignments, fetch_runs).cache()
@@ -373,6 +440,10 @@ def holder_count_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holder_count_trend(*_tables(spark, data_dir, "assignments", "fetch_runs"))
 
 
+def holder_share_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holder_share_trend(*_tables(spark, data_dir, "assignments", "fetch_runs"))
+
+
 def new_and_departed_holders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_and_departed_holders(*_tables(spark, data_dir, "assignments", "fetch_runs"))
 
