@@ -38,6 +38,7 @@ CASES = [
     ("quality", "union_landings_job", "UNION_LANDINGS_SQL"),
     ("quality", "partial_run_rows_job", "PARTIAL_RUN_ROWS_SQL"),
     ("quality", "page_order_check_job", "PAGE_ORDER_CHECK_SQL"),
+    ("quality", "page_drift_by_run_job", "PAGE_DRIFT_BY_RUN_SQL"),
     ("quality", "extra_field_inventory_job", "EXTRA_FIELD_INVENTORY_SQL"),
     ("quality", "record_extra_fields_job", "RECORD_EXTRA_FIELDS_SQL"),
     ("quality", "licence_type_mix_job", "LICENCE_TYPE_MIX_SQL"),

@@ -260,3 +260,18 @@ def test_holder_share_trend_on_hand_built_runs(spark):
         ("A", 3): (2, 2, 1.0, 0.75, True),
         ("B", 1): (1, 5, 0.2, None, False), ("B", 2): (3, 4, 0.75, 0.55, True),
     }
+
+
+def test_page_drift_finds_repeats_and_overlapping_boundaries(spark):
+    from wavereg.operators import quality
+    h = lambda n: dt.datetime(2026, 6, 1, n, tzinfo=UTC)
+    runs = spark.createDataFrame([(1, h(1), h(2))], "run_id long, scheduled_at timestamp, completed_at timestamp")
+    rows = [
+        (1, h(2), 7, 1, 0, 100), (1, h(2), 7, 1, 1, 90), (1, h(2), 7, 1, 2, 80),
+        (1, h(2), 7, 2, 0, 80), (1, h(2), 7, 2, 1, 70), (1, h(2), 7, 2, 2, None),   # 80 drifted onto page 2
+        (1, h(2), 7, 3, 0, 60), (1, h(2), 7, 3, 1, 60),                            # 60 served twice
+        (1, h(2), 8, 1, 0, 50), (1, h(2), 8, 2, 0, 40),                            # a clean feed
+    ]
+    a = spark.createDataFrame(rows, "run_id long, landed_at timestamp, feed_id long, page int, pos int, licence_id long")
+    got = sorted(tuple(r) for r in quality.page_drift_by_run(a, runs).collect())
+    assert got == [(1, 7, 1, 3, 3, 0, 80, 80, 1), (1, 7, 3, 2, 1, 1, 60, None, 0)]

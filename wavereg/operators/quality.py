@@ -440,6 +440,62 @@ WITH o AS (SELECT run_id, landed_at, feed_id, page, pos, licence_id,
 SELECT * FROM o WHERE licence_id >= prev_licence_id"""
 
 
+def page_drift_by_run(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Pages of published runs where paging drift shows.
+
+    Pages are served by licence ID descending, so a page should carry each
+    ID once and every ID of page ``p`` should be above every ID of page
+    ``p + 1`` of the same feed.  Per page of each published run's latest
+    landing (rows with a licence ID) this reports the pages that carry an
+    ID more than once, or whose lowest ID is reached by the next page's
+    highest ID, with how many IDs sit on both pages.
+
+    Everything is keyed per page: one two-phase aggregate per (page, ID),
+    one per page, and shared IDs from unioning each page's IDs with the
+    next page's IDs re-keyed one page back, decided in one aggregate per
+    (page, ID), so no page is joined against another row by row.
+    """
+    key = ["run_id", "feed_id", "page"]
+    ids = R.published_records(assignments, fetch_runs).filter(F.col("licence_id").isNotNull())
+    per_id = ids.groupBy(*key, "licence_id").agg(F.count(F.lit(1)).alias("n")).cache()
+    pages = per_id.groupBy(*key).agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("repeated_ids"),
+        F.min("licence_id").alias("lo_id"), F.max("licence_id").alias("hi_id"))
+    nxt = pages.select("run_id", "feed_id", (F.col("page") - 1).alias("page"),
+                       F.col("hi_id").alias("next_hi_id"))
+    here = per_id.select(*key, "licence_id", F.lit(1).alias("h"), F.lit(0).alias("x"))
+    there = per_id.select("run_id", "feed_id", (F.col("page") - 1).alias("page"), "licence_id",
+                          F.lit(0).alias("h"), F.lit(1).alias("x"))
+    both = here.unionByName(there).groupBy(*key, "licence_id").agg(F.max("h").alias("h"), F.max("x").alias("x"))
+    shared = both.filter((F.col("h") == 1) & (F.col("x") == 1)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("shared_ids"))
+    out = pages.join(nxt, key, "left").join(shared, key, "left")
+    overlap = F.coalesce(F.col("next_hi_id") >= F.col("lo_id"), F.lit(False))
+    return out.filter((F.col("repeated_ids") > 0) | overlap).select(
+        *key, "rows", "distinct_ids", "repeated_ids", "lo_id", "next_hi_id",
+        F.coalesce("shared_ids", F.lit(0).cast("long")).alias("shared_ids"))
+
+
+def page_drift_by_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_drift_by_run(*_load(spark, data_dir, "assignments", "fetch_runs"))
+
+
+PAGE_DRIFT_BY_RUN_SQL = "WITH " + PUBLISHED_RUNS_SQL + """,
+pi AS (SELECT run_id, feed_id, page, licence_id, count(*) AS n FROM pubrec WHERE licence_id IS NOT NULL GROUP BY 1, 2, 3, 4),
+b AS (SELECT run_id, feed_id, page, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_ids,
+             count(*) FILTER (WHERE n > 1) AS repeated_ids, min(licence_id) AS lo_id, max(licence_id) AS hi_id
+      FROM pi GROUP BY 1, 2, 3),
+sh AS (SELECT x.run_id, x.feed_id, x.page, count(*) AS shared_ids FROM pi x JOIN pi y
+       ON y.run_id = x.run_id AND y.feed_id = x.feed_id AND y.page = x.page + 1 AND y.licence_id = x.licence_id
+       GROUP BY 1, 2, 3)
+SELECT b.run_id, b.feed_id, b.page, b.rows, b.distinct_ids, b.repeated_ids, b.lo_id, n.hi_id AS next_hi_id,
+       coalesce(sh.shared_ids, 0) AS shared_ids
+FROM b LEFT JOIN b n ON n.run_id = b.run_id AND n.feed_id = b.feed_id AND n.page = b.page + 1
+LEFT JOIN sh ON sh.run_id = b.run_id AND sh.feed_id = b.feed_id AND sh.page = b.page
+WHERE b.repeated_ids > 0 OR coalesce(n.hi_id >= b.lo_id, false)"""
+
+
 # ---------------------------------------------------------------- extra fields
 
 def extra_field_inventory(assignments: DataFrame) -> DataFrame:
