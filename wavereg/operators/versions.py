@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from ..sources import tables
 from . import records as R
 from .changes import FIRST_ROWS_SQL
@@ -64,7 +65,10 @@ def licence_versions(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame
 
 
 def licence_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return licence_versions(*_load(spark, data_dir, "assignments", "fetch_runs"))
+    """Merges every published run, in order, into a stored version table,
+    then merges the newest run again; returns the table."""
+    a, r = _load(spark, data_dir, "assignments", "fetch_runs")
+    return merge_published_runs(a, r, work_dir(spark, "licence-versions"), merge_run_into_versions)
 
 
 LICENCE_VERSIONS_SQL = "WITH " + FIRST_ROWS_SQL + """,
@@ -93,7 +97,11 @@ def current_licences(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame
 
 
 def current_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_licences(*_load(spark, data_dir, "assignments", "fetch_runs"))
+    """Merges every published run, in order, into a stored current-state
+    table, then merges the newest run again; returns the table."""
+    a, r = _load(spark, data_dir, "assignments", "fetch_runs")
+    table = merge_published_runs(a, r, work_dir(spark, "current-licences"), merge_run_into_current)
+    return table.select("licence_id", *ATTRIBUTES, "since_run")
 
 
 CURRENT_LICENCES_SQL = """
@@ -147,25 +155,28 @@ def merge_run_into_versions(versions: DataFrame | None, run_rows: DataFrame, run
     is_replay = versions.filter((F.col("valid_to_run") == run_id) & F.col("is_current")).limit(1).count() > 0
     if is_replay:
         return versions
-    open_v = versions.filter(F.col("is_current") & (F.col("valid_to_run") == F.lit(prev_run_id)))
-    closed = versions.join(open_v.select("licence_id", "valid_from_run"),
-                           ["licence_id", "valid_from_run"], "left_anti")
-    cand = open_v.select("licence_id", "valid_from_run", F.struct(*ATTRIBUTES).alias("o"))
+    is_open = F.col("is_current") & F.coalesce(F.col("valid_to_run") == F.lit(prev_run_id), F.lit(False))
+    open_v = versions.filter(is_open)
+    closed = versions.filter(~is_open).withColumn("is_current", F.lit(False))
+    cand = open_v.select("licence_id", "valid_from_run", F.struct(*ATTRIBUTES).alias("o"),
+                         F.struct(*VERSION_COLUMNS[:-1]).alias("ov"))
     joined = new.join(cand, "licence_id", "full")
     extend = F.col("n").isNotNull() & F.col("o").isNotNull() & _same_attributes("o", "n")
-    extended = joined.filter(extend).select(
-        "licence_id", "valid_from_run", F.lit(run_id).cast("long").alias("valid_to_run"),
-        *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTES], F.lit(True).alias("is_current"))
-    started = joined.filter(F.col("n").isNotNull() & ~extend).select(
-        "licence_id", F.lit(run_id).cast("long").alias("valid_from_run"),
-        F.lit(run_id).cast("long").alias("valid_to_run"),
-        *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTES], F.lit(True).alias("is_current"))
-    ended = joined.filter(F.col("o").isNotNull() & ~extend).join(
-        open_v, ["licence_id", "valid_from_run"], "inner").select(*VERSION_COLUMNS[:-1]) \
-        .withColumn("is_current", F.lit(False))
-    closed = closed.withColumn("is_current", F.lit(False))
-    return closed.select(*VERSION_COLUMNS).unionByName(ended.select(*VERSION_COLUMNS)) \
-        .unionByName(extended.select(*VERSION_COLUMNS)).unionByName(started.select(*VERSION_COLUMNS))
+    now = F.lit(run_id).cast("long")
+
+    def version(from_run: Column, to_run: Column, attrs: str, current: bool) -> Column:
+        return F.struct(F.col("licence_id").alias("licence_id"), from_run.alias("valid_from_run"),
+                        to_run.alias("valid_to_run"), *[F.col(f"{attrs}.{c}").alias(c) for c in ATTRIBUTES],
+                        F.lit(current).alias("is_current"))
+
+    # Each licence of the join yields its extended version, or a started
+    # and/or an ended one, in a single pass.
+    extended = version(F.col("valid_from_run"), now, "n", True)
+    started = F.when(F.col("n").isNotNull(), version(now, now, "n", True))
+    ended = F.when(F.col("o").isNotNull(), version(F.col("ov.valid_from_run"), F.col("ov.valid_to_run"), "ov", False))
+    out = F.when(extend, F.array(extended)).otherwise(F.filter(F.array(started, ended), lambda v: v.isNotNull()))
+    touched = joined.select(F.explode(out).alias("v")).select("v.*")
+    return closed.select(*VERSION_COLUMNS).unionByName(touched.select(*VERSION_COLUMNS))
 
 
 def published_run_list(assignments: DataFrame, fetch_runs: DataFrame) -> list[tuple[int, int | None]]:
@@ -179,3 +190,43 @@ def attributes_of_run(assignments: DataFrame, run_id: int) -> DataFrame:
     """(licence_id, attributes) of one run's latest landing."""
     rows = R.run_landing_records(assignments, run_id)
     return R.first_row_per_licence(rows, ATTRIBUTES).drop("run_id")
+
+
+def stage_run_attributes(assignments: DataFrame, fetch_runs: DataFrame, path: str) -> list[tuple[int, int | None]]:
+    """Write every published run's (licence_id, attributes) partitioned by
+    run in one pass over the records, and return (run_id, prev_run_id) of
+    the runs in schedule order.  Each merge then reads only its own run's
+    partition, as an hourly refresh reads only the run that arrived."""
+    runs = R.published_runs(assignments, fetch_runs).cache()
+    run_attributes(assignments, runs).drop("seq").write.mode("overwrite") \
+        .partitionBy("run_id").parquet(path)
+    return published_run_list(assignments, fetch_runs)
+
+
+def merge_published_runs(assignments: DataFrame, fetch_runs: DataFrame, out_dir: str, merge) -> DataFrame:
+    """Apply ``merge`` (``merge_run_into_versions`` or
+    ``merge_run_into_current``) for every published run in schedule order,
+    storing the table after each merge, then replay the newest run.
+
+    The stored table alternates between two folders: each merge reads the
+    folder written by the previous one and overwrites the other, so lineage
+    never grows past one merge and a lost executor recomputes one step.
+    """
+    spark = assignments.sparkSession
+    order = stage_run_attributes(assignments, fetch_runs, f"{out_dir}/runs")
+    if not order:
+        return merge(None, spark.createDataFrame([], "licence_id long, licensee string, channel string, "
+                                                     "frequency double, location string, status string, "
+                                                     "suppressed boolean"), 0, None)
+    staged = spark.read.parquet(f"{out_dir}/runs")
+
+    def run_rows(run_id: int) -> DataFrame:
+        return staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
+
+    table = None
+    steps = order + [order[-1]]
+    for i, (run_id, prev) in enumerate(steps):
+        slot = f"{out_dir}/table/{i % 2}"
+        merge(table, run_rows(run_id), run_id, prev).write.mode("overwrite").parquet(slot)
+        table = spark.read.parquet(slot)
+    return table
