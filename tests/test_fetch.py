@@ -102,3 +102,28 @@ def test_replay_of_the_reply_log(spark, data_root):
     assert got and all(r["outcome"] == "accepted" for r in got)
     assert {r["feed_id"] for r in got} == {r[0] for r in tables.feeds(spark, os.path.join(data_root, "sf0.1"))
                                            .select("feed_id").collect()}
+
+
+def _replies(spark, rows):
+    at = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    data = [(i, run, feed, page, 1, at + dt.timedelta(seconds=i), 200, body)
+            for i, (run, feed, page, body) in enumerate(rows, start=1)]
+    return spark.createDataFrame(data, tables.PAGE_FETCHES_SCHEMA)
+
+
+def test_checked_page_plan_lists_pages_of_valid_counts(spark):
+    from wavereg.operators import fetches
+    pf = _replies(spark, [(1, 1, 1, '{"totalPages": "3", "items": []}'),
+                          (1, 2, 1, '{"items": []}'),
+                          (1, 3, 1, 'null')])
+    got = sorted(tuple(r) for r in fetches.checked_page_plan(pf).collect())
+    assert got == [(1, 1, 1), (1, 1, 2), (1, 1, 3), (1, 2, 1)]
+
+
+@pytest.mark.parametrize("total", ["0", "-2", "1.5", '"3a"', "true"])
+def test_checked_page_plan_fails_on_an_invalid_count(spark, total):
+    from wavereg.operators import fetches
+    pf = _replies(spark, [(1, 1, 1, '{"totalPages": 2, "items": []}'),
+                          (1, 2, 1, '{"totalPages": %s, "items": []}' % total)])
+    with pytest.raises(Exception, match="invalid page count for run 1 feed 2"):
+        fetches.checked_page_plan(pf).collect()

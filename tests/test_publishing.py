@@ -148,3 +148,39 @@ def test_history_ignores_an_older_landing_delivered_late(spark, sf_dir):
     assert history.deliver(path, rows.filter(F.col("landed_at") == times[-1])) == []
     stored = spark.read.parquet(path)
     assert stored.select("landed_at").distinct().collect()[0][0] == times[-1]
+
+
+def _part_lines(path):
+    out = []
+    for name in sorted(os.listdir(path)):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name), encoding="utf-8") as f:
+                out.extend(f.read().splitlines())
+    return out
+
+
+def test_leaderboard_csv_is_written_in_rank_order_with_a_header(spark, tmp_path):
+    from wavereg.operators import holders
+    top = spark.createDataFrame([("B, LTD", 5), (None, 9), ('A "X"', 9), ("C", 1)],
+                                "licensee string, assignment_count long")
+    path = str(tmp_path / "board")
+    holders.export_top_holders(top, path)
+    assert _part_lines(path) == ['"licensee","assignment_count"', '"A ""X""","9"', ',"9"',
+                                 '"B, LTD","5"', '"C","1"']
+
+
+def test_summary_json_has_one_object_per_run_with_iso_time(spark, tmp_path):
+    from wavereg.operators import holders
+    at = dt.datetime(2026, 6, 1, 5, 6, 7, tzinfo=UTC)
+    summary = spark.createDataFrame([(1, 10, 10, 3, at), (2, 0, 0, 0, None)],
+                                    "run_id long, totalLicenses long, activeAssignments long, "
+                                    "uniqueHolders long, lastUpdateUTC timestamp")
+    path = str(tmp_path / "summary")
+    holders.export_snapshot_summary(summary, path)
+    objs = sorted((json.loads(x) for x in _part_lines(path)), key=lambda o: o["run_id"])
+    assert objs == [
+        {"run_id": 1, "totalLicenses": 10, "activeAssignments": 10, "uniqueHolders": 3,
+         "lastUpdateUTC": "2026-06-01T05:06:07+00:00"},
+        {"run_id": 2, "totalLicenses": 0, "activeAssignments": 0, "uniqueHolders": 0,
+         "lastUpdateUTC": None},
+    ]

@@ -140,19 +140,23 @@ def page_plan(page_fetches: DataFrame) -> DataFrame:
     return P.planned_pages(page_plan_status(page_fetches))
 
 
-def assert_valid_plan(status: DataFrame) -> DataFrame:
-    """Fail the job when any (run, feed) has an invalid page count.
+def checked_page_plan(page_fetches: DataFrame) -> DataFrame:
+    """Pages 1..count of every (run, feed), failing the job when any count is
+    invalid.
 
-    The check runs inside the plan with ``raise_error``, so a caller that
-    writes the plan never writes a partial one.
+    The count of an invalid pair is ``raise_error``, and no filter on
+    validity follows it, so the optimizer cannot skip the check and a
+    caller that writes the plan never writes part of it.
     """
+    status = page_plan_status(page_fetches)
     bad = F.concat(F.lit("invalid page count for run "), F.col("run_id").cast("string"),
                    F.lit(" feed "), F.col("feed_id").cast("string"))
-    return status.withColumn("count", F.when(F.col("valid"), F.col("count")).otherwise(F.raise_error(bad)))
+    count = F.when(F.col("valid"), F.col("count")).otherwise(F.raise_error(bad))
+    return status.select(*P.PAIR_KEY, F.explode(F.sequence(F.lit(1), count)).alias("page"))
 
 
 def page_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_plan(*_load(spark, data_dir, "page_fetches"))
+    return checked_page_plan(*_load(spark, data_dir, "page_fetches"))
 
 
 PAGE_PLAN_SQL = "WITH " + PARSED_REPLIES_SQL + """,

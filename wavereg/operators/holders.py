@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import empty_to_null, is_fixed_site
+from ..functions.time import iso_utc
+from ..plans import exports as E
 from ..sources import tables
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, work_dir
 from . import records as R
 
 # Reference SQL shared by the queries below: each run's latest landing, and
@@ -416,12 +418,32 @@ def assignments_by_holder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments_by_holder(*_tables(spark, data_dir, "assignments"))
 
 
+def export_snapshot_summary(summary: DataFrame, path: str) -> None:
+    """One JSON object per run, the update time as ISO text with ``+00:00``."""
+    E.export_summary(summary.withColumn("lastUpdateUTC", iso_utc("lastUpdateUTC")), path)
+
+
 def snapshot_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_summary(*_tables(spark, data_dir, "assignments", "fetch_runs"))
+    """Writes the summary of every published run as JSON into a new folder
+    and returns the summaries (one small row per run, cached for both)."""
+    summary = snapshot_summary(*_tables(spark, data_dir, "assignments", "fetch_runs")).cache()
+    export_snapshot_summary(summary, work_dir(spark, "summary"))
+    return summary
+
+
+def export_top_holders(top: DataFrame, path: str) -> None:
+    """The leaderboard as CSV with a header, in rank order.  ``top`` has at
+    most ``k`` rows, so the rank window over all of them is bounded."""
+    order = Window.orderBy(F.col("assignment_count").desc(), F.col("licensee").asc_nulls_last())
+    E.export_leaderboard(top.withColumn("rank", F.row_number().over(order)), path)
 
 
 def top_holders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_holders(*_tables(spark, data_dir, "assignments", "fetch_runs"))
+    """Writes the leaderboard CSV into a new folder and returns the
+    leaderboard (at most k rows, cached for both)."""
+    top = top_holders(*_tables(spark, data_dir, "assignments", "fetch_runs")).cache()
+    export_top_holders(top, work_dir(spark, "leaderboard"))
+    return top
 
 
 def leaderboard_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

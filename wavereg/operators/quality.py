@@ -111,7 +111,11 @@ def mismatch_counts(mismatches: DataFrame) -> DataFrame:
 
 
 def filter_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_mismatches(*_load(spark, data_dir, "assignments", "fetch_runs"))
+    """Writes the counts per run and reason as a small report into a new
+    folder and returns the mismatched rows."""
+    rows = filter_mismatches(*_load(spark, data_dir, "assignments", "fetch_runs"))
+    mismatch_counts(rows).write.mode("overwrite").parquet(work_dir(spark, "filter-mismatches"))
+    return rows
 
 
 FILTER_MISMATCHES_SQL = """
