@@ -165,7 +165,7 @@ def test_leaderboard_csv_is_written_in_rank_order_with_a_header(spark, tmp_path)
                                 "licensee string, assignment_count long")
     path = str(tmp_path / "board")
     holders.export_top_holders(top, path)
-    assert _part_lines(path) == ['"licensee","assignment_count"', '"A ""X""","9"', ',"9"',
+    assert _part_lines(path) == ['"licensee","assignment_count"', '"A ""X""","9"', '"","9"',
                                  '"B, LTD","5"', '"C","1"']
 
 

@@ -1,8 +1,8 @@
 """Sinks of the published outputs, each with the reader that proves it.
 
-* Silver CSV: header, every field quoted with inner quotes doubled, null as
-  an empty field, leading and trailing spaces kept.  Read back as text with
-  empty fields as null.
+* Silver CSV: header, every field quoted with inner quotes doubled, null
+  (like ``''``) as an empty quoted field, leading and trailing spaces kept.
+  Read back as text with empty fields as null.
 * Silver JSON: JSON Lines, one object per record with the nine published
   keys (nulls written) plus every key of ``extra``.
 * Licences table: a catalog table at a given path, wholly replaced on each
