@@ -69,10 +69,10 @@ def connected_components(edges: DataFrame, spark: SparkSession | None = None) ->
     e = _oriented(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.join(e, ["src", "dst"], "left_anti").limit(1).count() + \
-            e.join(nxt, ["src", "dst"], "left_anti").limit(1).count()
+        same = nxt.join(e, ["src", "dst"], "left_anti").isEmpty() and \
+            e.join(nxt, ["src", "dst"], "left_anti").isEmpty()
         e = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -152,7 +152,7 @@ def merge_run_into_versions(versions: DataFrame | None, run_rows: DataFrame, run
         return new.select("licence_id", F.lit(run_id).cast("long").alias("valid_from_run"),
                           F.lit(run_id).cast("long").alias("valid_to_run"),
                           *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTES], F.lit(True).alias("is_current"))
-    is_replay = versions.filter((F.col("valid_to_run") == run_id) & F.col("is_current")).limit(1).count() > 0
+    is_replay = not versions.filter((F.col("valid_to_run") == run_id) & F.col("is_current")).isEmpty()
     if is_replay:
         return versions
     is_open = F.col("is_current") & F.coalesce(F.col("valid_to_run") == F.lit(prev_run_id), F.lit(False))

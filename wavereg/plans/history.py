@@ -190,7 +190,7 @@ def land_with_checkpoint(page_fetches: DataFrame, out_dir: str, stop_after_data:
         bronze_records(pages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("run_id").parquet(f"{out_dir}/bronze")
         if stop_after_data:
-            return wanted.limit(0)
+            return wanted.filter(F.lit(False))
         wanted.join(bounded_broadcast(todo), "run_id", "left_semi").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out_dir}/manifest")
     manifest = spark.read.parquet(f"{out_dir}/manifest")

@@ -169,7 +169,7 @@ def snapshot_refresh_stream(spark: SparkSession, manifests: DataFrame, assignmen
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         done = batch.filter(F.col("completed_at").isNotNull()).select("run_id", "scheduled_at").cache()
-        if done.limit(1).count() == 0:
+        if done.isEmpty():
             return
         rows = assignments.join(bounded_broadcast(done.select("run_id")), "run_id", "left_semi")
         recs = R.run_records(rows)
