@@ -180,16 +180,23 @@ LEFT JOIN b bp ON bp.run_id = k.prev_run_id AND bp.licensee IS NOT DISTINCT FROM
 
 def holder_concentration(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Shares of the 1, 3 and 25 largest holders and the Herfindahl index
-    per published run, all locations included."""
-    counts = _counts(R.published_records(assignments, fetch_runs), "n")
-    order = Window.partitionBy("run_id").orderBy(F.col("n").desc())
-    ranked = counts.withColumn("r", F.row_number().over(order))
-    per = ranked.groupBy("run_id").agg(
+    per published run, all locations included.
+
+    Totals, holder counts and the sum of squares are plain aggregates over
+    the per-(run, holder) counts.  The largest holders come from a
+    ``row_number() <= 25`` filter, which Spark plans as a partial top-25
+    per task before the shuffle, so no task sorts all holders of a run.
+    """
+    counts = _counts(R.published_records(assignments, fetch_runs), "n").cache()
+    sums = counts.groupBy("run_id").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("holders"),
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("sq"))
+    order = Window.partitionBy("run_id").orderBy(F.col("n").desc(), F.col("licensee").asc_nulls_last())
+    top = counts.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= 25).groupBy("run_id").agg(
         F.sum(F.when(F.col("r") <= 1, F.col("n")).otherwise(0)).alias("t1"),
         F.sum(F.when(F.col("r") <= 3, F.col("n")).otherwise(0)).alias("t3"),
-        F.sum(F.when(F.col("r") <= 25, F.col("n")).otherwise(0)).alias("t25"),
-        F.sum(F.col("n").cast("double") * F.col("n")).alias("sq"))
+        F.sum("n").alias("t25"))
+    per = sums.join(top, "run_id")
     rec = F.col("records").cast("double")
     return per.select(
         "run_id", F.col("records").cast("long").alias("records"), "holders",
