@@ -275,3 +275,23 @@ def test_page_drift_finds_repeats_and_overlapping_boundaries(spark):
     a = spark.createDataFrame(rows, "run_id long, landed_at timestamp, feed_id long, page int, pos int, licence_id long")
     got = sorted(tuple(r) for r in quality.page_drift_by_run(a, runs).collect())
     assert got == [(1, 7, 1, 3, 3, 0, 80, 80, 1), (1, 7, 3, 2, 1, 1, 60, None, 0)]
+
+
+def test_version_store_matches_batch_rebuild_and_ignores_replays(spark, tmp_path):
+    rows = [
+        (1, 10, "A", "001", "X"), (1, 11, "B", None, "Y"),
+        (2, 10, "A", "001", "X"), (2, 11, "B ", None, "Y"), (2, 12, None, "003", "Z"),
+        (3, 10, "A", "001", "X"), (3, 12, None, "003", "Z"),
+        (4, 10, "A", "002", "X"), (4, 11, "B ", None, "Y"), (4, 12, None, "003", "Z"),
+    ]
+    a = _mk(spark, rows)
+    r = _runs(spark, [1, 2, 3, 4])
+    store = str(tmp_path / "store")
+    order = versions.published_run_list(a, r)
+    for run_id, prev in order:
+        assert versions.merge_into_version_store(store, versions.attributes_of_run(a, run_id), run_id, prev)
+    table = _rows(versions.read_version_store(spark, store, 4))
+    assert table == _rows(versions.licence_versions(a, r))
+    assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 2), 2, 1)
+    assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 4), 4, 3)
+    assert _rows(versions.read_version_store(spark, store, 4)) == table

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..session import work_dir
 from ..sources import tables
@@ -68,7 +69,7 @@ def licence_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges every published run, in order, into a stored version table,
     then merges the newest run again; returns the table."""
     a, r = _load(spark, data_dir, "assignments", "fetch_runs")
-    return merge_published_runs(a, r, work_dir(spark, "licence-versions"), merge_run_into_versions)
+    return merge_runs_into_version_store(a, r, work_dir(spark, "licence-versions"))
 
 
 LICENCE_VERSIONS_SQL = "WITH " + FIRST_ROWS_SQL + """,
@@ -204,9 +205,9 @@ def stage_run_attributes(assignments: DataFrame, fetch_runs: DataFrame, path: st
 
 
 def merge_published_runs(assignments: DataFrame, fetch_runs: DataFrame, out_dir: str, merge) -> DataFrame:
-    """Apply ``merge`` (``merge_run_into_versions`` or
-    ``merge_run_into_current``) for every published run in schedule order,
-    storing the table after each merge, then replay the newest run.
+    """Apply ``merge`` (such as ``merge_run_into_current``) for every
+    published run in schedule order, storing the table after each merge,
+    then replay the newest run.
 
     The stored table alternates between two folders: each merge reads the
     folder written by the previous one and overwrites the other, so lineage
@@ -230,3 +231,82 @@ def merge_published_runs(assignments: DataFrame, fetch_runs: DataFrame, out_dir:
         merge(table, run_rows(run_id), run_id, prev).write.mode("overwrite").parquet(slot)
         table = spark.read.parquet(slot)
     return table
+
+
+# ---------------------------------------------------------------- stored version table
+
+# Stored columns of a merge folder; ``run`` and ``is_current`` are folder
+# partitions.  Giving the schema spares a footer read on every open.
+STORED_VERSION_SCHEMA = ("licence_id long, valid_from_run long, valid_to_run long, licensee string, "
+                         "channel string, frequency double, location string, status string, "
+                         "suppressed boolean")
+
+
+def _merge_folder(store: str, run_id: int) -> str:
+    return f"{store}/merges/run={run_id}"
+
+
+def merged_runs(spark: SparkSession, store: str) -> set[int]:
+    """Runs already merged into the version store, from its file listing
+    (metadata only; an interrupted write leaves no visible files)."""
+    try:
+        files = spark.read.schema(STORED_VERSION_SCHEMA + ", run long, is_current boolean") \
+            .parquet(f"{store}/merges").inputFiles()
+    except AnalysisException:
+        return set()
+    return {int(seg[len("run="):]) for f in files for seg in f.split("/") if seg.startswith("run=")}
+
+
+def open_versions(spark: SparkSession, store: str, run_id: int) -> DataFrame | None:
+    """The versions still open after ``run_id`` was merged, or None."""
+    try:
+        stored = spark.read.schema(STORED_VERSION_SCHEMA).parquet(f"{_merge_folder(store, run_id)}/is_current=true")
+    except AnalysisException:
+        return None
+    return stored.withColumn("is_current", F.lit(True)).select(*VERSION_COLUMNS)
+
+
+def merge_into_version_store(store: str, run_rows: DataFrame, run_id: int, prev_run_id: int | None) -> bool:
+    """Merge one run into the version store; False when the run was already
+    merged, which leaves the store unchanged.
+
+    Each merge writes its own folder, split by ``is_current``: the versions
+    it closed, which never change again, and the versions left open.  A merge
+    reads only the open versions of the previous run's merge, so the cost of
+    an hourly merge follows the current register, not its whole history.
+    """
+    spark = run_rows.sparkSession
+    if run_id in merged_runs(spark, store):
+        return False
+    before = open_versions(spark, store, prev_run_id) if prev_run_id is not None else None
+    merged = merge_run_into_versions(before, run_rows, run_id, prev_run_id)
+    merged.write.mode("overwrite").partitionBy("is_current").parquet(_merge_folder(store, run_id))
+    return True
+
+
+def read_version_store(spark: SparkSession, store: str, newest_run: int) -> DataFrame:
+    """The version table: every closed version, plus the versions open after
+    the merge of ``newest_run``."""
+    stored = spark.read.schema(STORED_VERSION_SCHEMA + ", run long, is_current boolean").parquet(f"{store}/merges")
+    current = F.col("is_current")
+    live = ~current | (F.col("run") == F.lit(newest_run))
+    return stored.filter(live).select(
+        *[F.col(c) for c in VERSION_COLUMNS[:-1]], current.alias("is_current"))
+
+
+def merge_runs_into_version_store(assignments: DataFrame, fetch_runs: DataFrame, out_dir: str) -> DataFrame:
+    """Merge every published run in schedule order into a version store
+    under ``out_dir``, merge the newest run again (a replay, which changes
+    nothing), and return the version table."""
+    spark = assignments.sparkSession
+    order = stage_run_attributes(assignments, fetch_runs, f"{out_dir}/runs")
+    if not order:
+        return spark.createDataFrame([], "licence_id long, valid_from_run long, valid_to_run long, "
+                                         "licensee string, channel string, frequency double, location string, "
+                                         "status string, suppressed boolean, is_current boolean")
+    staged = spark.read.parquet(f"{out_dir}/runs")
+    store = f"{out_dir}/versions"
+    for run_id, prev in order + [order[-1]]:
+        rows = staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
+        merge_into_version_store(store, rows, run_id, prev)
+    return read_version_store(spark, store, order[-1][0])
