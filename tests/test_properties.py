@@ -295,3 +295,12 @@ def test_version_store_matches_batch_rebuild_and_ignores_replays(spark, tmp_path
     assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 2), 2, 1)
     assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 4), 4, 3)
     assert _rows(versions.read_version_store(spark, store, 4)) == table
+
+
+def test_key_tables_cached_in_a_block_are_released(spark):
+    from wavereg import session
+    keys = spark.range(5).groupBy().count()
+    with session.released_key_tables():
+        session.bounded_broadcast(keys)
+        assert keys.storageLevel.useMemory or keys.storageLevel.useDisk
+    assert not (keys.storageLevel.useMemory or keys.storageLevel.useDisk)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextvars
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+_HELD: contextvars.ContextVar[list | None] = contextvars.ContextVar("held_key_tables", default=None)
+
+
+@contextmanager
+def released_key_tables():
+    """Release, at the end of the block, every key table that
+    ``bounded_broadcast`` cached inside it.
+
+    Streaming jobs run their batch functions for as long as the stream
+    lives; without this each batch would leave its small cached tables
+    behind.
+    """
+    held: list = []
+    token = _HELD.set(held)
+    try:
+        yield
+    finally:
+        _HELD.reset(token)
+        for df in held:
+            df.unpersist()
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it below ``limit`` rows.
 
@@ -81,6 +105,9 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     join shuffles instead.
     """
     cached = df.cache()
+    held = _HELD.get()
+    if held is not None:
+        held.append(cached)
     if cached.count() <= limit:
         return F.broadcast(cached)
     return cached

@@ -21,7 +21,7 @@ from ..operators.fetches import PARSED_REPLIES_SQL
 from ..operators.holders import ASSIGNMENTS_BY_HOLDER_SQL, PUBLISHED_RUNS_SQL
 from ..plans.refresh import LAND_RUN_PAGES_KEYS_SQL
 from ..plans.refresh import bronze_records
-from ..session import bounded_broadcast, work_dir
+from ..session import bounded_broadcast, released_key_tables, work_dir
 from ..sources import replies as P
 from ..sources import tables
 
@@ -47,6 +47,15 @@ def _run_to_end(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def releasing(batch_fn):
+    """Wrap a ``foreachBatch`` function so the small key tables a batch
+    caches are released when the batch ends."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with released_key_tables():
+            batch_fn(batch, batch_id)
+    return run
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -145,7 +154,7 @@ def land_pages_stream(spark: SparkSession, replies: DataFrame, out_dir: str) ->
         status.select(*P.PAIR_KEY, F.lit(batch_id).alias("batch_id")).write.mode("append") \
             .parquet(f"{out_dir}/complete_pairs")
 
-    _run_to_end(replies.writeStream.foreachBatch(publish), f"{out_dir}/checkpoint")
+    _run_to_end(replies.writeStream.foreachBatch(releasing(publish)), f"{out_dir}/checkpoint")
     bronze = _read_or_empty(spark, f"{out_dir}/bronze",
                             "run_id long, feed_id long, page int, pos int, licence_id long, item string, pair string")
     return bronze.select("run_id", "feed_id", "page", "pos", "licence_id")
@@ -170,6 +179,7 @@ def snapshot_refresh_stream(spark: SparkSession, manifests: DataFrame, assignmen
     def publish(batch: DataFrame, batch_id: int) -> None:
         done = batch.filter(F.col("completed_at").isNotNull()).select("run_id", "scheduled_at").cache()
         if done.isEmpty():
+            done.unpersist()
             return
         rows = assignments.join(bounded_broadcast(done.select("run_id")), "run_id", "left_semi")
         recs = R.run_records(rows)
@@ -181,8 +191,9 @@ def snapshot_refresh_stream(spark: SparkSession, manifests: DataFrame, assignmen
         stored = spark.read.parquet(f"{out_dir}/runs")
         stored.agg(F.max_by("run_id", "scheduled_at").alias("current_run")).write.mode("overwrite") \
             .parquet(f"{out_dir}/current")
+        done.unpersist()
 
-    _run_to_end(manifests.writeStream.foreachBatch(publish), f"{out_dir}/checkpoint")
+    _run_to_end(manifests.writeStream.foreachBatch(releasing(publish)), f"{out_dir}/checkpoint")
     runs = _read_or_empty(spark, f"{out_dir}/runs", "records long, holders long, scheduled_at timestamp, run_id long")
     current = _read_or_empty(spark, f"{out_dir}/current", "current_run long")
     cur = current.first()
