@@ -193,6 +193,11 @@ def attributes_of_run(assignments: DataFrame, run_id: int) -> DataFrame:
     return R.first_row_per_licence(rows, ATTRIBUTES).drop("run_id")
 
 
+# Columns of the staged run attributes; ``run_id`` is the folder partition.
+STAGED_RUN_SCHEMA = ("licence_id long, licensee string, channel string, frequency double, location string, "
+                     "status string, suppressed boolean, run_id long")
+
+
 def stage_run_attributes(assignments: DataFrame, fetch_runs: DataFrame, path: str) -> list[tuple[int, int | None]]:
     """Write every published run's (licence_id, attributes) partitioned by
     run in one pass over the records, and return (run_id, prev_run_id) of
@@ -219,7 +224,7 @@ def merge_published_runs(assignments: DataFrame, fetch_runs: DataFrame, out_dir:
         return merge(None, spark.createDataFrame([], "licence_id long, licensee string, channel string, "
                                                      "frequency double, location string, status string, "
                                                      "suppressed boolean"), 0, None)
-    staged = spark.read.parquet(f"{out_dir}/runs")
+    staged = spark.read.schema(STAGED_RUN_SCHEMA).parquet(f"{out_dir}/runs")
 
     def run_rows(run_id: int) -> DataFrame:
         return staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
@@ -304,7 +309,7 @@ def merge_runs_into_version_store(assignments: DataFrame, fetch_runs: DataFrame,
         return spark.createDataFrame([], "licence_id long, valid_from_run long, valid_to_run long, "
                                          "licensee string, channel string, frequency double, location string, "
                                          "status string, suppressed boolean, is_current boolean")
-    staged = spark.read.parquet(f"{out_dir}/runs")
+    staged = spark.read.schema(STAGED_RUN_SCHEMA).parquet(f"{out_dir}/runs")
     store = f"{out_dir}/versions"
     for run_id, prev in order + [order[-1]]:
         rows = staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
