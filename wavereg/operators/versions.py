@@ -8,8 +8,8 @@ unchanged attributes (null equal to null).
 Two ways are provided and agree: a batch rebuild over all runs (gaps and
 islands with a window per licence, whose partitions hold at most one row
 per run), and an incremental merge of one run into the stored table, which
-is what an hourly refresh applies.  Merging a run that is already in the
-table changes nothing.
+is what an hourly refresh applies and what the jobs run, run by run.
+Merging a run that is already in the table changes nothing.
 """
 
 from __future__ import annotations
@@ -206,7 +206,9 @@ def stage_run_attributes(assignments: DataFrame, fetch_runs: DataFrame, path: st
     runs = R.published_runs(assignments, fetch_runs).cache()
     run_attributes(assignments, runs).drop("seq").write.mode("overwrite") \
         .partitionBy("run_id").parquet(path)
-    return published_run_list(assignments, fetch_runs)
+    order = runs.orderBy("seq").select("run_id", "prev_run_id").collect()
+    runs.unpersist()
+    return [(r["run_id"], r["prev_run_id"]) for r in order]
 
 
 def merge_published_runs(assignments: DataFrame, fetch_runs: DataFrame, out_dir: str, merge) -> DataFrame:
