@@ -140,21 +140,22 @@ def merge_run_into_current(current: DataFrame | None, run_rows: DataFrame, run_i
 
 
 def merge_run_into_versions(versions: DataFrame | None, run_rows: DataFrame, run_id: int,
-                            prev_run_id: int | None) -> DataFrame:
+                            prev_run_id: int | None, check_replay: bool = True) -> DataFrame:
     """Merge one run into the version table as it arrives.
 
     ``versions`` has ``VERSION_COLUMNS``.  A licence whose open version ended
     at the previous run with equal attributes has it extended; otherwise a
     new version starts.  Versions not extended are closed.  If the run is
-    already the table's last run, the table is returned unchanged.
+    already the table's last run, the table is returned unchanged; callers
+    that rule replays out themselves pass ``check_replay=False`` to skip
+    that scan.
     """
     new = run_rows.select("licence_id", F.struct(*ATTRIBUTES).alias("n"))
     if versions is None:
         return new.select("licence_id", F.lit(run_id).cast("long").alias("valid_from_run"),
                           F.lit(run_id).cast("long").alias("valid_to_run"),
                           *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTES], F.lit(True).alias("is_current"))
-    is_replay = not versions.filter((F.col("valid_to_run") == run_id) & F.col("is_current")).isEmpty()
-    if is_replay:
+    if check_replay and not versions.filter((F.col("valid_to_run") == run_id) & F.col("is_current")).isEmpty():
         return versions
     is_open = F.col("is_current") & F.coalesce(F.col("valid_to_run") == F.lit(prev_run_id), F.lit(False))
     open_v = versions.filter(is_open)
@@ -286,7 +287,9 @@ def merge_into_version_store(store: str, run_rows: DataFrame, run_id: int, prev_
     if run_id in merged_runs(spark, store):
         return False
     before = open_versions(spark, store, prev_run_id) if prev_run_id is not None else None
-    merged = merge_run_into_versions(before, run_rows, run_id, prev_run_id)
+    # Replays were ruled out above from the listing, so the merge skips its
+    # own replay check.
+    merged = merge_run_into_versions(before, run_rows, run_id, prev_run_id, check_replay=False)
     merged.write.mode("overwrite").partitionBy("is_current").parquet(_merge_folder(store, run_id))
     return True
 
