@@ -304,3 +304,14 @@ def test_key_tables_cached_in_a_block_are_released(spark):
         session.bounded_broadcast(keys)
         assert keys.storageLevel.useMemory or keys.storageLevel.useDisk
     assert not (keys.storageLevel.useMemory or keys.storageLevel.useDisk)
+
+
+def test_broadcast_hint_only_below_the_byte_bound(spark, monkeypatch, capsys):
+    from wavereg import session
+    monkeypatch.setattr(session, "BROADCAST_BYTE_LIMIT", 1000)
+    small = spark.createDataFrame([(i, "ab") for i in range(10)], "k long, v string")
+    wide = spark.createDataFrame([(i, "x" * 500) for i in range(10)], "k long, v string")
+    for df, hinted in ((small, True), (wide, False)):
+        session.bounded_broadcast(df).explain(extended=True)
+        plan = capsys.readouterr().out
+        assert ("strategy=broadcast" in plan) == hinted

@@ -10,10 +10,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A broadcast side must stay below this many rows; above it the join falls
-# back to a shuffle.  One row per run or per landing is far below it.
+# A broadcast side must stay below this many rows and this many bytes (text
+# measured, other fields counted at 8 bytes, nested ones at 64); above
+# either the join falls back to a shuffle.  One row per run or per landing
+# is far below both.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def build_session(master: str = "local[*]", app_name: str = "wavereg",
@@ -97,17 +101,29 @@ def released_key_tables():
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it below ``limit`` rows.
+    """Hint ``df`` for broadcast only after measuring it below ``limit`` rows
+    and ``BROADCAST_BYTE_LIMIT`` bytes.
 
     ``df`` is an aggregate that is small by construction (one row per run,
-    landing or page).  It is cached so the count and the join share one
-    evaluation.  Above the limit the plain DataFrame is returned and the
-    join shuffles instead.
+    landing or page).  It is cached so the measurement and the join share
+    one evaluation.  Above either limit the plain DataFrame is returned and
+    the join shuffles instead.
     """
     cached = df.cache()
     held = _HELD.get()
     if held is not None:
         held.append(cached)
-    if cached.count() <= limit:
+    fixed = 0
+    text = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            text.append(F.coalesce(F.sum(F.octet_length(field.name)), F.lit(0)))
+        elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            fixed += 64
+        else:
+            fixed += 8
+    size = sum(text, F.lit(0)) + F.count(F.lit(1)) * F.lit(fixed + 8 * len(text))
+    rows, nbytes = cached.agg(F.count(F.lit(1)), size).first()
+    if rows <= limit and nbytes <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(cached)
     return cached
