@@ -274,7 +274,8 @@ def open_versions(spark: SparkSession, store: str, run_id: int) -> DataFrame | N
     return stored.withColumn("is_current", F.lit(True)).select(*VERSION_COLUMNS)
 
 
-def merge_into_version_store(store: str, run_rows: DataFrame, run_id: int, prev_run_id: int | None) -> bool:
+def merge_into_version_store(store: str, run_rows: DataFrame, run_id: int, prev_run_id: int | None,
+                             merged: set[int] | None = None) -> bool:
     """Merge one run into the version store; False when the run was already
     merged, which leaves the store unchanged.
 
@@ -282,15 +283,19 @@ def merge_into_version_store(store: str, run_rows: DataFrame, run_id: int, prev_
     it closed, which never change again, and the versions left open.  A merge
     reads only the open versions of the previous run's merge, so the cost of
     an hourly merge follows the current register, not its whole history.
+    ``merged`` is the set of runs already in the store when the caller keeps
+    it (it is then updated); otherwise the store's listing is read.
     """
     spark = run_rows.sparkSession
-    if run_id in merged_runs(spark, store):
+    done = merged if merged is not None else merged_runs(spark, store)
+    if run_id in done:
         return False
     before = open_versions(spark, store, prev_run_id) if prev_run_id is not None else None
     # Replays were ruled out above from the listing, so the merge skips its
     # own replay check.
-    merged = merge_run_into_versions(before, run_rows, run_id, prev_run_id, check_replay=False)
-    merged.write.mode("overwrite").partitionBy("is_current").parquet(_merge_folder(store, run_id))
+    result = merge_run_into_versions(before, run_rows, run_id, prev_run_id, check_replay=False)
+    result.write.mode("overwrite").partitionBy("is_current").parquet(_merge_folder(store, run_id))
+    done.add(run_id)
     return True
 
 
@@ -316,7 +321,8 @@ def merge_runs_into_version_store(assignments: DataFrame, fetch_runs: DataFrame,
                                          "status string, suppressed boolean, is_current boolean")
     staged = spark.read.schema(STAGED_RUN_SCHEMA).parquet(f"{out_dir}/runs")
     store = f"{out_dir}/versions"
+    merged: set[int] = set()  # the store is new
     for run_id, prev in order + [order[-1]]:
         rows = staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
-        merge_into_version_store(store, rows, run_id, prev)
+        merge_into_version_store(store, rows, run_id, prev, merged)
     return read_version_store(spark, store, order[-1][0])
