@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -12,10 +11,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from wavereg.session import build_session
     s = build_session("local[4]", "wavereg-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        own = tempfile.mkdtemp(prefix="wavereg-test-")
-        s.conf.set("spark.checkpoint.dir", own)
-        s.sparkContext.setCheckpointDir(own)
     yield s
     s.stop()
 

@@ -23,8 +23,6 @@ from ..functions.text import cluster_key, name_key
 from ..session import shared_dir
 from ..sources import tables
 
-MAX_ROUNDS = 200
-
 
 def _load(spark, data_dir, *names):
     return [tables.load(spark, data_dir, n) for n in names]
@@ -67,15 +65,12 @@ def connected_components(edges: DataFrame, spark: SparkSession | None = None) ->
     spark = spark or edges.sparkSession
     shared_dir(spark)
     e = _oriented(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    same = False
+    while not same:
         nxt = _small_star(_large_star(e)).checkpoint()
         same = nxt.join(e, ["src", "dst"], "left_anti").isEmpty() and \
             e.join(nxt, ["src", "dst"], "left_anti").isEmpty()
         e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = e.select(F.col("dst").alias("node"), F.col("src").alias("component"))
     hubs = e.select(F.col("src").alias("node"), F.col("src").alias("component"))
     return leaves.unionByName(hubs).groupBy("node").agg(F.min("component").alias("component"))

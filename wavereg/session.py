@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextvars
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -48,34 +47,23 @@ def build_session(master: str = "local[*]", app_name: str = "wavereg",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh folder of its own, which is then also
-    set as the checkpoint folder; a cluster session must name one.
+    It is the folder that ``spark.checkpoint.dir`` names.  Only a local-mode
+    session without that setting gets a fresh folder of its own; a cluster
+    session must name one.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir() or conf_dir
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    own = tempfile.mkdtemp(prefix="wavereg-")
-    spark.conf.set("spark.checkpoint.dir", own)
-    spark.sparkContext.setCheckpointDir(own)
-    return spark.sparkContext.getCheckpointDir() or own
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="wavereg-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of one job, inside the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one run of one job, inside the shared
+    folder.  The first writer creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _HELD: contextvars.ContextVar[list | None] = contextvars.ContextVar("held_key_tables", default=None)
