@@ -166,3 +166,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = F.size("hit_words").cast("long")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without those that hold a passage of a benchmark item."""
+    return find_benchmark(docs, benchmark, window).filter(F.size("hit_words") == 0).select(docs.columns)

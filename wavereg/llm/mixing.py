@@ -79,3 +79,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every stored document the mix takes."""
     return mix_sources(load(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def take_mix(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes it.
+    ``settings`` are those of ``mix_sources``; doc_id names a document."""
+    copies = mix_sources(docs, **settings).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    return docs.join(bounded_broadcast(copies), "doc_id") \
+        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)

@@ -109,3 +109,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = fit(docs, labels.filter(~held_out))
     return with_score(docs.select("doc_id", "text", held_out.alias("held_out")), weights) \
         .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without those that a model fitted to ``labels`` scores at
+    ``threshold`` or more."""
+    return with_score(docs, fit(docs, labels)).filter(F.col("score") < threshold).select(docs.columns)
