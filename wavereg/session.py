@@ -88,9 +88,10 @@ def released_key_tables():
             df.unpersist()
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                      byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast only after measuring it below ``limit`` rows
-    and ``BROADCAST_BYTE_LIMIT`` bytes.
+    and ``byte_limit`` bytes.
 
     ``df`` is an aggregate that is small by construction (one row per run,
     landing or page).  It is cached so the measurement and the join share
@@ -112,6 +113,6 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
             fixed += 8
     size = sum(text, F.lit(0)) + F.count(F.lit(1)) * F.lit(fixed + 8 * len(text))
     rows, nbytes = cached.agg(F.count(F.lit(1)), size).first()
-    if rows <= limit and nbytes <= BROADCAST_BYTE_LIMIT:
+    if rows <= limit and nbytes <= byte_limit:
         return F.broadcast(cached)
     return cached
