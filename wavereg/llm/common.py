@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from ..session import bounded_broadcast, work_dir
 
+#: Bytes of a table that is sent to all tasks; several may be in use at a time.
+SENT_BYTES = 24 << 20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -64,13 +67,19 @@ def text_copies(docs: DataFrame) -> DataFrame:
     return digests.join(repeated, "digest").select("doc_id", "first_id")
 
 
+def sent(df: DataFrame) -> DataFrame:
+    """``df`` hinted for broadcast if its measured size is within bounds; beyond
+    them a join with it shuffles."""
+    return bounded_broadcast(df, byte_limit=SENT_BYTES)
+
+
 def beside(docs: DataFrame, extra: DataFrame, key: str = "doc_id") -> DataFrame:
     """Left join of wide rows with a narrow table that has few rows.
 
     The narrow side is broadcast while its measured size is within the
     session's bound, so that texts stay in place; beyond it both shuffle.
     """
-    return docs.join(bounded_broadcast(extra), key, "left")
+    return docs.join(sent(extra), key, "left")
 
 
 def new_file(folder: str, suffix: str):

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
-from .common import load, running_total
+from .common import load, running_total, sent
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -57,7 +56,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, passes: in
     rows = docs.select("doc_id", "source", size.alias("size")).groupBy("doc_id", "source", "size") \
         .agg(F.count(F.lit(1)).alias("rows")).withColumn("words", F.col("size") * F.col("rows"))
     targets = source_targets(rows.select("source", F.col("words").alias("size")), weights, share, passes)
-    targets = bounded_broadcast(targets.withColumnRenamed("source", "of"))
+    targets = sent(targets.withColumnRenamed("source", "of"))
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of") \
         .withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
     queued = running_total(rows, ["source_no"], ["turn", "doc_id", "size"], "words", "queued")
@@ -85,5 +84,5 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes it.
     ``settings`` are those of ``mix_sources``; doc_id names a document."""
     copies = mix_sources(docs, **settings).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(bounded_broadcast(copies), "doc_id") \
+    return docs.join(sent(copies), "doc_id") \
         .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)

@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..session import bounded_broadcast
-from .common import beside, load, stored, text_copies
+from .common import beside, load, sent, stored, text_copies
 from .words import WordHashes, mixed, spaced_words
 
 BAND, BANDS = 4, 28
 BASE, RATE = 1.001, 20.0
-FACTORS = mixed(np.arange(1, BAND * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+FACTORS = mixed(np.arange(1, BAND * BANDS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 #: Pairs whose best likelihood is e**12 times that of the threshold can't reach it.
 DOUBT = 12.0
 PARTNERS = 1000
@@ -51,10 +50,10 @@ def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
 
 def registers(sets: np.ndarray) -> np.ndarray:
     """The SetSketch of one set of hashes."""
-    least = np.full(len(FACTORS), 2**64 - 1, np.uint64)
-    for i in range(0, len(sets), 2048):
-        np.minimum(least, (sets[i:i + 2048, None] * FACTORS).min(0), out=least)
-    share = (least.astype(np.float64) + 0.5) / 2.0**64
+    least, short = np.full(len(FACTORS), 2**32 - 1, np.uint32), (sets >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(short), 512):
+        np.minimum(least, (short[i:i + 512, None] * FACTORS).min(0), out=least)
+    share = (least + 0.5) / 2.0**32
     exponential = np.maximum(-np.log1p(-np.minimum(share, 1 - 1e-16)) / RATE, 1e-300)
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65535).astype("<u2")
 
@@ -103,7 +102,7 @@ def _likely(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(keep))
     first = sketched.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("na"), F.col("registers").alias("ra"))
     second = sketched.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("registers").alias("rb"))
-    both = second.join(bounded_broadcast(first.join(bounded_broadcast(pairs), "a")), "b")
+    both = second.join(first.join(sent(pairs), "a"), "b")
     kind = sketched.schema["doc_id"].dataType.simpleString()
     return both.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(judge, f"a {kind}, b {kind}")
 
@@ -119,7 +118,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     leaders = parts.select("a", F.lit(None).cast(pairs.schema["b"].dataType).alias("b"),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     wanted = parted.unionByName(leaders).withColumn("doc_id", F.coalesce("b", "a"))
-    texts = docs.select("doc_id", "text").join(bounded_broadcast(wanted), "doc_id") \
+    texts = docs.select("doc_id", "text").join(sent(wanted), "doc_id") \
         .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
 
     def compare(batches):
@@ -205,4 +204,4 @@ def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller doc_id."""
     others = near_duplicates(docs, size, percent).filter(~F.col("kept")).select("doc_id")
-    return docs.join(bounded_broadcast(others), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent(others), "doc_id", "left_anti").select(docs.columns)

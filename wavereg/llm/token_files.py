@@ -59,7 +59,7 @@ class Encoder:
     Other texts and words go through the whole tokenizer.
     """
 
-    most = 800_000
+    most = 500_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer

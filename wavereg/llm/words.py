@@ -28,7 +28,7 @@ def plain_words(text: str | None) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, kept for the next texts of the task."""
 
-    most = 1_000_000
+    most = 400_000
 
     def __missing__(self, word: bytes) -> int:
         h = self[word] = xxhash.xxh3_64_intdigest(word)
