@@ -67,6 +67,14 @@ def text_copies(docs: DataFrame) -> DataFrame:
     return digests.join(repeated, "digest").select("doc_id", "first_id")
 
 
+def slices(batches, rows: int = 500):
+    """The rows of Arrow batches, a few at a time: texts may be long, and what a
+    task holds of them besides the batch should stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def sent(df: DataFrame) -> DataFrame:
     """``df`` hinted for broadcast if its measured size is within bounds; beyond
     them a join with it shuffles."""

@@ -9,8 +9,8 @@ sets share, the more registers agree.
    shingles in common miss each other in all 28 bands once in some million
    cases.
 2. Within a bucket only a few leaders meet the other documents, never all
-   pairs.  Buckets whose documents are already in one group are done; the
-   others go on with more leaders until every document was one.
+   pairs.  A document that has led is done, and so are buckets whose documents
+   are in one group; the others go on with more leaders.
 3. From the registers of a pair and the sizes of its sets follows the
    likelihood of every similarity; pairs that can't reach the threshold go.
 4. The others are confirmed on the full sets of shingles.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import beside, load, sent, stored, text_copies
+from .common import beside, load, sent, slices, stored, text_copies
 from .words import WordHashes, mixed, spaced_words
 
 BAND, BANDS = 4, 28
@@ -79,7 +79,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, registers) of all documents."""
     def sketch(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text in batch.column("text").to_pylist():
                 s = shingles(text, size, hashes)
@@ -93,7 +93,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 def _likely(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
     """The (a, b) pairs that may reach the threshold."""
     def judge(batches):
-        for batch in batches:
+        for batch in slices(batches):
             if not batch.num_rows:
                 continue
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(batch.num_rows, -1) for c in ("ra", "rb"))
@@ -123,7 +123,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
     def compare(batches):
         hashes, leader = WordHashes(), None
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for b, text in zip(batch.column("b").to_pylist(), batch.column("text").to_pylist()):
                 s = shingles(text, size, hashes)
@@ -159,20 +159,21 @@ def similar_groups(docs: DataFrame, sketched: DataFrame, size: int, percent: int
         placed = stored(placed.join(undecided, "bucket"), "undecided")
         if placed.isEmpty():
             return groups
-        # Documents without a link lead first: theirs are the open questions.
+        # Documents without a link lead first: theirs are the open questions.  Who
+        # leads in one bucket does so in all of its buckets, so no pair meets twice.
         order = Window.partitionBy("bucket").orderBy("linked", "doc_id")
         leading = stored(placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
-                         .select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("led")), "leaders")
-        pairs = placed.join(leading, "bucket").filter("component != led") \
+                         .select("doc_id").distinct().withColumn("leads", F.lit(True)), "leaders")
+        placed = beside(placed, leading)
+        led = placed.filter("leads").select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("led"))
+        pairs = placed.join(led, "bucket").filter("component != led and (leads is null or leader < doc_id)") \
             .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
         likely = stored(_likely(stored(pairs, "pairs"), sketched, percent / 100), "likely")
         new = stored(_confirmed(likely, docs, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             groups = stored(connected_components(links), "groups")
-        # A leader has met all others of its bucket.
-        members = placed.join(leading.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti") \
-            .select("doc_id", "bucket")
+        members = placed.filter("leads is null").select("doc_id", "bucket")
         leaders *= 3
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .anchors import anchor_runs, covered, ranges_by_document
-from .common import beside, load, stored, text_copies
+from .common import beside, load, slices, stored, text_copies
 from .words import mixed, windows
 
 WINDOW, ANCHOR = 200, 32
@@ -44,19 +44,18 @@ def _kind(docs: DataFrame) -> str:
 def _anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     """(hash, doc_id, low, high): every anchor and the windows it stands for."""
     def emit(batches):
-        for batch in batches:
+        for batch in slices(batches):
             ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
-            for at in range(0, len(texts), 1000):
-                values, runs = [], []
-                for text in texts[at:at + 1000]:
-                    h = _hashes(text_bytes(text), anchor)
-                    r = anchor_runs(h, window - anchor + 1)
-                    values.append(h[r[2]])
-                    runs.append(r)
-                owner = np.repeat(np.arange(at, at + len(runs)), [r.shape[1] for r in runs])
-                r = np.concatenate(runs, 1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values).view(np.int64)), ids.take(pa.array(owner)),
-                                                  pa.array(r[0], pa.int32()), pa.array(r[1], pa.int32())], ["hash", "doc_id", "low", "high"])
+            values, runs = [], []
+            for text in texts:
+                h = _hashes(text_bytes(text), anchor)
+                r = anchor_runs(h, window - anchor + 1)
+                values.append(h[r[2]])
+                runs.append(r)
+            owner = np.repeat(np.arange(len(runs)), [r.shape[1] for r in runs])
+            r = np.concatenate(runs, 1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values).view(np.int64)), ids.take(pa.array(owner)),
+                                              pa.array(r[0], pa.int32()), pa.array(r[1], pa.int32())], ["hash", "doc_id", "low", "high"])
     return docs.select("doc_id", "text").mapInArrow(emit, f"hash long, doc_id {_kind(docs)}, low int, high int")
 
 
@@ -64,20 +63,19 @@ def _suffixes(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     """(suffix, before, doc_id, low): for each repeated anchor the text from it
     to the end of its last window, and from the start of its first one to it."""
     def emit(batches):
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column("doc_id")
             texts, ranges = batch.column("text").to_pylist(), batch.column("ranges").to_pylist()
-            for start in range(0, len(texts), 200):
-                suffix, before, low, owner = [], [], [], []
-                for i in range(start, min(start + 200, len(texts))):
-                    data = text_bytes(texts[i])
-                    for a, b, at in anchor_runs(_hashes(data, anchor), window - anchor + 1, ranges[i]).T.tolist():
-                        suffix.append(data[at:b + window])
-                        before.append(data[a:at])
-                        low.append(a)
-                        owner.append(i)
-                yield pa.RecordBatch.from_arrays([pa.array(suffix, pa.binary()), pa.array(before, pa.binary()), ids.take(pa.array(owner, pa.int64())),
-                                                  pa.array(low, pa.int32())], ["suffix", "before", "doc_id", "low"])
+            suffix, before, low, owner = [], [], [], []
+            for i, text in enumerate(texts):
+                data = text_bytes(text)
+                for a, b, at in anchor_runs(_hashes(data, anchor), window - anchor + 1, ranges[i]).T.tolist():
+                    suffix.append(data[at:b + window])
+                    before.append(data[a:at])
+                    low.append(a)
+                    owner.append(i)
+            yield pa.RecordBatch.from_arrays([pa.array(suffix, pa.binary()), pa.array(before, pa.binary()), ids.take(pa.array(owner, pa.int64())),
+                                              pa.array(low, pa.int32())], ["suffix", "before", "doc_id", "low"])
     return docs.select("doc_id", "text", "ranges").mapInArrow(emit, f"suffix binary, before binary, doc_id {_kind(docs)}, low int")
 
 
@@ -166,7 +164,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = WINDOW, anchor: int =
     columns = docs.columns
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text, copied, starts in zip(*(batch.column(c).to_pylist() for c in ("text", "first_id", "ranges"))):
                 data = text_bytes(text)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .anchors import anchor_runs, covered, ranges_by_document
-from .common import beside, load, stored, text_copies
+from .common import beside, load, slices, stored, text_copies
 from .words import WordHashes, spaced_words, windows
 
 PASSAGE, SHORTEST = 50, 12
@@ -35,7 +35,7 @@ def _windows(docs: DataFrame, passage: int, length: int) -> DataFrame:
     for the passages starting from word ``low`` to word ``high``."""
     def emit(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             ranges = batch.column("ranges").to_pylist()
             values, runs, counts = [], [], []
             for text, allowed in zip(batch.column("text").to_pylist(), ranges):
@@ -88,7 +88,7 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     names = [*docs.columns, "n_words", "n_removed", "kept_text"]
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text, copied, starts in zip(*(batch.column(c).to_pylist() for c in ("text", "first_id", "ranges"))):
                 words = spaced_words(text)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import work_dir
-from .common import load, new_file, open_file, stored, with_field
+from .common import load, new_file, open_file, slices, stored, with_field
 
 BLOCK, MARK = 1024, b"PFORIDS1"
 INDEX = np.dtype([("start", "<u8"), ("smallest", "<u4"), ("width", "<u4")])
@@ -246,7 +246,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     def write(batches):
         encode, tokens = encoder(tokenizer).encode, None
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             if tokens is None and batch.num_rows:
                 path, out = new_file(folder, ".ids")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import load, with_field
+from .common import load, slices, with_field
 from .words import WordHashes, mixed, plain_words
 
 BITS = 20
@@ -66,7 +66,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 12
     """
     def train(batches):
         hashes, examples = WordHashes(), []
-        for batch in batches:
+        for batch in slices(batches):
             for doc, text, y in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "label"))):
                 examples.append((doc, np.append(np.unique(features(hashes.of(plain_words(text)))), BIAS), int(y > 0)))
         examples.sort(key=lambda x: (int(mixed(np.array([x[0]], np.int64).view(np.uint64))[0]), x[2]))
@@ -96,7 +96,7 @@ def with_score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
             yield 1 / (1 + np.exp(-np.clip(total, -30.0, 30.0)))
 
     def score(batches):
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.append_column("score", pa.array(scores(batch.column("text").to_pylist()), pa.float64()))
     return docs.mapInArrow(score, with_field(docs, "score", T.DoubleType()))
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import beside, load, new_file, open_file, stored
+from .common import beside, load, new_file, open_file, slices, stored
 from ..session import work_dir
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -73,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     def write(batches):
         out = None
         records = size = 0
-        for batch in batches:
+        for batch in slices(batches):
             for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "payload_digest", "refers_to"))):
                 if out is None:
                     path, out = new_file(folder, ".warc.gz")
