@@ -113,3 +113,15 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored page's url with the rule that decides on it."""
     pages = load(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, PAGE_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+JUDGED_PAGES_SQL = r"""
+WITH parts AS (
+  SELECT page_id, regexp_extract(url, '^.*?://([^/?#]*)', 1) AS raw, regexp_extract(url, '^.*?://[^/?#]*([^?#]*)', 1) AS path FROM pages),
+urls AS (SELECT page_id, coalesce(translate(raw, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+                coalesce(path, '') AS path FROM parts),
+rules(h, p, verdict) AS (VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+                                ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
+fits AS (SELECT page_id, arg_max(h || p, length(h || p)) AS rule, arg_max(verdict, length(h || p)) AS verdict
+         FROM urls JOIN rules ON ends_with('.' || host, '.' || h) AND starts_with(path, p) GROUP BY page_id)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM urls LEFT JOIN fits USING (page_id)"""
