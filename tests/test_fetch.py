@@ -4,8 +4,11 @@ import datetime as dt
 
 import pytest
 
+from wavereg.functions.text import number_text
+from wavereg.functions.time import whole_seconds
 from wavereg.sources import register_api as A
 from wavereg.sources import tables
+from wavereg.sources.replies import parse_replies
 
 OK = '{"totalPages": 1, "items": []}'
 
@@ -32,10 +35,30 @@ def test_retry_policy_cases(replies, outcome, waits):
     assert slept == waits
 
 
-def test_endless_rate_limit_stops_at_the_cap():
+def test_rate_limits_have_no_bound():
     slept = []
-    got = A.fetch_one("u", {}, _script(), A.RetryPolicy(max_rate_limited=7), slept.append)
-    assert got["outcome"] == "failed" and slept == [4] * 7
+    got = A.fetch_one("u", {}, _script(*[(429, "")] * 150, (200, OK)), A.RetryPolicy(), slept.append)
+    assert (got["outcome"], got["used_attempts"], slept) == ("accepted", 0, [4] * 150)
+
+
+def test_only_whole_json_bodies_are_valid(spark):
+    # Bodies made up for the test.
+    bodies = {'{"items": []}': True, '{"items": []} <html>': False, "502 Bad Gateway": False, "null": False, "false": False,
+              "": False, "3": True, '1, "@end"': False, ' {"a": {"b": 1}} ': True, '{"items": [': False}
+    df = spark.createDataFrame([(200, b) for b in bodies], "http_status int, body string")
+    assert {r.body: r.is_valid for r in parse_replies(df).collect()} == bodies
+
+
+@pytest.mark.parametrize("value,text", [(1e27, "1" + "0" * 27), (1e-13, "0.0000000000001"), (-1.5e-5, "-0.000015"), (850.0, "850"),
+                                        (463.3, "463.3"), (1.25e7, "12500000"), (123456789.25, "123456789.25"), (None, None), (0.0, "0")])
+def test_numbers_are_plain_decimal_text(spark, value, text):
+    df = spark.createDataFrame([(value,)], "x double")
+    assert df.select(number_text("x")).first()[0] == text
+
+
+def test_differences_count_microseconds(spark):
+    df = spark.sql("SELECT timestamp'2026-06-01 00:00:00.0009' a, timestamp'2026-06-01 00:00:01' b")
+    assert tuple(df.select(whole_seconds("b", "a"), whole_seconds("a", "b")).first()) == (0, -1)
 
 
 def _feeds(spark):
@@ -62,7 +85,7 @@ def test_fetch_plans_pages_from_page_one_and_fetches_them_all(spark):
                                  parallelism=3, sleep=A.no_wait, scripts=_scripts(spark, pages))
     rows = {(r["feed_id"], r["page"]): r for r in got.collect()}
     assert set(rows) == set(pages)
-    assert rows[(1, 2)]["used_attempts"] == 2 and rows[(1, 2)]["wait_seconds"] == 5
+    assert rows[(1, 2)]["used_attempts"] == 1 and rows[(1, 2)]["wait_seconds"] == 5
     assert rows[(1, 3)]["rate_limited"] == 1
     assert rows[(1, 1)]["url"].startswith("https://register.example/v1/licences?page=1&page-size=1000&district=D1")
 

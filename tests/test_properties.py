@@ -45,7 +45,6 @@ def test_fetch_outcomes_match_step_by_step_replay(spark, data_root, dataset):
                 wait += 4
                 continue
             if _acceptable(r[5], r[6]):
-                used += 1
                 outcome = "accepted"
                 break
             used += 1

@@ -27,12 +27,16 @@ def _col(c: Column | str) -> Column:
 def number_text(c: Column | str) -> Column:
     """A double as plain decimal text: ``850`` and ``463.3``, never ``850.0``
     or ``1.2E7``."""
-    x = _col(c)
-    plain = F.regexp_replace(x.cast("string"), r"\.0$", "")
-    wide = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(x.cast("string").contains("E"), wide).otherwise(plain)
+    text = _col(c).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$|[-.]", ""), r"0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    # The point stands behind the first digit, moved by the exponent.
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    large = F.concat(sign, F.substring(whole, F.lit(1), exponent + 1),
+                     F.when(F.length(digits) > exponent + 1, F.concat(F.lit("."), F.substring(whole, exponent + 2, F.length(digits)))).otherwise(""))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def empty_to_null(c: Column | str) -> Column:

@@ -40,6 +40,13 @@ def millis_between(later: Column | str, earlier: Column | str) -> Column:
     return F.unix_millis(_col(later)) - F.unix_millis(_col(earlier))
 
 
+def whole_units(later: Column | str, earlier: Column | str, micros: int) -> Column:
+    """Whole units of ``micros`` microseconds from ``earlier`` to ``later``,
+    rounded down."""
+    between = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
+    return ((between - F.pmod(between, F.lit(micros))) / F.lit(micros)).cast("long")
+
+
 def hours_since(ts: Column | str, now: Column | str) -> Column:
     """Age in hours to one decimal, rounding half up on whole milliseconds."""
     ms = millis_between(now, ts)
@@ -67,4 +74,4 @@ def format_count(n: Column | str) -> Column:
 
 def whole_seconds(later: Column | str, earlier: Column | str) -> Column:
     """Seconds from ``earlier`` to ``later``, rounded down."""
-    return F.floor(millis_between(later, earlier) / F.lit(1000)).cast("long")
+    return whole_units(later, earlier, 1_000_000)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import millis_between, whole_seconds
+from ..functions.time import whole_seconds, whole_units
 from ..session import bounded_broadcast, work_dir
 from ..sources import replies as P
 from ..sources import tables
@@ -156,7 +156,11 @@ def checked_page_plan(page_fetches: DataFrame) -> DataFrame:
 
 
 def page_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_page_plan(*_load(spark, data_dir, "page_fetches"))
+    """The pages of valid counts; runs with an invalid one are written, with
+    the feed, to a table of failed runs."""
+    status = page_plan_status(*_load(spark, data_dir, "page_fetches")).cache()
+    status.filter(~F.col("valid")).select(*P.PAIR_KEY).write.parquet(work_dir(spark, "failed-runs"))
+    return P.planned_pages(status)
 
 
 PAGE_PLAN_SQL = "WITH " + PARSED_REPLIES_SQL + """,
@@ -338,7 +342,7 @@ def fetch_outcomes(page_fetches: DataFrame, attempts: int = MAX_ATTEMPTS,
 
     A 429 waits ``rate_wait`` seconds and uses no attempt; any other failure
     waits ``fail_wait`` seconds and uses one; ``attempts`` failures fail the
-    page; the first valid reply accepts it (and counts as an attempt).
+    page; the first valid reply accepts it and uses none.
     Replies after the end are ignored; a page whose replies run out first is
     ``open``.  The window is per page, a handful of light rows.
     """
@@ -363,7 +367,7 @@ def fetch_outcomes(page_fetches: DataFrame, attempts: int = MAX_ATTEMPTS,
                .when(F.col("fails") >= attempts, "failed").otherwise("open"))
     return per.select(
         *P.PAGE_KEY, outcome.alias("outcome"),
-        (F.col("fails") + F.col("accepted")).cast("int").alias("used_attempts"),
+        F.col("fails").cast("int").alias("used_attempts"),
         F.col("rate_limited").cast("int").alias("rate_limited"),
         (F.col("rate_limited") * rate_wait + F.col("fails") * fail_wait).cast("int").alias("wait_seconds"))
 
@@ -384,8 +388,7 @@ def late_replies(page_fetches: DataFrame, fetch_runs: DataFrame) -> DataFrame:
         bounded_broadcast(runs), "run_id", "inner")
     late = joined.filter(F.col("requested_at") > F.col("bound"))
     return late.select("fetch_id", "run_id", "page",
-                       F.floor(millis_between("requested_at", "bound") / F.lit(60000)).cast("long")
-                       .alias("minutes_late"))
+                       whole_units("requested_at", "bound", 60_000_000).alias("minutes_late"))
 
 
 def late_replies_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +399,7 @@ LATE_REPLIES_SQL = """
 WITH r AS (SELECT run_id, coalesce(completed_at, lead(scheduled_at) OVER (ORDER BY scheduled_at, run_id)) AS bound
            FROM fetch_runs)
 SELECT p.fetch_id, p.run_id, p.page,
-  CAST(floor((epoch_ms(p.requested_at) - epoch_ms(r.bound)) / 60000) AS BIGINT) AS minutes_late
+  CAST(floor((epoch_us(p.requested_at) - epoch_us(r.bound)) / 60000000) AS BIGINT) AS minutes_late
 FROM page_fetches p JOIN r ON p.run_id = r.run_id WHERE p.requested_at > r.bound"""
 
 

@@ -1,7 +1,7 @@
 """Fetching the paged register over HTTP, eight pages at a time, with retries.
 
-The retry policy: an HTTP 429 waits 4 s and uses no attempt (up to a
-separate cap); any other failure (transport error, another status, or a
+The retry policy: an HTTP 429 waits 4 s and uses no attempt,
+however often it comes; any other failure (transport error, another status, or a
 200 whose body is not JSON other than null/false) waits 5 s and uses one;
 three used attempts fail the page; the first valid reply ends it.
 
@@ -49,7 +49,6 @@ class RetryPolicy:
     attempts: int = 3
     failure_wait_s: float = 5.0
     rate_limit_wait_s: float = 4.0
-    max_rate_limited: int = 100
 
 
 class PageFetchError(RuntimeError):
@@ -92,16 +91,13 @@ def fetch_one(url: str, headers: dict[str, str], transport: Transport, policy: R
         status, body = transport(url, headers)
         if status == 429:
             limited += 1
-            if limited > policy.max_rate_limited:
-                return dict(http_status=status, body=body, outcome="failed", used_attempts=used,
-                            rate_limited=limited, wait_seconds=int(waited))
             waited += policy.rate_limit_wait_s
             sleep(policy.rate_limit_wait_s)
             continue
-        used += 1
         if is_valid_reply(status, body):
             return dict(http_status=status, body=body, outcome="accepted", used_attempts=used,
                         rate_limited=limited, wait_seconds=int(waited))
+        used += 1
         waited += policy.failure_wait_s
         sleep(policy.failure_wait_s)
         if used >= policy.attempts:

@@ -17,19 +17,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.extra import json_kind
+from ..functions.text import number_text
 from ..session import bounded_broadcast
 
 PAGE_KEY = ["run_id", "feed_id", "page"]
 PAIR_KEY = ["run_id", "feed_id"]
 
 
+def whole_json(text: str) -> Column:
+    """The text as a variant if all of it is one JSON value, else null.
+
+    The parser stops behind the first value and ignores what follows.  Inside
+    an array with a mark at its end, anything behind the value shows.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"@end"]')))
+    second, third = (F.try_variant_get(marked, f"$[{i}]", "string") for i in (1, 2))
+    return F.when((second == "@end") & third.isNull(), F.try_variant_get(marked, "$[0]", "variant"))
+
+
 def parse_replies(page_fetches: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as a variant, only for status 200), ``is_valid``,
     ``is_object`` and ``has_items``."""
     kind = json_kind("body")
     ok = F.col("http_status") == 200
     parsed = page_fetches.withColumn("kind", F.when(ok, kind)) \
-        .withColumn("doc", F.when(ok, F.try_parse_json("body")))
+        .withColumn("doc", F.when(ok, whole_json("body")))
     valid = (F.coalesce(ok, F.lit(False)) & F.col("doc").isNotNull()
              & ~F.col("kind").isin("n", "f"))
     is_object = valid & (F.col("kind") == "{")
@@ -134,7 +146,9 @@ def integral_id(item: Column, key: str = "licenceID") -> Column:
 
 def item_text(item: Column, key: str) -> Column:
     """An item field as text: strings as served, numbers in shortest form."""
-    return F.try_variant_get(item, f"$.{key}", "string")
+    v = F.try_variant_get(item, f"$.{key}", "variant")
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT"), number_text(F.try_variant_get(v, "$", "double"))).otherwise(text)
 
 
 def accepted_selection(parsed: DataFrame) -> DataFrame:
