@@ -159,11 +159,14 @@ def similar_groups(docs: DataFrame, sketched: DataFrame, size: int, percent: int
         placed = stored(placed.join(undecided, "bucket"), "undecided")
         if placed.isEmpty():
             return groups
-        # Documents without a link lead first: theirs are the open questions.  Who
-        # leads in one bucket does so in all of its buckets, so no pair meets twice.
+        # Documents without a link lead first: theirs are the open questions.  Only
+        # those among the first of all their buckets lead, and they do so in all of
+        # them, so a bucket has few leaders and no pair meets twice.
         order = Window.partitionBy("bucket").orderBy("linked", "doc_id")
-        leading = stored(placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
-                         .select("doc_id").distinct().withColumn("leads", F.lit(True)), "leaders")
+        first = placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders) \
+            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+        everywhere = placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+        leading = stored(first.join(everywhere, ["doc_id", "n"]).select("doc_id", F.lit(True).alias("leads")), "leaders")
         placed = beside(placed, leading)
         led = placed.filter("leads").select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("led"))
         pairs = placed.join(led, "bucket").filter("component != led and (leads is null or leader < doc_id)") \
