@@ -10,7 +10,9 @@ sets share, the more registers agree.
    cases.
 2. Within a bucket only a few leaders meet the other documents, never all
    pairs.  A document that has led is done, and so are buckets whose documents
-   are in one group; the others go on with more leaders.
+   are in one group.  Where that leaves open questions, mostly among documents
+   with a common passage, their rarest shingles become the bucket keys: sets
+   that are similar enough share one of these, however common the rest is.
 3. From the registers of a pair and the sizes of its sets follows the
    likelihood of every similarity; pairs that can't reach the threshold go.
 4. The others are confirmed on the full sets of shingles.
@@ -33,6 +35,8 @@ FACTORS = mixed(np.arange(1, BAND * BANDS + 1, dtype=np.uint64)).astype(np.uint3
 #: Pairs whose best likelihood is e**12 times that of the threshold can't reach it.
 DOUBT = 12.0
 PARTNERS = 1000
+#: Shingles are counted in so many slots to tell common ones from rare ones.
+SLOTS = 1 << 20
 
 
 def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -139,45 +143,104 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return texts.select("a", "b", "text").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _commonness(texts: DataFrame, size: int) -> np.ndarray:
+    """For each slot of shingles, how often they occur: steps of half a power of two."""
+    def count(batches):
+        hashes, counts = WordHashes(), np.zeros(SLOTS, np.int64)
+        for batch in slices(batches):
+            for text in batch.column("text").to_pylist():
+                np.add.at(counts, shingles(text, size, hashes) % np.uint64(SLOTS), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(counts[slots])], ["slot", "n"])
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")) \
+        .select(F.col("slot").cast("int").alias("slot"), F.round(2 * F.log2("n")).cast("byte").alias("step")).toPandas()
+    steps = np.zeros(SLOTS, np.uint8)
+    steps[counted["slot"].to_numpy()] = counted["step"].to_numpy()
+    return steps
+
+
+def _by_rare_shingles(docs: DataFrame, open_ids: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, size, place, bucket) with each document's rarest shingles as
+    buckets, in their order.
+
+    Sets with ``percent`` % of their union in common differ in fewer shingles
+    than are taken of each, so in any order that holds for all documents the
+    first ones taken of both have one in common.
+    """
+    texts = stored(docs.select("doc_id", "text").join(sent(open_ids), "doc_id", "left_semi"), "open-texts")
+    steps = _commonness(texts, size)
+
+    def rarest(batches):
+        hashes = WordHashes()
+        for batch in slices(batches):
+            out, sizes = [], []
+            for text in batch.column("text").to_pylist():
+                s = shingles(text, size, hashes)
+                order = np.lexsort((s, steps[s % np.uint64(SLOTS)]))
+                out.append(s[order[:len(s) + 1 - -(-percent * len(s) // 100)]].view(np.int64))
+                sizes.append(len(s))
+            taken = [len(x) for x in out]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(out)), taken))), pa.array(np.repeat(sizes, taken)),
+                 pa.array(np.concatenate([np.arange(n) for n in taken])), pa.array(np.concatenate(out))], ["doc_id", "size", "place", "bucket"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(rarest, f"doc_id {kind}, size long, place long, bucket long")
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows of buckets with several documents."""
+    members = stored(members, "members")
+    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return stored(members.join(several, "bucket"), "buckets")
+
+
 def similar_groups(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame | None:
     """(node, component) of all documents linked to another one, or None."""
     keys = F.xxhash64("i", F.expr(f"substring(registers, {2 * BAND} * i + 1, {2 * BAND})"))
     members = sketched.filter("registers is not null and doc_id is not null") \
-        .select("doc_id", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("i")) \
-        .select("doc_id", keys.alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    links, groups, leaders = None, None, 1
+        .select("doc_id", "n_shingles", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("i")) \
+        .select("doc_id", F.col("n_shingles").alias("size"), F.lit(0).cast("long").alias("place"), keys.alias("bucket"))
+    members = _shared(members)
+    links, groups, leaders, rare = None, None, 1, False
     while True:
         if groups is None:
-            placed = members.withColumn("component", F.lit(None).cast(members.schema["doc_id"].dataType))
+            placed = members.withColumns({"component": F.lit(None).cast(members.schema["doc_id"].dataType), "documents": F.lit(None).cast("long")})
         else:
-            placed = beside(members, groups.withColumnRenamed("node", "doc_id"))
-        placed = placed.withColumns({"linked": F.col("component").isNotNull(), "component": F.coalesce("component", "doc_id")})
+            sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("documents"))
+            placed = beside(members, groups.join(sizes, "component").withColumnRenamed("node", "doc_id"))
+        placed = placed.withColumns({"component": F.coalesce("component", "doc_id"), "documents": F.coalesce("documents", F.lit(1))})
         undecided = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
             .filter("x < y").select("bucket")
         placed = stored(placed.join(undecided, "bucket"), "undecided")
         if placed.isEmpty():
             return groups
-        # Documents without a link lead first: theirs are the open questions.  Only
-        # those among the first of all their buckets lead, and they do so in all of
-        # them, so a bucket has few leaders and no pair meets twice.
-        order = Window.partitionBy("bucket").orderBy("linked", "doc_id")
+        if leaders > 1 and not rare:
+            members, rare = _shared(_by_rare_shingles(docs, placed.select("doc_id").distinct(), size, percent)), True
+            continue
+        # Documents of small groups lead first: once they have, the largest group of
+        # a bucket has met all others.  Only documents among the first of all their
+        # buckets lead, and they do so in all of them, so a bucket has few leaders
+        # and no pair meets twice.
+        order = Window.partitionBy("bucket").orderBy("documents", "component", "doc_id")
         first = placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders) \
             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
         everywhere = placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
         leading = stored(first.join(everywhere, ["doc_id", "n"]).select("doc_id", F.lit(True).alias("leads")), "leaders")
         placed = beside(placed, leading)
-        led = placed.filter("leads").select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("led"))
+        led = placed.filter("leads").select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("led"),
+                                            F.col("size").alias("led_size"), F.col("place").alias("led_place"))
+        # All that two sets share comes at or after the places of the first shingle they share.
         pairs = placed.join(led, "bucket").filter("component != led and (leads is null or leader < doc_id)") \
+            .filter(F.least(F.col("size") - F.col("place"), F.col("led_size") - F.col("led_place")) * (100 + percent)
+                    >= (F.col("size") + F.col("led_size")) * percent) \
             .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
         likely = stored(_likely(stored(pairs, "pairs"), sketched, percent / 100), "likely")
         new = stored(_confirmed(likely, docs, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             groups = stored(connected_components(links), "groups")
-        members = placed.filter("leads is null").select("doc_id", "bucket")
-        leaders *= 3
+        members = placed.filter("leads is null").select("doc_id", "size", "place", "bucket")
+        leaders *= 10 if rare else 3
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
