@@ -38,22 +38,46 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicate_groups_equal_those_of_all_pairs(docs, nothing):
+def plain_groups(rows):
+    """{doc_id: (n_shingles, component_id, kept)} by comparing all pairs."""
     sets, group = {}, {}
-    for i, text in enumerate(texts()):
+    for i, text in enumerate(rows):
         w = (text or "").lower().split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
         group[i] = i
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    links = [(a, b) for a in sets for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    before = None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def found_groups(docs):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
+
+
+def test_near_duplicate_groups_equal_those_of_all_pairs(docs, nothing):
+    assert found_groups(docs) == plain_groups(texts())
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_texts_around_one_passage_are_told_apart(spark, monkeypatch):
+    rng = random.Random(7)
+    passage = [f"p{i}" for i in range(100)]
+    rows = []
+    for i in range(60):
+        own = [f"{i if i % 4 else i // 8}-{k}" for k in range(rng.randrange(8, 40))]
+        rows.append(" ".join(passage + own))
+    used, by_rare = [], near_duplicates._by_rare_shingles
+    monkeypatch.setattr(near_duplicates, "_by_rare_shingles", lambda *args: used.append(1) or by_rare(*args))
+    plain = plain_groups(rows)
+    assert 1 < len({x[1] for x in plain.values()}) < 60
+    assert found_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")) == plain
+    assert used
+
+
 def test_likelihood_keeps_similar_pairs_and_drops_others():
     rng = np.random.default_rng(1)
     shared, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (900, 100, 100))

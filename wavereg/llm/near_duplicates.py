@@ -153,9 +153,9 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(counts[slots])], ["slot", "n"])
     counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")) \
-        .select(F.col("slot").cast("int").alias("slot"), F.round(2 * F.log2("n")).cast("byte").alias("step")).toPandas()
+        .filter("n > 1").select(F.col("slot").cast("int").alias("slot"), F.round(2 * F.log2("n")).cast("byte").alias("step")).toArrow()
     steps = np.zeros(SLOTS, np.uint8)
-    steps[counted["slot"].to_numpy()] = counted["step"].to_numpy()
+    steps[counted.column("slot").to_numpy()] = counted.column("step").to_numpy()
     return steps
 
 
