@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import beside, load, sent, slices, stored, text_copies
+from .common import beside, load, sent, shuffles_released, slices, stored, text_copies
 from .words import WordHashes, mixed, spaced_words
 
 BAND, BANDS = 4, 28
@@ -238,7 +238,8 @@ def similar_groups(docs: DataFrame, sketched: DataFrame, size: int, percent: int
         new = stored(_confirmed(likely, docs, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
-            groups = stored(connected_components(links), "groups")
+            with shuffles_released(docs.sparkSession):
+                groups = stored(connected_components(links), "groups")
         members = placed.filter("leads is null").select("doc_id", "size", "place", "bucket")
         leaders *= 10 if rare else 3
 
