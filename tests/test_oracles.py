@@ -70,6 +70,7 @@ CASES = [
     ("paging", "sorted_page_job", "SORTED_PAGE_SQL"),
     ("reports", "preview_leaderboard_job", "PREVIEW_LEADERBOARD_SQL"),
     ("reports", "freshness_report_job", "FRESHNESS_REPORT_SQL"),
+    ("reports", "published_by_hour_job", "PUBLISHED_BY_HOUR_SQL"),
     ("graph", "holder_name_variants_job", "HOLDER_NAME_VARIANTS_SQL"),
 ]
 

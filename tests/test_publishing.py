@@ -106,6 +106,35 @@ def test_edge_pages_through_the_whole_refresh(spark):
     assert spark.table("edge_licences").count() == 9
 
 
+def test_complete_run_without_items_is_published_with_zero_totals(spark):
+    runs, feeds = _meta(spark)
+    empty = _replies(spark, [(1, '{"totalPages": 1, "items": []}')])
+    out = tempfile.mkdtemp(prefix="refresh-empty-")
+    (row,) = refresh.refresh(empty, runs, feeds, out, table_name="empty_licences").collect()
+    assert tuple(row) == (1, 0, 0, 0, "2026-06-01T00:05:00+00:00")
+    assert spark.table("empty_licences").count() == 0
+
+
+def test_older_run_published_late_leaves_the_table(spark):
+    base = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    times = [base, base + dt.timedelta(hours=1)]
+    runs = spark.createDataFrame([(i + 1, t, t, t, "schedule", 1000, "CURRENT", "TRN") for i, t in enumerate(times)],
+                                 tables.FETCH_RUNS_SCHEMA)
+    _, feeds = _meta(spark)
+    older, newer = (_replies(spark, [(1, '{"items": [{"licenceID": %d}]}' % i)], run_id=i) for i in (1, 2))
+    out = tempfile.mkdtemp(prefix="refresh-late-")
+    for replies in (newer, older):
+        refresh.refresh(replies, runs, feeds, out, table_name="late_licences")
+    assert [r.licenceId for r in spark.table("late_licences").collect()] == ["2"]
+
+
+def test_landing_without_a_complete_pair_gives_no_rows(spark, tmp_path):
+    replies = _replies(spark, EDGE_PAGES[:2])
+    assert history.land_with_checkpoint(replies, str(tmp_path)).count() == 0
+    assert history.land_with_checkpoint(_replies(spark, EDGE_PAGES), str(tmp_path)).count() == 3
+    assert history.land_with_checkpoint(replies, str(tmp_path)).count() == 0
+
+
 def test_missing_page_publishes_nothing(spark):
     runs, feeds = _meta(spark)
     out = tempfile.mkdtemp(prefix="refresh-missing-")

@@ -397,11 +397,10 @@ def partial_run_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = partial_run_rows(a, r)
     out = work_dir(spark, "quarantine-partial-runs")
     rows.write.mode("overwrite").partitionBy("run_id").parquet(out)
-    stored = spark.read.parquet(out)
-    return stored.groupBy("run_id", "landed_at", "feed_id").agg(
+    return tables.read_back(rows, out).groupBy("run_id", "landed_at", "feed_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("page").alias("pages"),
         F.first("reason").alias("reason")).select(
-        F.col("run_id").cast("long"), "landed_at", "feed_id", "rows", "pages", "reason")
+        "run_id", "landed_at", "feed_id", "rows", "pages", "reason")
 
 
 PARTIAL_RUN_ROWS_SQL = """

@@ -75,6 +75,45 @@ SELECT run_id, last_update, floor((ms + 180000) / 360000) / 10 AS hours_since, n
 FROM c"""
 
 
+def published_by_hour(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """What users of the register saw at each scheduled refresh time.
+
+    A landing is visible from its arrival or its run's completion on,
+    whichever is later.  Of the visible ones users see that of the run
+    scheduled last, and of its landings the newest.  Records are reduced to a
+    row per landing first; the window runs over these and the refresh times.
+    """
+    landings = assignments.groupBy("run_id", "landed_at", "licensee").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("run_id", "landed_at").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("holders"))
+    done = fetch_runs.filter(F.col("completed_at").isNotNull()).select("run_id", "scheduled_at", "completed_at")
+    visible = landings.join(done, "run_id").select(
+        F.greatest("landed_at", "completed_at").alias("at"), F.lit(False).alias("asked"),
+        F.struct("scheduled_at", "run_id", "landed_at", "completed_at", "records", "holders").alias("seen"))
+    moments = fetch_runs.select(F.col("scheduled_at").alias("at")).distinct().withColumn("asked", F.lit(True))
+    so_far = Window.orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = visible.unionByName(moments, allowMissingColumns=True).withColumn("seen", F.max("seen").over(so_far))
+    return events.filter("asked").select(
+        F.col("at").alias("moment"), "seen.run_id", "seen.landed_at",
+        TM.whole_seconds("at", "seen.completed_at").alias("age_s"), "seen.records", "seen.holders")
+
+
+def published_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return published_by_hour(*_load(spark, data_dir, "assignments", "fetch_runs"))
+
+
+PUBLISHED_BY_HOUR_SQL = """
+WITH l AS (SELECT run_id, landed_at, count(*) AS records,
+             count(DISTINCT licensee) + max(CASE WHEN licensee IS NULL THEN 1 ELSE 0 END) AS holders
+           FROM assignments GROUP BY 1, 2),
+p AS (SELECT l.*, r.scheduled_at, r.completed_at FROM l JOIN fetch_runs r ON l.run_id = r.run_id WHERE completed_at IS NOT NULL),
+s AS (SELECT moment, p.*, row_number() OVER (PARTITION BY moment
+               ORDER BY p.scheduled_at DESC NULLS LAST, p.run_id DESC, p.landed_at DESC) AS place
+      FROM (SELECT DISTINCT scheduled_at AS moment FROM fetch_runs) m
+      LEFT JOIN p ON p.landed_at <= m.moment AND p.completed_at <= m.moment)
+SELECT moment, run_id, landed_at, CAST(floor((epoch_us(moment) - epoch_us(completed_at)) / 1000000) AS BIGINT) AS age_s,
+  records, holders FROM s WHERE place = 1"""
+
+
 def summary_display(assignments: DataFrame, fetch_runs: DataFrame, zone: str = "Pacific/Auckland") -> DataFrame:
     """Each published run's summary formatted for display."""
     s = snapshot_summary(assignments, fetch_runs)

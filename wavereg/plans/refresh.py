@@ -9,8 +9,9 @@ Steps, all as DataFrame jobs over the reply log:
 3. Land the chosen page replies, partitioned by run (``pages/``).
 4. Explode items into bronze records with every field (``bronze/``).
 5. Export silver JSON (every field) and silver CSV (nine text columns).
-6. Replace the queryable ``licences`` table with the newest complete run.
-7. Write the per-run summary JSON and the top-25 leaderboard CSV.
+6. Write the per-run summary JSON and the top-25 leaderboard CSV.
+7. Replace the queryable ``licences`` table if one of the runs is the newest
+   ever published here; an older run that is published late leaves it alone.
 
 Every write overwrites only the partitions of the runs it publishes, so a
 re-run, or a run delivered again, leaves the same files.
@@ -90,16 +91,18 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     return bronze.select("run_id", "feed_id", "page", "pos", *[out for out, _ in ITEM_FIELDS])
 
 
-def summary_of(bronze_like: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Per run: item totals, distinct holders (null one value apart from '')
-    and the run's completion time as ISO text."""
+def summary_of(bronze_like: DataFrame, published: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Per published run: item totals, distinct holders (null one value apart
+    from '') and the run's completion time as ISO text.  A run without items
+    has totals of 0."""
     per = bronze_like.groupBy("run_id", "licensee").agg(F.count(F.lit(1)).alias("n"))
     sums = per.groupBy("run_id").agg(F.sum("n").cast("long").alias("total"),
                                      F.count(F.lit(1)).alias("uniqueHolders"))
     runs = bounded_broadcast(fetch_runs.select("run_id", "completed_at"))
-    out = sums.join(runs, "run_id", "left")
-    return out.select(F.col("run_id").alias("runId"), F.col("total").alias("totalLicenses"),
-                      F.col("total").alias("activeAssignments"), "uniqueHolders",
+    out = published.join(sums, "run_id", "left").join(runs, "run_id", "left")
+    total, unique = (F.coalesce(c, F.lit(0).cast("long")) for c in ("total", "uniqueHolders"))
+    return out.select(F.col("run_id").alias("runId"), total.alias("totalLicenses"),
+                      total.alias("activeAssignments"), unique.alias("uniqueHolders"),
                       F.when(F.col("completed_at").isNotNull(), iso_utc("completed_at")).alias("lastUpdateUTC"))
 
 
@@ -142,9 +145,10 @@ def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, ou
     landed = spark.read.parquet(f"{out_dir}/pages").join(runs_b, "run_id", "left_semi")
 
     # 4. bronze
-    bronze_records(landed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    records = bronze_records(landed)
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(f"{out_dir}/bronze")
-    bronze = spark.read.parquet(f"{out_dir}/bronze").join(runs_b, "run_id", "left_semi")
+    bronze = tables.read_back(records, f"{out_dir}/bronze").join(runs_b, "run_id", "left_semi")
 
     # 5. silver exports
     E.export_json_lines(bronze.select("run_id", F.col("item").alias("value")), f"{out_dir}/silver_json",
@@ -153,20 +157,20 @@ def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, ou
     E.export_csv(silver.orderBy("run_id", "feed_id", "page", "pos").select("run_id", *E.SILVER_NAMES),
                  f"{out_dir}/silver_csv", ["run_id"])
 
-    # 6. licences table: the newest complete run
-    sched = fetch_runs.join(runs_b, "run_id", "left_semi").orderBy(
-        F.col("scheduled_at").desc(), F.col("run_id").desc()).select("run_id").limit(1).collect()
-    if sched:
-        current = silver.filter(F.col("run_id") == sched[0][0]).select(*E.SILVER_NAMES)
-        E.replace_table(current, table_name, f"{out_dir}/tables/{table_name}")
-
-    # 7. summary and leaderboard
+    # 6. summary and leaderboard
     holders = bronze.select("run_id", F.col("holder").alias("licensee"))
-    E.export_summary(summary_of(holders, fetch_runs).withColumn("run_id", F.col("runId")),
+    E.export_summary(summary_of(holders, runs, fetch_runs).withColumn("run_id", F.col("runId")),
                      f"{out_dir}/summary", ["run_id"])
     E.export_leaderboard(leaderboard_of(silver, k), f"{out_dir}/leaderboard", ["run_id"])
 
     written = spark.read.schema(SUMMARY_SCHEMA + ", run_id long").json(f"{out_dir}/summary")
+
+    # 7. licences table: the newest run published so far
+    newest = fetch_runs.join(written.select("run_id"), "run_id", "left_semi").orderBy(
+        F.col("scheduled_at").desc(), F.col("run_id").desc()).select("run_id").first()
+    if newest and not runs.filter(F.col("run_id") == newest[0]).isEmpty():
+        current = silver.filter(F.col("run_id") == newest[0]).select(*E.SILVER_NAMES)
+        E.replace_table(current, table_name, f"{out_dir}/tables/{table_name}")
     return written.join(runs_b, "run_id", "left_semi").drop("run_id")
 
 
@@ -192,8 +196,7 @@ def land_run_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(f"{out}/bronze")
     missing.write.mode("overwrite").parquet(f"{out}/incomplete_pairs")
-    stored = spark.read.parquet(f"{out}/bronze")
-    return stored.select(F.col("run_id").cast("long"), "feed_id", "page", "pos", "licence_id", "item")
+    return tables.read_back(bronze, f"{out}/bronze").select("run_id", "feed_id", "page", "pos", "licence_id", "item")
 
 
 # Reference SQL of the refresh summary: complete runs of the reply log with

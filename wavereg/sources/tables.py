@@ -74,6 +74,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_back(like: DataFrame, path: str) -> DataFrame:
+    """What ``like`` was written to, with its columns; no rows if it had none."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(like.columns)
+
+
 def fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "fetch_runs")
 
