@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import load, running_total, sent
+from .common import load, running_total, sent, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -55,6 +55,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, passes: in
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", size.alias("size")).groupBy("doc_id", "source", "size") \
         .agg(F.count(F.lit(1)).alias("rows")).withColumn("words", F.col("size") * F.col("rows"))
+    rows = stored(rows, "sizes")  # Several steps read the sizes; the texts are read once.
     targets = source_targets(rows.select("source", F.col("words").alias("size")), weights, share, passes)
     targets = sent(targets.withColumnRenamed("source", "of"))
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of") \
