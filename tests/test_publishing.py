@@ -135,6 +135,15 @@ def test_landing_without_a_complete_pair_gives_no_rows(spark, tmp_path):
     assert history.land_with_checkpoint(replies, str(tmp_path)).count() == 0
 
 
+def test_landing_again_returns_what_the_manifest_holds(spark, tmp_path):
+    replies = _replies(spark, EDGE_PAGES)
+    history.land_with_checkpoint(replies, str(tmp_path))
+    manifest = spark.read.parquet(f"{tmp_path}/manifest").cache()
+    assert manifest.count() == 3
+    manifest.write.mode("append").partitionBy("run_id").parquet(f"{tmp_path}/manifest")
+    assert history.land_with_checkpoint(replies, str(tmp_path)).count() == 6
+
+
 def test_missing_page_publishes_nothing(spark):
     runs, feeds = _meta(spark)
     out = tempfile.mkdtemp(prefix="refresh-missing-")

@@ -193,7 +193,7 @@ def land_with_checkpoint(page_fetches: DataFrame, out_dir: str, stop_after_data:
             return wanted.filter(F.lit(False))
         wanted.join(bounded_broadcast(todo), "run_id", "left_semi").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out_dir}/manifest")
-    else:
+    elif done is None:
         return wanted
     # Entries of a run that has no complete pair left stay on disk but don't count.
     return tables.read_back(wanted, f"{out_dir}/manifest").join(wanted, wanted.columns, "left_semi")
