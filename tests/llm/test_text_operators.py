@@ -138,7 +138,10 @@ def test_benchmark_words_equal_a_plain_search(spark, docs, nothing, monkeypatch,
                         hit |= set(range(k, k + len(q)))
                         found |= {str(item)} - {"None"}
         expected[i] = (len(w), sorted(hit), sorted(found))
-    out = decontamination.find_benchmark(docs, benchmark).collect()
+    found = decontamination.find_benchmark(docs, benchmark)
+    # However many parts the items have, documents go to Python once.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    out = found.collect()
     assert {r.doc_id: (r.n_words, r.hit_words, r["items"]) for r in out} == expected
     assert decontamination.find_benchmark(nothing, benchmark).count() == 0
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == docs.count()

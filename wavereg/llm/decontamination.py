@@ -13,6 +13,7 @@ moves of long ones, and many places of a batch of texts move on together.
 
 from __future__ import annotations
 
+import tempfile
 from collections import defaultdict
 
 import numpy as np
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import load
+from ..session import work_dir
+from .common import load, new_file, open_file, slices
 from .words import plain_words
 
 WINDOW = 10
@@ -121,42 +123,84 @@ class Patterns:
         return out
 
 
+def _stored_parts(benchmark: DataFrame) -> list[str]:
+    """Files with the items in the shared folder, each with about ``PASS_BYTES``
+    characters of text or one longer item."""
+    folder, most = work_dir(benchmark.sparkSession, "benchmark"), PASS_BYTES
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+
+    def write(batches):
+        def file(part):
+            path, out = new_file(folder, ".arrow")
+            with out, pa.ipc.new_stream(out, part[0].schema) as writer:
+                for rows in part:
+                    writer.write_batch(rows)
+            return pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
+        part, held = [], 0
+        for batch in batches:
+            first = 0
+            for i, text in enumerate(batch.column("text")):
+                held += len(text.as_py() or "")
+                if held >= most:
+                    yield file([*part, batch.slice(first, i + 1 - first)])
+                    part, held, first = [], 0, i + 1
+            if first < batch.num_rows:
+                part.append(batch.slice(first))
+        if part:
+            yield file(part)
+    # A task writes several parts, so that few of them are small.
+    written = items.repartition(1 + size // (8 * most)).mapInArrow(write, "path string")
+    return [r.path for r in written.collect()]
+
+
+def _items(path: str) -> list[tuple[str | None, str | None]]:
+    with open_file(path) as file, pa.ipc.open_stream(file) as rows:
+        return [pair for b in rows for pair in zip(b.column("item_id").to_pylist(), b.column("text").to_pylist())]
+
+
+def _set_aside(batches):
+    """Make all batches now and read them back from a temporary file, so that
+    what made them is free before the next step begins."""
+    file, writer = tempfile.TemporaryFile(), None
+    for batch in batches:
+        writer = writer or pa.ipc.new_stream(file, batch.schema)
+        writer.write_batch(batch)
+    if writer is None:
+        return iter(())
+    writer.close()
+    file.seek(0)
+    return pa.ipc.open_stream(file)
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` (the places of all words inside
     an occurrence) and ``items`` (ids of the items found, sorted as strings).
 
     Null texts have no words.  Items without words fit nothing; occurrences of
     an item without id count as hits.  Columns with these names are replaced.
-    Items are read ``PASS_BYTES`` of text at a time, and each such part is one
-    more pass over the documents within the same tasks.
+    Tasks read the items from the shared folder, one part at a time, and go
+    through their documents once for each part.
     """
     docs = docs.drop("n_words", "hit_words", "items") \
         .withColumns({"n_words": F.lit(0).cast("long"), "hit_words": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
-    part, size = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        part.append((item, text))
-        size += len(text or "")
-        if size >= PASS_BYTES:
-            docs, part, size = _one_pass(docs, part, window), [], 0
-    return _one_pass(docs, part, window)
-
-
-def _one_pass(docs: DataFrame, items: list, window: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    names = docs.columns
-
-    def search(batches):
-        patterns = Patterns(shared.value, window)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                found = patterns.search(rows.column("text").to_pylist())
-                before = zip(rows.column("hit_words").to_pylist(), rows.column("items").to_pylist())
-                new = [(n, sorted({*h, *b}) if b else h, sorted({*i, *c}) if c else i) for (n, h, i), (b, c) in zip(found, before)]
-                own = {"n_words": pa.array([x[0] for x in new], pa.int64()), "hit_words": pa.array([x[1] for x in new], pa.list_(pa.int32())),
-                       "items": pa.array([x[2] for x in new], pa.list_(pa.string()))}
-                yield pa.RecordBatch.from_arrays([own.get(n, rows.column(i)) for i, n in enumerate(names)], names)
-    return docs.mapInArrow(search, docs.schema)
+    parts, names = _stored_parts(benchmark), docs.columns
+
+    def search(batches, items):
+        patterns = Patterns(items, window)
+        for rows in slices(batches):
+            found = patterns.search(rows.column("text").to_pylist())
+            before = zip(rows.column("hit_words").to_pylist(), rows.column("items").to_pylist())
+            new = [(n, sorted({*h, *b}) if b else h, sorted({*i, *c}) if c else i) for (n, h, i), (b, c) in zip(found, before)]
+            own = {"n_words": pa.array([x[0] for x in new], pa.int64()), "hit_words": pa.array([x[1] for x in new], pa.list_(pa.int32())),
+                   "items": pa.array([x[2] for x in new], pa.list_(pa.string()))}
+            yield pa.RecordBatch.from_arrays([own.get(n, rows.column(i)) for i, n in enumerate(names)], names)
+
+    def search_all(batches):
+        for path in parts[:-1]:
+            batches = _set_aside(search(batches, _items(path)))
+        yield from search(batches, _items(parts[-1]) if parts else [])
+    return docs.mapInArrow(search_all, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
