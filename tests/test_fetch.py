@@ -127,6 +127,16 @@ def test_replay_of_the_reply_log(spark, data_root):
                                            .select("feed_id").collect()}
 
 
+def test_replay_covers_every_complete_run(spark, small_dir):
+    from wavereg.plans import refresh
+    pf, feeds = (tables.load(spark, small_dir, n) for n in ("page_fetches", "feeds"))
+    _, chosen, status = refresh.page_selection(pf)
+    runs = refresh.complete_runs(status, feeds)
+    pages = chosen.join(runs, "run_id", "left_semi").select("run_id", "feed_id", "page").collect()
+    got = refresh.fetch_register_pages_job(spark, small_dir).select("run_id", "feed_id", "page").collect()
+    assert len({r.run_id for r in pages}) > 1 and sorted(got) == sorted(pages)
+
+
 def _replies(spark, rows):
     at = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
     data = [(i, run, feed, page, 1, at + dt.timedelta(seconds=i), 200, body)

@@ -224,15 +224,14 @@ SELECT run_id, feed_id, page, pos, CAST(json_extract(item, '$.licenceID') AS BIG
 
 
 def fetch_register_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every page of every feed for the newest complete run of the
-    reply log, replaying that run's recorded replies through the fetcher
+    """Fetch every page of every feed for every complete run of the reply
+    log, replaying the runs' recorded replies through the fetcher
     (eight tasks, the fixed retry policy, waits counted but not slept)."""
     from ..operators.fetches import DEFAULT_ENDPOINT
     from ..sources import register_api as A
 
     pf, feeds = (tables.load(spark, data_dir, n) for n in ("page_fetches", "feeds"))
     _, _, status = page_selection(pf)
-    runs = complete_runs(status, feeds).collect()
-    run_id = max(r[0] for r in runs)
-    return A.fetch_register_pages(feeds, run_id, DEFAULT_ENDPOINT, A.replay_transport,
-                                  sleep=A.no_wait, scripts=A.recorded_scripts(pf, run_id))
+    runs = complete_runs(status, feeds).cache()
+    return A.fetch_register_pages(feeds, runs, DEFAULT_ENDPOINT, A.replay_transport,
+                                  sleep=A.no_wait, scripts=A.recorded_scripts(pf, runs))

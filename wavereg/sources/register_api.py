@@ -139,36 +139,40 @@ def fetch_plan(plan: DataFrame, transport_factory: Callable[[object], Transport]
         _fetch_partitions(transport_factory, policy, key_env, sleep), FETCH_SCHEMA)
 
 
-def fetch_register_pages(feeds: DataFrame, run_id: int, base: str,
+def fetch_register_pages(feeds: DataFrame, runs: int | DataFrame, base: str,
                          transport_factory: Callable[[object], Transport],
                          policy: RetryPolicy = RetryPolicy(), parallelism: int = 8, page_size: int = 1000,
                          key_env: str | None = None, sleep: Callable[[float], None] | None = None,
                          scripts: DataFrame | None = None) -> DataFrame:
-    """Fetch every page of every feed for one run: page 1 first, then pages
-    2..n from page 1's ``totalPages``.  Raises ``PageFetchError`` when a page
+    """Fetch every page of every feed for one run, or for each ``run_id`` of a
+    table: page 1 first, then pages 2..n from page 1's ``totalPages``.  Raises ``PageFetchError`` when a page
     fails or a count is invalid, so an incomplete run is never landed.
 
-    ``scripts`` (feed_id, page, script) attaches recorded replies to the plan
-    rows, for a transport that replays them instead of calling the service.
+    ``scripts`` (feed_id, page, script, and run_id if they differ by run)
+    attaches recorded replies to the plan rows, for a transport that replays
+    them instead of calling the service.
     """
     def with_scripts(plan: DataFrame) -> DataFrame:
-        return plan if scripts is None else plan.join(scripts, ["feed_id", "page"], "left")
+        if scripts is None:
+            return plan
+        return plan.join(scripts, [c for c in ("run_id", "feed_id", "page") if c in scripts.columns], "left")
 
     def url(query, page):
         return F.concat(F.lit(f"{base}?page="), page.cast("string"), F.lit(f"&page-size={page_size}&"),
                         query, F.lit("&gridRefDefault=LAT_LONG_NZGD2000_D2000"))
 
-    first = feeds.select(F.lit(run_id).cast("long").alias("run_id"), "feed_id", F.lit(1).alias("page"),
-                         url(F.col("query"), F.lit(1)).alias("url"))
+    wanted = feeds.select("feed_id", "query")
+    wanted = wanted.crossJoin(runs.select("run_id")) if isinstance(runs, DataFrame) \
+        else wanted.withColumn("run_id", F.lit(runs).cast("long"))
+    first = wanted.select("run_id", "feed_id", F.lit(1).alias("page"), url(F.col("query"), F.lit(1)).alias("url"))
     got1 = fetch_plan(with_scripts(first), transport_factory, policy, parallelism, key_env, sleep).cache()
-    counts = got1.select("feed_id", "outcome", page_count(F.try_parse_json("body")).alias("c"))
+    counts = got1.select("run_id", "feed_id", "outcome", page_count(F.try_parse_json("body")).alias("c"))
     bad = counts.filter((F.col("outcome") != "accepted") | ~F.col("c.valid")).limit(1).collect()
     if bad:
         raise PageFetchError(f"page 1 of feed {bad[0]['feed_id']} failed or gave an invalid page count")
     rest = counts.filter(F.col("c.count") >= 2).join(feeds.select("feed_id", "query"), "feed_id").select(
-        "feed_id", "query", F.explode(F.sequence(F.lit(2), F.col("c.count"))).alias("page"))
-    plan = rest.select(F.lit(run_id).cast("long").alias("run_id"), "feed_id", "page",
-                       url(F.col("query"), F.col("page")).alias("url"))
+        "run_id", "feed_id", "query", F.explode(F.sequence(F.lit(2), F.col("c.count"))).alias("page"))
+    plan = rest.select("run_id", "feed_id", "page", url(F.col("query"), F.col("page")).alias("url"))
     got = got1.unionByName(fetch_plan(with_scripts(plan), transport_factory, policy, parallelism, key_env,
                                         sleep)).cache()
     failed = got.filter(F.col("outcome") != "accepted").limit(1).collect()
@@ -195,13 +199,13 @@ def replay_transport(row) -> Transport:
     return get
 
 
-def recorded_scripts(page_fetches: DataFrame, run_id: int) -> DataFrame:
-    """(feed_id, page, script): one run's logged replies per page, in request
+def recorded_scripts(page_fetches: DataFrame, runs: DataFrame) -> DataFrame:
+    """(run_id, feed_id, page, script): the runs' logged replies per page, in request
     order, for ``replay_transport``.  A page's script is a handful of replies."""
-    rows = page_fetches.filter(F.col("run_id") == run_id)
-    return rows.groupBy("feed_id", "page").agg(
+    rows = page_fetches.join(runs, "run_id", "left_semi")
+    return rows.groupBy("run_id", "feed_id", "page").agg(
         F.sort_array(F.collect_list(F.struct("requested_at", "fetch_id", "http_status", "body"))).alias("s")) \
-        .select("feed_id", "page", F.transform("s", lambda x: F.struct(
+        .select("run_id", "feed_id", "page", F.transform("s", lambda x: F.struct(
             x["http_status"].alias("http_status"), x["body"].alias("body"))).alias("script"))
 
 
