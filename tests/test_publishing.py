@@ -144,6 +144,24 @@ def test_landing_again_returns_what_the_manifest_holds(spark, tmp_path):
     assert history.land_with_checkpoint(replies, str(tmp_path)).count() == 6
 
 
+def test_stream_of_runs_writes_all_outputs(spark, small_dir, tmp_path):
+    runs, assignments = (tables.load(spark, small_dir, n) for n in ("fetch_runs", "assignments"))
+    newest = runs.filter("completed_at is not null").join(assignments, "run_id", "left_semi") \
+        .orderBy(F.desc("scheduled_at")).first().run_id
+    source, out = str(tmp_path / "runs"), str(tmp_path / "out")
+    # The older runs arrive after the newest one.
+    for part in (F.col("run_id") == newest, F.col("run_id").isin(newest - 1, newest - 2, newest - 3)):
+        runs.filter(part).coalesce(1).write.mode("append").parquet(source)
+        stream = streaming.table_stream(spark, source, "fetch_runs")
+        got = {r.run_id: r for r in streaming.snapshot_refresh_stream(spark, stream, assignments, out, "stream_licences").collect()}
+    assert len(got) > 1 and [i for i, r in got.items() if r.is_current] == [newest]
+    summary = {r.runId: (r.totalLicenses, r.uniqueHolders) for r in spark.read.json(f"{out}/summary").collect()}
+    assert summary == {i: (r.records, r.holders) for i, r in got.items()}
+    for name in ("silver_json", "silver_csv", "leaderboard"):
+        assert {f"run_id={i}" for i in got} == {f for f in os.listdir(f"{out}/{name}") if f.startswith("run_id=")}
+    assert spark.table("stream_licences").count() == got[newest].records
+
+
 def test_missing_page_publishes_nothing(spark):
     runs, feeds = _meta(spark)
     out = tempfile.mkdtemp(prefix="refresh-missing-")

@@ -42,11 +42,11 @@ def export_silver_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.read_csv_text(spark, out)
 
 
-def silver_json(records: DataFrame) -> DataFrame:
+def silver_json(records: DataFrame, *columns: str) -> DataFrame:
     """One JSON text per record: the nine item keys (nulls kept) plus every
-    key of ``extra``."""
+    key of ``extra``; beside it the named columns."""
     fields = [(key, F.col(src)) for key, (_, src) in zip(ITEM_JSON_KEYS, SILVER_COLUMNS)]
-    return records.select(E.record_json(fields, F.col("extra")).alias("value"))
+    return records.select(*columns, E.record_json(fields, F.col("extra")).alias("value"))
 
 
 def export_silver_json_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,21 @@ def leaderboard_of(silver: DataFrame, k: int = 25) -> DataFrame:
     return counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def export_runs(items: DataFrame, silver: DataFrame, holders: DataFrame, runs: DataFrame, fetch_runs: DataFrame,
+                out_dir: str, k: int = 25) -> None:
+    """Write the silver exports, the summary and the leaderboard of ``runs``.
+
+    ``items`` has run_id and each record's JSON text as ``value``, ``silver`` the
+    published text columns, ``holders`` run_id and the licensee as served.
+    """
+    E.export_json_lines(items, f"{out_dir}/silver_json", ["run_id"])
+    E.export_csv(silver.orderBy("run_id", "feed_id", "page", "pos").select("run_id", *E.SILVER_NAMES),
+                 f"{out_dir}/silver_csv", ["run_id"])
+    E.export_summary(summary_of(holders, runs, fetch_runs).withColumn("run_id", F.col("runId")),
+                     f"{out_dir}/summary", ["run_id"])
+    E.export_leaderboard(leaderboard_of(silver, k), f"{out_dir}/leaderboard", ["run_id"])
+
+
 def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, out_dir: str,
             k: int = 25, table_name: str = "licences", run_id: int | None = None) -> DataFrame:
     """Run the refresh over the reply log and return the published summaries.
@@ -150,18 +165,10 @@ def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, ou
         .partitionBy("run_id").parquet(f"{out_dir}/bronze")
     bronze = tables.read_back(records, f"{out_dir}/bronze").join(runs_b, "run_id", "left_semi")
 
-    # 5. silver exports
-    E.export_json_lines(bronze.select("run_id", F.col("item").alias("value")), f"{out_dir}/silver_json",
-                        ["run_id"])
+    # 5. and 6. silver exports, summary and leaderboard
     silver = silver_from_bronze(bronze)
-    E.export_csv(silver.orderBy("run_id", "feed_id", "page", "pos").select("run_id", *E.SILVER_NAMES),
-                 f"{out_dir}/silver_csv", ["run_id"])
-
-    # 6. summary and leaderboard
-    holders = bronze.select("run_id", F.col("holder").alias("licensee"))
-    E.export_summary(summary_of(holders, runs, fetch_runs).withColumn("run_id", F.col("runId")),
-                     f"{out_dir}/summary", ["run_id"])
-    E.export_leaderboard(leaderboard_of(silver, k), f"{out_dir}/leaderboard", ["run_id"])
+    export_runs(bronze.select("run_id", F.col("item").alias("value")), silver,
+                bronze.select("run_id", F.col("holder").alias("licensee")), runs, fetch_runs, out_dir, k)
 
     written = spark.read.schema(SUMMARY_SCHEMA + ", run_id long").json(f"{out_dir}/summary")
 

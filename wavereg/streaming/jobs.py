@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions.text import silver_text_columns
 from ..operators import records as R
 from ..operators.fetches import PARSED_REPLIES_SQL
 from ..operators.holders import ASSIGNMENTS_BY_HOLDER_SQL, PUBLISHED_RUNS_SQL
 from ..plans.refresh import LAND_RUN_PAGES_KEYS_SQL
-from ..plans.refresh import bronze_records
+from ..plans import exports as E
+from ..plans.history import silver_json
+from ..plans.refresh import bronze_records, export_runs
 from ..session import bounded_broadcast, released_key_tables, work_dir
 from ..sources import replies as P
 from ..sources import tables
@@ -168,29 +171,39 @@ def stream_land_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshot refresh on completed runs
 
 def snapshot_refresh_stream(spark: SparkSession, manifests: DataFrame, assignments: DataFrame,
-                            out_dir: str) -> DataFrame:
-    """Refresh per-run outputs as completed run manifests arrive.
-
-    Each batch's completed runs are summarised from their latest landing and
-    written to their own partitions; the current run is then recomputed as
-    the largest ``scheduled_at`` over everything written, so an older run
-    arriving late never becomes current.
+                            out_dir: str, table_name: str = "licences") -> DataFrame:
+    """Refresh all outputs as completed run manifests arrive.
+
+    Each batch's completed runs are counted from their latest landing, and
+    their counts, silver exports, summary and leaderboard are written to their
+    own partitions.  The current run is then recomputed as the largest
+    ``scheduled_at`` over everything written, so an older run arriving late
+    never becomes current; the licences table is replaced when the current run
+    is in the batch.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        done = batch.filter(F.col("completed_at").isNotNull()).select("run_id", "scheduled_at").cache()
+        done = batch.filter(F.col("completed_at").isNotNull()).select("run_id", "scheduled_at", "completed_at").cache()
         if done.isEmpty():
             done.unpersist()
             return
         rows = assignments.join(bounded_broadcast(done.select("run_id")), "run_id", "left_semi")
-        recs = R.run_records(rows)
+        recs = R.run_records(rows).cache()
         per = recs.groupBy("run_id", "licensee").agg(F.count(F.lit(1)).alias("n")).groupBy("run_id").agg(
             F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("holders"))
-        out = per.join(bounded_broadcast(done), "run_id")
+        out = per.join(bounded_broadcast(done.drop("completed_at")), "run_id")
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("run_id").parquet(f"{out_dir}/runs")
         stored = spark.read.parquet(f"{out_dir}/runs")
         stored.agg(F.max_by("run_id", "scheduled_at").alias("current_run")).write.mode("overwrite") \
             .parquet(f"{out_dir}/current")
+        silver = recs.select("run_id", "feed_id", "page", "pos", *silver_text_columns())
+        export_runs(silver_json(recs, "run_id"), silver, recs.select("run_id", "licensee"),
+                    recs.select("run_id").distinct(), done, out_dir)
+        current = spark.read.parquet(f"{out_dir}/current").first()[0]
+        newest = silver.filter(F.col("run_id") == current).select(*E.SILVER_NAMES)
+        if not newest.isEmpty():
+            E.replace_table(newest, table_name, f"{out_dir}/tables/{table_name}")
+        recs.unpersist()
         done.unpersist()
 
     _run_to_end(manifests.writeStream.foreachBatch(releasing(publish)), f"{out_dir}/checkpoint")
