@@ -37,7 +37,7 @@ PIECES = bytes(10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 3
 BREAK = b"\xff"
 HASHES, COUNTS = "phrases array<long>", "phrase long, n long"
 #: Hashes that a task holds before it adds up equal ones.
-HELD = 4_000_000
+HELD = 2_000_000
 
 
 def piece_words(text: bytes | None) -> list[bytes]:
@@ -130,7 +130,7 @@ def listed(phrases: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
 
 def stored_lists(batches):
     """As ``word_hashes``, from a stored table of occurrences."""
-    for batch in batches:
+    for batch in slices(batches):
         lists = batch.column("phrases")
         yield lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), \
             np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
@@ -187,7 +187,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
                     phrases = keep(joined(phrases))
                     for i in np.flatnonzero(phrases).tolist():
                         found[lang, b" ".join(words[i:i + length]), length] += 1
-            if len(found) > HELD // 10:
+            if len(found) > HELD // 20:
                 yield rows()
         yield rows()
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
