@@ -85,12 +85,18 @@ def text_copies(docs: DataFrame) -> DataFrame:
     return digests.join(repeated, "digest").select("doc_id", "first_id")
 
 
-def slices(batches, rows: int = 500):
-    """The rows of Arrow batches, a few at a time: texts may be long, and what a
-    task holds of them besides the batch should stay small."""
+def slices(batches, rows: int = 500, size: int = 4 << 20):
+    """The rows of Arrow batches, a few at a time: as many as have ``size`` bytes,
+    or one longer row.  Texts may be long, and what a task holds of them besides
+    the batch should stay small."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        at = 0
+        while at < batch.num_rows:
+            part = batch.slice(at, rows)
+            while part.num_rows > 1 and part.nbytes > size:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            at += part.num_rows
 
 
 def sent(df: DataFrame) -> DataFrame:
