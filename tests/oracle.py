@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
-TABLES = ("fetch_runs", "feeds", "assignments", "page_fetches")
-
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for name in os.listdir(data_dir):
+        if name.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 

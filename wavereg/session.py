@@ -88,10 +88,9 @@ def released_key_tables():
             df.unpersist()
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                      byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, limit: int | None = None, byte_limit: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only after measuring it below ``limit`` rows
-    and ``byte_limit`` bytes.
+    and ``byte_limit`` bytes (without them, the module's limits).
 
     ``df`` is an aggregate that is small by construction (one row per run,
     landing or page).  It is cached so the measurement and the join share
@@ -113,6 +112,6 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
             fixed += 8
     size = sum(text, F.lit(0)) + F.count(F.lit(1)) * F.lit(fixed + 8 * len(text))
     rows, nbytes = cached.agg(F.count(F.lit(1)), size).first()
-    if rows <= limit and nbytes <= byte_limit:
+    if rows <= (limit or BROADCAST_ROW_LIMIT) and nbytes <= (byte_limit or BROADCAST_BYTE_LIMIT):
         return F.broadcast(cached)
     return cached
