@@ -16,7 +16,14 @@ from ..session import bounded_broadcast, work_dir
 SENT_BYTES = 24 << 20
 
 
+#: Bytes of texts that a task hands to Python at a time.
+BATCH_BYTES = 4 << 20
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table.  From now on the session hands its rows to Python tasks in
+    batches bounded by bytes: ten thousand rows, its default, may be any size."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -48,6 +55,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with the columns of these names renamed, to make room for new ones.
+    The order of columns stays, so ``toDF`` can give them their names back."""
+    return df.withColumnsRenamed({name: f"{name} of the row" for name in names})
+
+
 def with_field(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     """The schema of ``df`` and one more column behind it."""
     return T.StructType([*df.schema.fields, T.StructField(name, kind)])
@@ -78,11 +91,12 @@ def running_total(df: DataFrame, group: list[str], order: list[str], value: str,
 
 def text_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, first_id) for every document whose text equals that of
-    another one; ``first_id`` is the smallest doc_id with the text."""
+    another row; ``first_id`` is the smallest doc_id with the text.  Rows with
+    the same doc_id have one row here."""
     digests = stored(docs.filter(F.col("text").isNotNull()).select("doc_id", F.md5("text").alias("digest")), "digests")
     repeated = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")) \
         .filter("n > 1").select("digest", "first_id")
-    return digests.join(repeated, "digest").select("doc_id", "first_id")
+    return digests.join(repeated, "digest").groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
 
 
 def slices(batches, rows: int = 500, size: int = 4 << 20):
