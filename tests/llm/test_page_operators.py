@@ -85,3 +85,17 @@ def test_top_k_equals_all_scores(spark, monkeypatch):
         expected |= {(q, n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)}
     assert set(map(tuple, out)) == expected
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_a_rule_without_path_fits_all_paths(spark):
+    rules = url_rules.rule_table(spark, [("org", "block"), ("example.org/es/", "allow")])
+    pages = spark.createDataFrame([(1, "http://org/x"), (2, "http://a.org/"), (3, "http://example.org/es/1"), (4, "http://example.org/e")], "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
+    assert found == {1: ("org", "block"), 2: ("org", "block"), 3: ("example.org/es/", "allow"), 4: ("org", "block")}
+
+
+def test_empty_vectors_take_no_part(spark):
+    rows = spark.createDataFrame([(0, []), (1, [1.0]), (2, [0.5]), (50, [])], "vec_id long, embedding array<float>")
+    vectors = vector_search.integer_vectors(rows)
+    found = vector_search.top_k(vectors, vectors).select("query_id", "vec_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 2), (2, 1)]

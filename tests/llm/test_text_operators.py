@@ -204,3 +204,20 @@ def test_toxicity_finds_held_out_texts(spark, nothing):
     assert all((out[i] >= 0.7) == (i % 4 == 0) for i in range(800, 1200))
     assert {r.score for r in toxicity.with_score(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.5}
     assert toxicity.without_toxic(nothing, labels).count() == 0
+
+
+def test_repeated_rows_stay_as_many_as_they_are(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(7, text), (7, text), (3, text), (9, None)], "doc_id long, text string")
+    for found in (near_duplicates.near_duplicates(docs), repeated_bytes.without_repeated_bytes(docs), repeated_passages.without_repeats(docs)):
+        assert sorted(r.doc_id for r in found.collect()) == [3, 7, 7, 9]
+
+
+def test_filters_leave_a_documents_own_columns(spark):
+    # The columns have the names that the filters use themselves.
+    row = (1, "some words here", 5.0, 6, [7], "items of the row")
+    docs = spark.createDataFrame([row], "doc_id long, text string, score double, n_words long, hit_words array<int>, items string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([("a", "other words")], "item_id string, text string")
+    for left in (toxicity.without_toxic(docs, labels), decontamination.without_benchmark(docs, benchmark)):
+        assert left.columns == docs.columns and [tuple(r) for r in left.collect()] == [row]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .common import load, new_file, open_file, slices
+from .common import load, new_file, open_file, set_aside, slices
 from .words import plain_words
 
 WINDOW = 10
@@ -214,4 +214,5 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item."""
-    return find_benchmark(docs, benchmark, window).filter(F.size("hit_words") == 0).select(docs.columns)
+    rows = set_aside(docs, ["n_words", "hit_words", "items"])
+    return find_benchmark(rows, benchmark, window).filter(F.size("hit_words") == 0).select(rows.columns).toDF(*docs.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import load, slices, with_field
+from .common import load, set_aside, slices, with_field
 from .words import WordHashes, mixed, plain_words
 
 BITS = 20
@@ -114,4 +114,5 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without those that a model fitted to ``labels`` scores at
     ``threshold`` or more."""
-    return with_score(docs, fit(docs, labels)).filter(F.col("score") < threshold).select(docs.columns)
+    rows = set_aside(docs, ["score"])
+    return with_score(rows, fit(docs, labels)).filter(F.col("score") < threshold).select(rows.columns).toDF(*docs.columns)

@@ -57,7 +57,8 @@ def stack_changes(rules: DataFrame) -> DataFrame:
     ``top`` where the last open rule ends."""
     parts = rules.filter(F.col("rule").isNotNull()).withColumns({
         "domain": F.array_join(_reversed_labels(lower_ascii(F.regexp_extract("rule", "^[^/]*", 0))), "."),
-        "path": F.regexp_extract("rule", "^[^/]*(.*)$", 1)})
+        # A rule without a path fits every path.
+        "path": F.regexp_extract(F.concat("rule", F.lit("/")), "^[^/]*(/.*?)/?$", 1)})
     # Of rules for the same place the blocking one counts.
     single = parts.groupBy("domain", "path").agg(F.max(F.struct("verdict", "rule")).alias("r"))
     key = F.encode(F.concat("domain", "path"), "UTF-8")

@@ -22,10 +22,10 @@ LEVELS = 16
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, v): components as floor(scale * x).  Vectors that are null or
-    hold a null, infinite or NaN component are left out."""
+    empty or hold a null, infinite or NaN component are left out."""
     x = F.col("embedding")
     finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
-    return embeddings.filter(x.isNotNull() & finite & F.col("vec_id").isNotNull()) \
+    return embeddings.filter((F.size(x) > 0) & finite & F.col("vec_id").isNotNull()) \
         .select("vec_id", F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("double")).alias("v"))
 
 
