@@ -15,15 +15,14 @@ fixed, and phrases that share a bit cost time but don't change results.
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import compress
+from collections import Counter, defaultdict
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import work_dir
 from .common import load, slices, stored
 from .words import WordHashes, mixed
 
@@ -46,16 +45,15 @@ def piece_words(text: bytes | None) -> list[bytes]:
 
 
 class PhraseHashes:
-    """Hashes of the words of texts, different for each language."""
+    """Hashes of words, different for each language; 0 for ``BREAK``."""
 
     def __init__(self):
-        self.words = WordHashes({BREAK: 0})
-        self.langs = WordHashes()
+        self.words, self.langs = WordHashes(), WordHashes()
 
     def of(self, words: list[bytes], lang: str) -> np.ndarray:
         if len(self.words) > self.words.most:
             self.words.clear()
-            self.words[BREAK] = 0
+        self.words[BREAK] = 0
         found = self.words.of(words)
         return np.where(found == 0, found, mixed(found ^ np.uint64(self.langs[lang.encode()])) | np.uint64(1))
 
@@ -112,18 +110,26 @@ def added_up(arrays):
         yield batch()
 
 
+def words_by_lang(batches):
+    """(lang, words of its texts, where each text ends) for slices of texts."""
+    for batch in slices(batches):
+        texts = defaultdict(list)
+        for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+            texts[lang].append(piece_words(text))
+        for lang, words in texts.items():
+            yield lang, list(chain.from_iterable(words)), np.cumsum([0, *map(len, words)])
+
+
 def word_hashes(batches):
-    """For each slice of texts, the hashes of all words and where each text ends."""
+    """The hashes of all words and where each text ends, for slices of texts."""
     hashes = PhraseHashes()
-    for batch in slices(batches):
-        texts = zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist())
-        found = [hashes.of(piece_words(text), lang) for text, lang in texts]
-        yield np.concatenate([*found, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, found)])
+    for lang, words, ends in words_by_lang(batches):
+        yield hashes.of(words, lang), ends
 
 
 def listed(phrases: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """The occurrences as a row per text; texts without any are left out."""
-    some = np.add.reduceat(np.append(phrases != 0, False), ends[:-1]) > 0 if len(ends) > 1 else np.zeros(0, bool)
+    some = np.add.reduceat(phrases != 0, ends[:-1]) > 0 if len(ends) > 1 else np.zeros(0, bool)
     lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(phrases.view(np.int64)))
     return pa.RecordBatch.from_arrays([lists.filter(pa.array(some))], ["phrases"])
 
@@ -146,16 +152,14 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    counts = stored(texts.mapInArrow(lambda batches: added_up(p for p, _ in word_hashes(batches)), COUNTS), "word-counts")
-    bits, some = sieve_of(counts, least)
+    bits, _ = sieve_of(texts.mapInArrow(lambda batches: added_up(p for p, _ in word_hashes(batches)), COUNTS), least)
     sieves = [spark.sparkContext.broadcast(bits)]
     first = sieves[0]
     occurrences = stored(texts.mapInArrow(
         lambda batches: (listed(Sieve(first.value).keep(p), ends) for p, ends in word_hashes(batches)), HASHES), "occurrences-1")
     for length in range(2, longest + 1):
-        counts = stored(occurrences.mapInArrow(
-            lambda batches: added_up(joined(p) for p, _ in stored_lists(batches)), COUNTS), f"phrase-counts-{length}")
-        bits, some = sieve_of(counts, least)
+        bits, some = sieve_of(occurrences.mapInArrow(
+            lambda batches: added_up(joined(p) for p, _ in stored_lists(batches)), COUNTS), least)
         if not some:
             break
         sieves.append(spark.sparkContext.broadcast(bits))
@@ -166,30 +170,28 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
                 HASHES), f"occurrences-{length}")
 
     def count(batches):
-        hashes, found = PhraseHashes(), Counter()
+        hashes, found, total = PhraseHashes(), defaultdict(Counter), Counter()
         keeps = [Sieve(sieve.value).keep for sieve in sieves]
 
         def rows():
-            keys, n = zip(*found.items()) if found else ((), ())
+            for (lang, length), phrases in found.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(phrases), pa.string()), pa.array(list(phrases), pa.binary()).cast(pa.string()),
+                     pa.array([length] * len(phrases), pa.int32()), pa.array(phrases.values(), pa.int64())], ["lang", "phrase", "words", "n"])
             found.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1].decode() for k in keys], pa.string()),
-                 pa.array([k[2] for k in keys], pa.int32()), pa.array(n, pa.int64())], ["lang", "phrase", "words", "n"])
-        for batch in slices(batches):
-            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                words = piece_words(text)
-                phrases = hashes.of(words, lang)
-                found[lang, b"", 0] += int((phrases != 0).sum())
-                phrases = keeps[0](phrases)
-                for word, n in Counter(compress(words, (phrases != 0).tolist())).items():
-                    found[lang, word, 1] += n
-                for length, keep in enumerate(keeps[1:], 2):
-                    phrases = keep(joined(phrases))
-                    for i in np.flatnonzero(phrases).tolist():
-                        found[lang, b" ".join(words[i:i + length]), length] += 1
-            if len(found) > HELD // 20:
-                yield rows()
-        yield rows()
+        for lang, words, _ in words_by_lang(batches):
+            phrases = hashes.of(words, lang)
+            total[lang] += int((phrases != 0).sum())
+            phrases = keeps[0](phrases)
+            found[lang, 1].update(compress(words, (phrases != 0).tolist()))
+            for length, keep in enumerate(keeps[1:], 2):
+                phrases = keep(joined(phrases))
+                found[lang, length].update(b" ".join(words[i:i + length]) for i in np.flatnonzero(phrases).tolist())
+            if sum(map(len, found.values())) > HELD // 4:
+                yield from rows()
+        for lang, n in total.items():
+            found[lang, 0][b""] = n
+        yield from rows()
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
     return stored(counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
                   .filter((F.col("n") >= least) | (F.col("words") == 0)), "phrases")

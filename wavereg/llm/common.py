@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from contextlib import contextmanager
 
@@ -99,10 +100,22 @@ def text_copies(docs: DataFrame) -> DataFrame:
     return digests.join(repeated, "digest").groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
 
 
+def give_back_memory() -> None:
+    """Return what earlier tasks of this Python process have freed to the system.
+
+    Spark's Python processes serve one task after the other, and the C library
+    would keep the most that any of them has used.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches, rows: int = 500, size: int = 4 << 20):
     """The rows of Arrow batches, a few at a time: as many as have ``size`` bytes,
     or one longer row.  Texts may be long, and what a task holds of them besides
     the batch should stay small."""
+    give_back_memory()
     for batch in batches:
         at = 0
         while at < batch.num_rows:
