@@ -162,19 +162,16 @@ def test_incremental_merges_agree_with_batch_rebuild(spark):
     batch = _rows(versions.licence_versions(a, r))
     cur_batch = _rows(versions.current_licences(a, r))
 
-    v = c = None
+    v = None
     for run_id, prev in versions.published_run_list(a, r):
         run_rows = versions.attributes_of_run(a, run_id)
         v = versions.merge_run_into_versions(v, run_rows, run_id, prev).cache()
-        c = versions.merge_run_into_current(c, run_rows, run_id, prev).cache()
     assert _rows(v.select(*versions.VERSION_COLUMNS)) == batch
-    assert _rows(c.drop("last_run")) == cur_batch
+    assert _rows(versions.current_state(v)) == cur_batch
 
     again_v = versions.merge_run_into_versions(v, versions.attributes_of_run(a, 4), 4, 3)
-    again_c = versions.merge_run_into_current(c, versions.attributes_of_run(a, 4), 4, 3)
     assert _rows(again_v) == _rows(v)
-    assert _rows(again_c) == _rows(c)
-    assert {x["licence_id"]: x["since_run"] for x in c.collect()} == {10: 1, 11: 4, 13: 3}
+    assert {x["licence_id"]: x["since_run"] for x in versions.current_state(v).collect()} == {10: 1, 11: 4, 13: 3}
 
 
 def test_sorted_page_ranks_across_partitions(spark, sf_dir):
@@ -291,11 +288,25 @@ def test_version_store_matches_batch_rebuild_and_ignores_replays(spark, tmp_path
         assert versions.merge_into_version_store(store, versions.attributes_of_run(a, run_id), run_id, prev)
     table = _rows(versions.read_version_store(spark, store, 4))
     assert table == _rows(versions.licence_versions(a, r))
+    # Runs that were merged before change nothing, and a gap in the order is refused.
+    assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 1), 1, None)
     assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 2), 2, 1)
     assert not versions.merge_into_version_store(store, versions.attributes_of_run(a, 4), 4, 3)
     assert _rows(versions.read_version_store(spark, store, 4)) == table
 
 
+def test_a_merge_needs_the_run_before_and_repeats_an_unfinished_one(spark, tmp_path):
+    a = _mk(spark, [(1, 10, "A", "001", "X"), (2, 10, "A", "001", "X"), (3, 10, "B", "001", "X")])
+    store = str(tmp_path)
+    assert versions.merge_into_version_store(store, versions.attributes_of_run(a, 1), 1, None)
+    with pytest.raises(ValueError, match="run 2 must be merged before run 3"):
+        versions.merge_into_version_store(store, versions.attributes_of_run(a, 3), 3, 2)
+    # A merge that stopped halfway has left files, but no entry.
+    a.limit(0).write.parquet(f"{store}/merges/run=2/is_current=true")
+    assert versions.merge_into_version_store(store, versions.attributes_of_run(a, 2), 2, 1)
+    assert [(r.valid_from_run, r.valid_to_run) for r in versions.read_version_store(spark, store, 2).collect()] == [(1, 2)]
+
+
 def test_key_tables_cached_in_a_block_are_released(spark):
     from wavereg import session
     keys = spark.range(5).groupBy().count()

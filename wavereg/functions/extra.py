@@ -24,9 +24,8 @@ def parse_object(text: Column | str) -> Column:
 
 def object_fields(text: Column | str) -> Column:
     """Top-level fields of a JSON object as ``map<string, variant>``; null for
-    anything that is not an object.  Duplicate keys are kept."""
-    t = _col(text)
-    return F.when(json_kind(t) == "{", F.from_json(t, "map<string,variant>"))
+    anything that is not an object.  A repeated key counts once."""
+    return F.from_json(F.to_json(parse_object(text)), "map<string,variant>")
 
 
 def is_nested(value: Column | str) -> Column:
@@ -35,12 +34,18 @@ def is_nested(value: Column | str) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
+def number(v: Column, path: str) -> Column:
+    """The value at ``path`` if it is a JSON number; text of digits is none."""
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.try_variant_get(v, path, "double"))
+
+
 def grid_lat(v: Column) -> Column:
-    return F.try_variant_get(v, "$.gridRef.lat", "double")
+    return number(v, "$.gridRef.lat")
 
 
 def grid_lon(v: Column) -> Column:
-    return F.try_variant_get(v, "$.gridRef.lon", "double")
+    return number(v, "$.gridRef.lon")
 
 
 def licence_type(v: Column) -> Column:

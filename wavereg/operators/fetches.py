@@ -131,8 +131,7 @@ FROM items"""
 def page_plan_status(page_fetches: DataFrame) -> DataFrame:
     """Per (run, feed): page count from page 1's latest 200 object reply and
     whether it is valid."""
-    parsed = P.parse_replies(page_fetches)
-    return P.page_one_counts(parsed, F.col("is_object"))
+    return P.page_one_counts(P.reply_flags(page_fetches), F.col("is_object"))
 
 
 def page_plan(page_fetches: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ def page_completeness(page_fetches: DataFrame, feeds: DataFrame) -> DataFrame:
     alone; a known feed with no reply in a run that has replies misses its
     page 1 with no attempts.
     """
-    parsed = P.parse_replies(page_fetches)
+    parsed = P.reply_flags(page_fetches)
     pairs = parsed.select(*P.PAIR_KEY).distinct()
     counts = P.page_one_counts(parsed, F.col("is_object"))
     n = F.when(F.col("valid"), F.col("count")).otherwise(F.lit(1))
@@ -277,10 +276,10 @@ def item_key_inventory(page_fetches: DataFrame) -> DataFrame:
     null there, over the latest 200 object reply of each page."""
     parsed = P.parse_replies(page_fetches)
     chosen = P.latest_per_page(parsed, F.col("is_object"))
-    docs = P.pick(parsed, chosen).select(
-        "run_id", F.from_json("body", "struct<items: array<map<string,variant>>>").alias("d"))
-    items = docs.select("run_id", F.explode("d.items").alias("item")).filter(F.col("item").isNotNull())
-    keys = items.select("run_id", F.explode("item").alias("key", "value"))
+    items = P.pick(parsed, chosen).select("run_id", F.explode(F.try_variant_get("doc", "$.items", "array<variant>")).alias("item"))
+    # An item that is no object has no keys, and leaves those of the others alone.
+    objects = items.filter(F.schema_of_variant("item").startswith("OBJECT"))
+    keys = objects.select("run_id", F.explode(F.from_json(F.to_json("item"), "map<string,variant>")).alias("key", "value"))
     return keys.groupBy("run_id", "key").agg(
         F.count(F.lit(1)).alias("items_with_key"),
         F.count(F.when(F.is_variant_null("value"), 1)).alias("null_values"))

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..session import work_dir
 from ..sources import tables
+from ..sources.ledger import Ledger
 from . import records as R
 from .changes import FIRST_ROWS_SQL
 
@@ -92,17 +93,21 @@ def current_licences(assignments: DataFrame, fetch_runs: DataFrame) -> DataFrame
     """The current-state table after merging every published run in order:
     one row per licence of the last run with ``since_run``, the first run of
     its current unchanged stretch."""
-    versions = licence_versions(assignments, fetch_runs)
-    return versions.filter("is_current").select(
-        "licence_id", *ATTRIBUTES, F.col("valid_from_run").alias("since_run"))
+    return current_state(licence_versions(assignments, fetch_runs))
+
+
+def current_state(versions: DataFrame) -> DataFrame:
+    """The licences of the last merged run: their open versions.  A merge adds
+    new licences, changes others and ends the versions of those not served."""
+    return versions.filter("is_current").select("licence_id", *ATTRIBUTES, F.col("valid_from_run").alias("since_run"))
 
 
 def current_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges every published run, in order, into a stored current-state
-    table, then merges the newest run again; returns the table."""
+    """Merges every published run, in order, into a stored version table, then
+    the newest and the oldest run again, and returns the current state."""
     a, r = _load(spark, data_dir, "assignments", "fetch_runs")
-    table = merge_published_runs(a, r, work_dir(spark, "current-licences"), merge_run_into_current)
-    return table.select("licence_id", *ATTRIBUTES, "since_run")
+    table = merge_runs_into_version_store(a, r, work_dir(spark, "current-licences"))
+    return current_state(table)
 
 
 CURRENT_LICENCES_SQL = """
@@ -112,33 +117,6 @@ FROM (""" + LICENCE_VERSIONS_SQL + """) WHERE is_current"""
 
 # ---------------------------------------------------------------- incremental merges
 
-CURRENT_COLUMNS = ["licence_id", *ATTRIBUTES, "since_run", "last_run"]
-
-
-def merge_run_into_current(current: DataFrame | None, run_rows: DataFrame, run_id: int,
-                           prev_run_id: int | None) -> DataFrame:
-    """Upsert one run into the current-state table and delete licences the run
-    no longer serves.
-
-    ``current`` has ``CURRENT_COLUMNS`` (``last_run`` is the run merged last);
-    ``run_rows`` holds (licence_id, attributes) of the run.  A licence keeps
-    its ``since_run`` when it was present in the previous run (or already in
-    this one, on a replay) with equal attributes.
-    """
-    new = run_rows.select("licence_id", F.struct(*ATTRIBUTES).alias("n"))
-    if current is None:
-        return new.select("licence_id", *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTES],
-                          F.lit(run_id).cast("long").alias("since_run"),
-                          F.lit(run_id).cast("long").alias("last_run"))
-    old = current.select("licence_id", F.struct(*ATTRIBUTES).alias("o"), "since_run", "last_run")
-    joined = new.join(old, "licence_id", "left")
-    continued = (F.col("o").isNotNull() & _same_attributes("o", "n")
-                 & F.col("last_run").isin(*[r for r in (prev_run_id, run_id) if r is not None]))
-    since = F.when(continued, F.col("since_run")).otherwise(F.lit(run_id).cast("long"))
-    return joined.select("licence_id", *[F.col(f"n.{c}").alias(c) for c in ATTRIBUTES],
-                         since.alias("since_run"), F.lit(run_id).cast("long").alias("last_run"))
-
-
 def merge_run_into_versions(versions: DataFrame | None, run_rows: DataFrame, run_id: int,
                             prev_run_id: int | None, check_replay: bool = True) -> DataFrame:
     """Merge one run into the version table as it arrives.
@@ -212,35 +190,6 @@ def stage_run_attributes(assignments: DataFrame, fetch_runs: DataFrame, path: st
     return [(r["run_id"], r["prev_run_id"]) for r in order]
 
 
-def merge_published_runs(assignments: DataFrame, fetch_runs: DataFrame, out_dir: str, merge) -> DataFrame:
-    """Apply ``merge`` (such as ``merge_run_into_current``) for every
-    published run in schedule order, storing the table after each merge,
-    then replay the newest run.
-
-    The stored table alternates between two folders: each merge reads the
-    folder written by the previous one and overwrites the other, so lineage
-    never grows past one merge and a lost executor recomputes one step.
-    """
-    spark = assignments.sparkSession
-    order = stage_run_attributes(assignments, fetch_runs, f"{out_dir}/runs")
-    if not order:
-        return merge(None, spark.createDataFrame([], "licence_id long, licensee string, channel string, "
-                                                     "frequency double, location string, status string, "
-                                                     "suppressed boolean"), 0, None)
-    staged = spark.read.schema(STAGED_RUN_SCHEMA).parquet(f"{out_dir}/runs")
-
-    def run_rows(run_id: int) -> DataFrame:
-        return staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
-
-    table = None
-    steps = order + [order[-1]]
-    for i, (run_id, prev) in enumerate(steps):
-        slot = f"{out_dir}/table/{i % 2}"
-        merge(table, run_rows(run_id), run_id, prev).write.mode("overwrite").parquet(slot)
-        table = spark.read.parquet(slot)
-    return table
-
-
 # ---------------------------------------------------------------- stored version table
 
 # Stored columns of a merge folder; ``run`` and ``is_current`` are folder
@@ -254,55 +203,48 @@ def _merge_folder(store: str, run_id: int) -> str:
     return f"{store}/merges/run={run_id}"
 
 
-def merged_runs(spark: SparkSession, store: str) -> set[int]:
-    """Runs already merged into the version store, from its file listing
-    (metadata only; an interrupted write leaves no visible files)."""
-    try:
-        files = spark.read.schema(STORED_VERSION_SCHEMA + ", run long, is_current boolean") \
-            .parquet(f"{store}/merges").inputFiles()
-    except AnalysisException:
-        return set()
-    return {int(seg[len("run="):]) for f in files for seg in f.split("/") if seg.startswith("run=")}
-
-
-def open_versions(spark: SparkSession, store: str, run_id: int) -> DataFrame | None:
-    """The versions still open after ``run_id`` was merged, or None."""
+def open_versions(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The versions that a merge left open; None if there are none."""
     try:
-        stored = spark.read.schema(STORED_VERSION_SCHEMA).parquet(f"{_merge_folder(store, run_id)}/is_current=true")
+        stored = spark.read.schema(STORED_VERSION_SCHEMA).parquet(f"{folder}/is_current=true")
     except AnalysisException:
         return None
     return stored.withColumn("is_current", F.lit(True)).select(*VERSION_COLUMNS)
 
 
-def merge_into_version_store(store: str, run_rows: DataFrame, run_id: int, prev_run_id: int | None,
-                             merged: set[int] | None = None) -> bool:
+def merge_into_version_store(store: str | Ledger, run_rows: DataFrame, run_id: int, prev_run_id: int | None) -> bool:
     """Merge one run into the version store; False when the run was already
     merged, which leaves the store unchanged.
 
     Each merge writes its own folder, split by ``is_current``: the versions
     it closed, which never change again, and the versions left open.  A merge
     reads only the open versions of the previous run's merge, so the cost of
-    an hourly merge follows the current register, not its whole history.
-    ``merged`` is the set of runs already in the store when the caller keeps
-    it (it is then updated); otherwise the store's listing is read.
+    an hourly merge follows the current register, not its whole history.  The
+    ledger names finished merges; one that stopped halfway is done again.
+    Runs are merged in order: without its previous run a merge is refused.
     """
     spark = run_rows.sparkSession
-    done = merged if merged is not None else merged_runs(spark, store)
-    if run_id in done:
+    ledger = store if isinstance(store, Ledger) else Ledger(spark, store)
+    merged = ledger.folders()
+    if str(run_id) in merged:
         return False
-    before = open_versions(spark, store, prev_run_id) if prev_run_id is not None else None
-    # Replays were ruled out above from the listing, so the merge skips its
-    # own replay check.
+    if prev_run_id is not None and str(prev_run_id) not in merged:
+        raise ValueError(f"run {prev_run_id} must be merged before run {run_id}")
+    before = open_versions(spark, merged[str(prev_run_id)]) if prev_run_id is not None else None
+    # The ledger rules replays out, so the merge skips its own check.
     result = merge_run_into_versions(before, run_rows, run_id, prev_run_id, check_replay=False)
-    result.write.mode("overwrite").partitionBy("is_current").parquet(_merge_folder(store, run_id))
-    done.add(run_id)
+    folder = _merge_folder(ledger.home, run_id)
+    result.write.mode("overwrite").partitionBy("is_current").parquet(folder)
+    ledger.enter({run_id: folder})
     return True
 
 
-def read_version_store(spark: SparkSession, store: str, newest_run: int) -> DataFrame:
+def read_version_store(spark: SparkSession, store: str | Ledger, newest_run: int) -> DataFrame:
     """The version table: every closed version, plus the versions open after
     the merge of ``newest_run``."""
-    stored = spark.read.schema(STORED_VERSION_SCHEMA + ", run long, is_current boolean").parquet(f"{store}/merges")
+    ledger = store if isinstance(store, Ledger) else Ledger(spark, store)
+    stored = spark.read.schema(STORED_VERSION_SCHEMA + ", run long, is_current boolean") \
+        .option("basePath", f"{ledger.home}/merges").parquet(*ledger.folders().values())
     current = F.col("is_current")
     live = ~current | (F.col("run") == F.lit(newest_run))
     return stored.filter(live).select(
@@ -311,8 +253,8 @@ def read_version_store(spark: SparkSession, store: str, newest_run: int) -> Data
 
 def merge_runs_into_version_store(assignments: DataFrame, fetch_runs: DataFrame, out_dir: str) -> DataFrame:
     """Merge every published run in schedule order into a version store
-    under ``out_dir``, merge the newest run again (a replay, which changes
-    nothing), and return the version table."""
+    under ``out_dir``, merge the newest and the oldest run again (replays, which
+    change nothing), and return the version table."""
     spark = assignments.sparkSession
     order = stage_run_attributes(assignments, fetch_runs, f"{out_dir}/runs")
     if not order:
@@ -320,9 +262,8 @@ def merge_runs_into_version_store(assignments: DataFrame, fetch_runs: DataFrame,
                                          "licensee string, channel string, frequency double, location string, "
                                          "status string, suppressed boolean, is_current boolean")
     staged = spark.read.schema(STAGED_RUN_SCHEMA).parquet(f"{out_dir}/runs")
-    store = f"{out_dir}/versions"
-    merged: set[int] = set()  # the store is new
-    for run_id, prev in order + [order[-1]]:
+    store = Ledger(spark, f"{out_dir}/versions")
+    for run_id, prev in [*order, order[-1], order[0]]:
         rows = staged.filter(F.col("run_id") == F.lit(run_id)).drop("run_id")
-        merge_into_version_store(store, rows, run_id, prev, merged)
+        merge_into_version_store(store, rows, run_id, prev)
     return read_version_store(spark, store, order[-1][0])

@@ -15,10 +15,13 @@ run overwrites only its own partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.extra import parse_object
 from ..functions.text import SILVER_COLUMNS
 
 SILVER_NAMES = [out for out, _ in SILVER_COLUMNS]
@@ -52,9 +55,10 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType = SILVER_
 
 def record_json(fields: list[tuple[str, Column]], extra: Column) -> Column:
     """JSON text of one record: the named fields (nulls written as null)
-    followed by every key of the ``extra`` object text, copied as served."""
+    followed by every key of the ``extra`` object text, on one line.  Of a key
+    that ``extra`` repeats, the last value is kept."""
     base = F.to_json(F.struct(*[c.alias(k) for k, c in fields]), {"ignoreNullFields": "false"})
-    inner = F.regexp_extract(extra, r"(?s)^\s*\{\s*(.*?)\s*\}\s*$", 1)
+    inner = F.regexp_extract(F.to_json(parse_object(extra)), r"(?s)^\{(.*)\}$", 1)
     head = base.substr(F.lit(1), F.length(base) - 1)
     return F.when(F.coalesce(inner, F.lit("")) == "", base).otherwise(
         F.concat(head, F.lit(","), inner, F.lit("}")))
@@ -74,9 +78,26 @@ def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Create or wholly replace catalog table ``name`` stored at ``path``."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Create or wholly replace catalog table ``name``, stored below ``path``.
+
+    The rows go to a new folder.  Once all are there the table is pointed to it,
+    so a write that stops halfway leaves the table as it was.  Earlier folders
+    stay for those who are reading them.
+    """
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == _nullable(df.schema):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, folder, "parquet", _nullable(df.schema))
+    return spark.table(name)
+
+
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema])
 
 
 def export_summary(summary: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -3,19 +3,23 @@ history and a refresh that resumes after a stop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions.extra import number
 from ..functions.text import SILVER_COLUMNS, field_text, silver_text_columns
 from ..operators import records as R
-from ..session import bounded_broadcast, work_dir
+from ..session import bounded_broadcast, kept, work_dir
 from ..sources import replies as P
 from ..sources import tables
+from ..sources.ledger import Ledger, read_folders, step_folder
 from . import exports as E
 from ..operators.fetches import PARSED_REPLIES_SQL
 from ..operators.holders import PUBLISHED_RUNS_SQL
-from .refresh import bronze_records, page_selection
+from .refresh import bronze_records, complete_runs, incomplete_pairs, page_selection
 
 ITEM_JSON_KEYS = ["licenceID", "licenceNumber", "licensee", "channel", "frequency", "location",
                   "status", "txrx", "suppressed"]
@@ -151,6 +155,73 @@ CAST(suppressed AS VARCHAR) AS suppressed
 FROM assignments a JOIN latest l ON a.run_id = l.run_id AND a.landed_at = l.landed_at"""
 
 
+# ---------------------------------------------------------------- landing fetched runs beside earlier ones
+
+EARLIER = "earlier"
+
+
+def landed_records(pages: DataFrame) -> DataFrame:
+    """Items of page replies with the columns of ``assignments`` but ``landed_at``.
+
+    A value of another type than its column's is null.  ``extra`` holds all other
+    fields of the item.
+    """
+    items = P.item_rows(P.parse_replies(pages))
+    item = F.col("item")
+
+    def typed(key: str, kind: str) -> Column:
+        value = F.try_variant_get(item, f"$.{key}", "variant")
+        return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind))
+    rest = F.map_filter(F.from_json(F.to_json(item), "map<string,variant>"), lambda key, _: ~key.isin(*ITEM_JSON_KEYS))
+    return items.select(
+        P.integral_id(item).alias("licence_id"), "run_id", "feed_id", "page", F.col("pos").cast("int").alias("pos"),
+        P.integral_id(item, "licenceNumber").alias("licence_number"), typed("licensee", "string").alias("licensee"),
+        typed("channel", "string").alias("channel"), number(item, "$.frequency").alias("frequency"),
+        *[typed(key, "string").alias(key) for key in ("location", "status", "txrx")], typed("suppressed", "boolean").alias("suppressed"),
+        F.when(F.size(rest) > 0, F.to_json(rest)).alias("extra"))
+
+
+def extend_history(page_fetches: DataFrame, feeds: DataFrame, home: str, earlier: str) -> DataFrame:
+    """Land the complete runs of the reply log that the history lacks, and return
+    all rows added to it so far.
+
+    The history begins with the table stored at ``earlier``, which stays where and
+    as it is.  The new runs go to a folder of their own and join the history
+    together, when the ledger names it.  (run, feed) pairs that miss pages are
+    listed in ``left-out``.
+    """
+    spark, ledger = page_fetches.sparkSession, Ledger(page_fetches.sparkSession, home)
+    if EARLIER not in ledger.folders():
+        ledger.enter({EARLIER: earlier})
+    flags, chosen, status = page_selection(page_fetches)
+    known = read_register_history(spark, home).select("run_id").distinct()
+    new = kept(complete_runs(status, feeds).join(known, "run_id", "left_anti"))
+    step = ledger.next_step()
+    incomplete_pairs(status, flags).write.mode("overwrite").parquet(f"{home}/left-out/step-{step}")
+    runs = [r.run_id for r in new.collect()]
+    if runs:
+        folder, landed_at = step_folder(home, step), F.lit(datetime.now(timezone.utc))
+        pages = P.pick(page_fetches, chosen.join(F.broadcast(new), "run_id", "left_semi").select("fetch_id"))
+        landed_records(pages).withColumn("landed_at", landed_at).write.mode("overwrite").parquet(folder)
+        ledger.enter({run: folder for run in runs}, step)
+    added = {folder for part, folder in ledger.folders().items() if part != EARLIER}
+    return read_folders(spark, added, tables.ASSIGNMENTS_SCHEMA).drop("landed_at")
+
+
+def read_register_history(spark: SparkSession, home: str) -> DataFrame:
+    """Earlier and added runs as one table of landed records."""
+    return read_folders(spark, Ledger(spark, home).folders().values(), tables.ASSIGNMENTS_SCHEMA)
+
+
+def extend_register_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extends the stored records by the fetched runs, twice: the second time adds
+    nothing."""
+    replies, feeds = (tables.load(spark, data_dir, n) for n in ("page_fetches", "feeds"))
+    home, earlier = work_dir(spark, "register-history"), tables.table_path(data_dir, "assignments")
+    extend_history(replies, feeds, home, earlier)
+    return extend_history(replies, feeds, home, earlier)
+
+
 # ---------------------------------------------------------------- resuming a stopped refresh
 
 MANIFEST_COLUMNS = ["run_id", "feed_id", "page", "fetch_id", "items"]
@@ -166,10 +237,8 @@ def land_with_checkpoint(page_fetches: DataFrame, out_dir: str, stop_after_data:
     after the bronze write, as an interrupted job would.
     """
     spark = page_fetches.sparkSession
-    _, chosen, _ = page_selection(page_fetches)
-    items = P.parse_replies(P.pick(page_fetches, chosen.select("fetch_id"))).select(
-        "run_id", "feed_id", "page", "fetch_id",
-        F.size(F.try_variant_get("doc", "$.items", "array<variant>")).cast("int").alias("items"))
+    flags, chosen, _ = page_selection(page_fetches)
+    items = P.pick(flags, chosen.select("fetch_id")).select("run_id", "feed_id", "page", "fetch_id", F.col("n_items").alias("items"))
     wanted = items.cache()
     try:
         done = spark.read.parquet(f"{out_dir}/manifest").select(
@@ -221,3 +290,25 @@ REFRESH_AFTER_STOP_SQL = "WITH " + PARSED_REPLIES_SQL + """
 SELECT acc.run_id, acc.feed_id, acc.page, acc.fetch_id, CAST(json_array_length(rp.jb, '$.items') AS INTEGER) AS items
 FROM acc JOIN plan USING (run_id, feed_id, page) JOIN pair USING (run_id, feed_id) JOIN rp ON rp.fetch_id = acc.fetch_id
 WHERE pair.complete"""
+
+# Reference SQL of the rows added to the history: items of the chosen replies of
+# complete runs without landed rows.
+EXTEND_REGISTER_HISTORY_SQL = "WITH " + PARSED_REPLIES_SQL + """,
+cr AS (SELECT run_id FROM pair WHERE complete AND feed_id IN (SELECT feed_id FROM feeds) AND run_id NOT IN (SELECT run_id FROM assignments)
+       GROUP BY run_id HAVING count(*) = (SELECT count(DISTINCT feed_id) FROM feeds)),
+ch AS (SELECT acc.fetch_id FROM acc JOIN plan USING (run_id, feed_id, page) WHERE run_id IN (SELECT run_id FROM cr)),
+it AS (SELECT run_id, feed_id, page, unnest(json_extract(jb, '$.items[*]')) AS i,
+              CAST(generate_subscripts(json_extract(jb, '$.items[*]'), 1) - 1 AS INTEGER) AS pos
+       FROM rp WHERE fetch_id IN (SELECT fetch_id FROM ch))
+SELECT CASE WHEN json_type(i, '$.licenceID') IN ('UBIGINT', 'BIGINT') THEN CAST(i->'$.licenceID' AS BIGINT) END AS licence_id,
+  run_id, feed_id, page, pos,
+  CASE WHEN json_type(i, '$.licenceNumber') IN ('UBIGINT', 'BIGINT') THEN CAST(i->'$.licenceNumber' AS BIGINT) END AS licence_number,
+  CASE WHEN json_type(i, '$.licensee') = 'VARCHAR' THEN i->>'$.licensee' END AS licensee,
+  CASE WHEN json_type(i, '$.channel') = 'VARCHAR' THEN i->>'$.channel' END AS channel,
+  CASE WHEN json_type(i, '$.frequency') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(i->'$.frequency' AS DOUBLE) END AS frequency,
+  CASE WHEN json_type(i, '$.location') = 'VARCHAR' THEN i->>'$.location' END AS location,
+  CASE WHEN json_type(i, '$.status') = 'VARCHAR' THEN i->>'$.status' END AS status,
+  CASE WHEN json_type(i, '$.txrx') = 'VARCHAR' THEN i->>'$.txrx' END AS txrx,
+  CASE WHEN json_type(i, '$.suppressed') = 'BOOLEAN' THEN CAST(i->'$.suppressed' AS BOOLEAN) END AS suppressed,
+  len(list_filter(json_keys(i), lambda k: k NOT IN ('licenceID', 'licenceNumber', 'licensee', 'channel', 'frequency', 'location', 'status', 'txrx', 'suppressed'))) AS extra_keys
+FROM it"""

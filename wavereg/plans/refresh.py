@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.text import empty_to_null, is_fixed_site
 from ..functions.time import iso_utc
 from ..operators.fetches import PARSED_REPLIES_SQL
-from ..session import BROADCAST_ROW_LIMIT, bounded_broadcast, work_dir
+from ..session import BROADCAST_ROW_LIMIT, bounded_broadcast, kept, work_dir
 from ..sources import replies as P
 from ..sources import tables
 from . import exports as E
@@ -45,14 +45,14 @@ class IncompleteRunError(RuntimeError):
 
 
 def page_selection(page_fetches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(parsed replies, chosen page replies, per-pair status).
+    """(flags of all replies, chosen page replies, per-pair status).
 
     Chosen pages are the latest accepted reply of every planned page of a
     complete (run, feed) pair.
     """
-    parsed = P.parse_replies(page_fetches)
+    parsed = P.reply_flags(page_fetches)
     selection = P.accepted_selection(parsed)
-    status = P.pair_status(parsed, selection).cache()
+    status = kept(P.pair_status(parsed, selection))
     planned = P.planned_pages(status.filter("complete"))
     chosen = selection.join(planned, P.PAGE_KEY, "inner")
     return parsed, chosen, status
@@ -80,10 +80,11 @@ def bronze_records(pages: DataFrame) -> DataFrame:
     columns, all read in the same pass that explodes the items."""
     items = P.item_rows(P.parse_replies(pages))
     it = F.col("item")
-    text = [F.nullif(P.item_text(it, key), F.lit("")).alias(out) for out, key in ITEM_FIELDS]
-    return items.select("run_id", "feed_id", "page", F.col("pos").cast("int").alias("pos"),
-                        P.integral_id(it).alias("licence_id"), F.to_json(it).alias("item"),
-                        P.item_text(it, "licensee").alias("holder"), *text)
+    text = [F.nullif(F.col("texts")[i], F.lit("")).alias(out) for i, (out, _) in enumerate(ITEM_FIELDS)]
+    holder = [key for _, key in ITEM_FIELDS].index("licensee")
+    return items.withColumn("texts", P.item_texts(it, [key for _, key in ITEM_FIELDS])).select(
+        "run_id", "feed_id", "page", F.col("pos").cast("int").alias("pos"), P.integral_id(it).alias("licence_id"),
+        F.to_json(it).alias("item"), F.col("texts")[holder].alias("holder"), *text)
 
 
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:
@@ -131,15 +132,16 @@ def export_runs(items: DataFrame, silver: DataFrame, holders: DataFrame, runs: D
 
 
 def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, out_dir: str,
-            k: int = 25, table_name: str = "licences", run_id: int | None = None) -> DataFrame:
+            k: int = 25, table_name: str | None = "licences", run_id: int | None = None) -> DataFrame:
     """Run the refresh over the reply log and return the published summaries.
+    Without ``table_name`` no table is replaced.
 
     With ``run_id`` only that run is published and an incomplete run raises
     ``IncompleteRunError`` before anything is written.
     """
     spark = page_fetches.sparkSession
     parsed, chosen, status = page_selection(page_fetches)
-    runs = complete_runs(status, feeds).cache()
+    runs = kept(complete_runs(status, feeds))
     if run_id is not None:
         if runs.filter(F.col("run_id") == run_id).count() == 0:
             missing = incomplete_pairs(status, parsed).filter(F.col("run_id") == run_id).collect()
@@ -173,7 +175,7 @@ def refresh(page_fetches: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, ou
     written = spark.read.schema(SUMMARY_SCHEMA + ", run_id long").json(f"{out_dir}/summary")
 
     # 7. licences table: the newest run published so far
-    newest = fetch_runs.join(written.select("run_id"), "run_id", "left_semi").orderBy(
+    newest = table_name and fetch_runs.join(written.select("run_id"), "run_id", "left_semi").orderBy(
         F.col("scheduled_at").desc(), F.col("run_id").desc()).select("run_id").first()
     if newest and not runs.filter(F.col("run_id") == newest[0]).isEmpty():
         current = silver.filter(F.col("run_id") == newest[0]).select(*E.SILVER_NAMES)

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+# JSON objects may repeat a key; the last one counts, as most parsers have it.
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def build_session(master: str = "local[*]", app_name: str = "wavereg",
                   shuffle_partitions: int = 8, driver_memory: str = "4g") -> SparkSession:
@@ -36,6 +39,7 @@ def build_session(master: str = "local[*]", app_name: str = "wavereg",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config(DUPLICATE_KEYS, "true")
     )
     if master.startswith("local"):
         builder = builder.config("spark.driver.memory", driver_memory)
@@ -88,6 +92,15 @@ def released_key_tables():
             df.unpersist()
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` cached, until the end of the ``released_key_tables`` block if there
+    is one."""
+    held = _HELD.get()
+    if held is not None:
+        held.append(df)
+    return df.cache()
+
+
 def bounded_broadcast(df: DataFrame, limit: int | None = None, byte_limit: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only after measuring it below ``limit`` rows
     and ``byte_limit`` bytes (without them, the module's limits).
@@ -97,10 +110,7 @@ def bounded_broadcast(df: DataFrame, limit: int | None = None, byte_limit: int |
     one evaluation.  Above either limit the plain DataFrame is returned and
     the join shuffles instead.
     """
-    cached = df.cache()
-    held = _HELD.get()
-    if held is not None:
-        held.append(cached)
+    cached = kept(df)
     fixed = 0
     text = []
     for field in df.schema.fields:

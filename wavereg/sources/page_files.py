@@ -5,9 +5,9 @@ below ``path``: folder (relative to it), page (from the file's name) and body.
 empty file has an empty body; files with other names, such as unfinished ones, are
 left out.  Files are dealt to tasks by size and never split.
 
-``df.write.format("page_files").mode("append").save(path)`` writes such rows.  A
-task gives its files their names once all of them are written, and if the job
-fails, the files of its finished tasks are removed again.
+``df.write.format("page_files").mode("append").save(path)`` writes such rows.  The
+files lie in a hidden folder until all tasks are done.  Then their folders move to
+where readers look, and if the job fails, they are removed.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ class PageFilesReader(DataSourceReader):
         parts, held = [[]], 0
         for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
             name = PAGE_FILE.fullmatch(info.base_name)
-            if info.type != pafs.FileType.File or not name:
+            hidden = "/_" in info.path[len(root):]
+            if info.type != pafs.FileType.File or hidden or not name:
                 continue
             if held > TASK_BYTES:
                 parts.append([])
@@ -56,42 +57,31 @@ class PageFilesReader(DataSourceReader):
                 yield folder, page, file.read().decode("utf-8", "replace")
 
 
-@dataclass
-class _Written(WriterCommitMessage):
-    paths: list
-
-
 class PageFilesWriter(DataSourceWriter):
     def __init__(self, path: str):
-        self.path = path
+        self.path, self.hidden = path, f"_writing-{uuid.uuid4().hex}"
 
     def write(self, iterator):
         fs, root = pafs.FileSystem.from_uri(self.path)
-        mark, waiting = uuid.uuid4().hex, []
-        try:
-            for row in iterator:
-                folder = f"{root}/{row.folder}".rstrip("/")
-                fs.create_dir(folder, recursive=True)
-                waiting.append((f"{folder}/page_{row.page}.tmp.{mark}", f"{folder}/page_{row.page}.json"))
-                with fs.open_output_stream(waiting[-1][0], compression=None) as file:
-                    file.write(row.body.encode())
-        except BaseException:
-            _remove(fs, [own for own, _ in waiting])
-            raise
-        for own, name in waiting:
-            fs.move(own, name)
-        return _Written([name for _, name in waiting])
+        mark = uuid.uuid4().hex  # of this attempt; another one may write the same files
+        for row in iterator:
+            folder = f"{root}/{self.hidden}/{row.folder}".rstrip("/")
+            fs.create_dir(folder, recursive=True)
+            with fs.open_output_stream(f"{folder}/{mark}", compression=None) as file:
+                file.write(row.body.encode())
+            fs.move(f"{folder}/{mark}", f"{folder}/page_{row.page}.json")
+        return WriterCommitMessage()
+
+    def commit(self, messages) -> None:
+        fs, root = pafs.FileSystem.from_uri(self.path)
+        for info in fs.get_file_info(pafs.FileSelector(f"{root}/{self.hidden}", allow_not_found=True)):
+            fs.move(info.path, f"{root}/{info.base_name}")
+        self.abort(messages)
 
     def abort(self, messages) -> None:
-        fs, _ = pafs.FileSystem.from_uri(self.path)
-        _remove(fs, [path for message in messages if message for path in message.paths])
-
-
-def _remove(fs: pafs.FileSystem, paths: list[str]) -> None:
-    """Remove files that this job wrote itself."""
-    for info in fs.get_file_info(paths):
-        if info.type == pafs.FileType.File:
-            fs.delete_file(info.path)
+        fs, root = pafs.FileSystem.from_uri(self.path)
+        if fs.get_file_info(f"{root}/{self.hidden}").type == pafs.FileType.Directory:
+            fs.delete_dir(f"{root}/{self.hidden}")
 
 
 class PageFiles(DataSource):

@@ -26,6 +26,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -80,29 +81,33 @@ def http_transport(timeout_s: float = 60.0) -> Transport:
     return get
 
 
+def replies_to(url: str, headers: dict[str, str], transport: Transport, policy: RetryPolicy,
+               sleep: Callable[[float], None] = time.sleep) -> Iterator[tuple]:
+    """Request one page until a reply is valid or the attempts are used up, and
+    give every reply: (attempt, time of the request, status, body, is valid)."""
+    used = 0
+    while used < policy.attempts:
+        asked = datetime.now(timezone.utc)
+        status, body = transport(url, headers)
+        valid = is_valid_reply(status, body)
+        yield used + 1, asked, status, body, valid
+        if valid:
+            return
+        used += status != 429
+        sleep(policy.rate_limit_wait_s if status == 429 else policy.failure_wait_s)
+
+
 def fetch_one(url: str, headers: dict[str, str], transport: Transport, policy: RetryPolicy,
               sleep: Callable[[float], None] = time.sleep) -> dict:
     """Fetch one page under the retry policy; returns the last reply and the
     attempts, rate limits and waits spent."""
     used = limited = 0
-    waited = 0.0
-    status, body = None, None
-    while True:
-        status, body = transport(url, headers)
-        if status == 429:
-            limited += 1
-            waited += policy.rate_limit_wait_s
-            sleep(policy.rate_limit_wait_s)
-            continue
-        if is_valid_reply(status, body):
-            return dict(http_status=status, body=body, outcome="accepted", used_attempts=used,
-                        rate_limited=limited, wait_seconds=int(waited))
-        used += 1
-        waited += policy.failure_wait_s
-        sleep(policy.failure_wait_s)
-        if used >= policy.attempts:
-            return dict(http_status=status, body=body, outcome="failed", used_attempts=used,
-                        rate_limited=limited, wait_seconds=int(waited))
+    for _, _, status, body, valid in replies_to(url, headers, transport, policy, sleep):
+        limited += status == 429
+        used += status != 429 and not valid
+    waited = limited * policy.rate_limit_wait_s + used * policy.failure_wait_s
+    return dict(http_status=status, body=body, outcome="accepted" if valid else "failed", used_attempts=used,
+                rate_limited=limited, wait_seconds=int(waited))
 
 
 def page_url(base: str, query: str, page: int, page_size: int = 1000,

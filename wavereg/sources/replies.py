@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.extra import json_kind
 from ..functions.text import number_text
-from ..session import bounded_broadcast
+from ..session import DUPLICATE_KEYS, bounded_broadcast, kept
 
 PAGE_KEY = ["run_id", "feed_id", "page"]
 PAIR_KEY = ["run_id", "feed_id"]
@@ -38,6 +38,7 @@ def whole_json(text: str) -> Column:
 def parse_replies(page_fetches: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as a variant, only for status 200), ``is_valid``,
     ``is_object`` and ``has_items``."""
+    page_fetches.sparkSession.conf.set(DUPLICATE_KEYS, "true")
     kind = json_kind("body")
     ok = F.col("http_status") == 200
     parsed = page_fetches.withColumn("kind", F.when(ok, kind)) \
@@ -50,6 +51,16 @@ def parse_replies(page_fetches: DataFrame) -> DataFrame:
         .withColumn("has_items", has_items)
 
 
+def reply_flags(page_fetches: DataFrame) -> DataFrame:
+    """What plans and selections need of each reply, without its body: the flags
+    of ``parse_replies``, the number of items and, for page 1, ``planned`` (count,
+    valid).  Cached, so the bodies are parsed once."""
+    return kept(parse_replies(page_fetches).select(
+        "fetch_id", *PAGE_KEY, "requested_at", "http_status", "is_valid", "is_object", "has_items",
+        F.size(F.try_variant_get("doc", "$.items", "array<variant>")).alias("n_items"),
+        F.when(F.col("page") == 1, page_count(F.col("doc"))).alias("planned")))
+
+
 def reply_reason(http_status: Column, body: Column, doc: Column, kind: Column,
                  has_items: Column) -> Column:
     """Why a reply cannot be used, checked in order; null for a usable one."""
@@ -110,13 +121,12 @@ def pick(replies: DataFrame, chosen: DataFrame) -> DataFrame:
     return replies.join(bounded_broadcast(chosen.select("fetch_id")), "fetch_id", "left_semi")
 
 
-def page_one_counts(parsed: DataFrame, condition: Column) -> DataFrame:
+def page_one_counts(flags: DataFrame, condition: Column) -> DataFrame:
     """(run, feed, count, valid) from the latest page-1 reply meeting
     ``condition``."""
-    first = parsed.filter(F.col("page") == 1)
-    chosen = latest_per_page(first, condition)
-    docs = pick(first, chosen).select(*PAIR_KEY, page_count(F.col("doc")).alias("c"))
-    return docs.select(*PAIR_KEY, F.col("c.count").alias("count"), F.col("c.valid").alias("valid"))
+    return flags.filter((F.col("page") == 1) & condition).groupBy(*PAIR_KEY) \
+        .agg(F.max_by("planned", F.struct("requested_at", "fetch_id")).alias("planned")) \
+        .select(*PAIR_KEY, "planned.count", "planned.valid")
 
 
 def planned_pages(counts: DataFrame) -> DataFrame:
@@ -146,23 +156,32 @@ def integral_id(item: Column, key: str = "licenceID") -> Column:
 
 def item_text(item: Column, key: str) -> Column:
     """An item field as text: strings as served, numbers in shortest form."""
-    v = F.try_variant_get(item, f"$.{key}", "variant")
+    return value_text(F.try_variant_get(item, f"$.{key}", "variant"))
+
+
+def item_texts(item: Column, keys: list[str]) -> Column:
+    """Several fields as an array of texts.  One expression serves all of them:
+    written out for each field, it makes too much code for one method."""
+    return F.transform(F.array(*[F.try_variant_get(item, f"$.{key}", "variant") for key in keys]), value_text)
+
+
+def value_text(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     return F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT"), number_text(F.try_variant_get(v, "$", "double"))).otherwise(text)
 
 
-def accepted_selection(parsed: DataFrame) -> DataFrame:
+def accepted_selection(flags: DataFrame) -> DataFrame:
     """Latest accepted reply per page: (run_id, feed_id, page, fetch_id)."""
-    return latest_per_page(parsed, F.col("has_items"))
+    return latest_per_page(flags, F.col("has_items"))
 
 
-def pair_status(parsed: DataFrame, selection: DataFrame) -> DataFrame:
+def pair_status(flags: DataFrame, selection: DataFrame) -> DataFrame:
     """Per (run, feed) with an accepted page 1: its count, validity, and
     whether every page 1..count has an accepted reply (``complete``).
 
     Page counts come from the latest accepted page-1 reply.
     """
-    counts = page_one_counts(parsed, F.col("has_items"))
+    counts = page_one_counts(flags, F.col("has_items"))
     plan = planned_pages(counts)
     have = plan.join(selection.select(*PAGE_KEY), PAGE_KEY, "left_semi") \
         .groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("have"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import DUPLICATE_KEYS
+
 FETCH_RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("scheduled_at", T.TimestampType()),
@@ -71,6 +73,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
+    spark.conf.set(DUPLICATE_KEYS, "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

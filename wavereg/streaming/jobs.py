@@ -23,10 +23,12 @@ from ..operators.holders import ASSIGNMENTS_BY_HOLDER_SQL, PUBLISHED_RUNS_SQL
 from ..plans.refresh import LAND_RUN_PAGES_KEYS_SQL
 from ..plans import exports as E
 from ..plans.history import silver_json
-from ..plans.refresh import bronze_records, export_runs
+from ..plans.publishing import publish, published_outputs
+from ..plans.refresh import bronze_records, export_runs, page_selection
 from ..session import bounded_broadcast, released_key_tables, work_dir
 from ..sources import replies as P
 from ..sources import tables
+from ..sources.ledger import Ledger, counting_rows, read_folders, step_folder
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -128,39 +130,46 @@ def stream_holder_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- continuous landing
 
+def replies_of_touched_runs(batch: DataFrame, batch_id: int, home: str) -> DataFrame:
+    """Store the accepted replies of a batch, and return those of all batches so
+    far for the runs that the batch has any for.
+
+    They lie in folders by run and batch: a repeated batch writes the same files,
+    and a batch reads the replies of its own runs only.
+    """
+    spark, path, columns = batch.sparkSession, f"{home}/accepted", tables.PAGE_FETCHES_SCHEMA.fieldNames()
+    P.parse_replies(batch).filter("has_items").select(*columns, F.lit(batch_id).alias("batch")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch").parquet(path)
+    accepted = spark.read.schema(batch.select(*columns, F.lit(batch_id).alias("batch")).schema).parquet(path)
+    runs = [r.run_id for r in accepted.filter(F.col("batch") == batch_id).select("run_id").distinct().collect()]
+    return accepted.filter(F.col("run_id").isin(runs)).select(*columns)
+
+
 def land_pages_stream(spark: SparkSession, replies: DataFrame, out_dir: str) -> DataFrame:
     """Land pages as replies stream in; a (run, feed) is published once page
     1's count is known and every planned page has an accepted reply.
 
-    Each batch appends its accepted replies (keyed by batch id, so a replay
-    rewrites the same folder), then re-plans only the pairs it touched and
-    rewrites their bronze partitions; a ready pair is marked complete.
-    A later accepted reply for a published page replaces that page.
+    Each batch plans the runs it touches anew from all their replies and writes
+    their ready pairs to its own folder, which the ledger then names for these
+    runs: a later accepted reply replaces its page, and a pair that turns out to
+    miss pages is no longer there.
     """
-    accepted_dir = f"{out_dir}/accepted"
+    bronze_dir = f"{out_dir}/bronze"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        good = P.parse_replies(batch).filter("has_items").drop("doc", "kind", "is_valid", "is_object",
-                                                                "has_items")
-        good.write.mode("overwrite").parquet(f"{accepted_dir}/batch={batch_id}")
-        touched = batch.select(*P.PAIR_KEY).distinct()
-        every = spark.read.parquet(accepted_dir).drop("batch")
-        pairs = every.join(bounded_broadcast(touched), P.PAIR_KEY, "left_semi")
-        parsed = P.parse_replies(pairs)
-        selection = P.accepted_selection(parsed)
-        status = P.pair_status(parsed, selection).filter("complete")
-        chosen = selection.join(P.planned_pages(status), P.PAGE_KEY, "inner")
-        pages = P.pick(pairs, chosen.select("fetch_id"))
-        bronze = bronze_records(pages).withColumn("pair", F.concat_ws("-", "run_id", "feed_id"))
-        bronze.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("pair").parquet(f"{out_dir}/bronze")
-        status.select(*P.PAIR_KEY, F.lit(batch_id).alias("batch_id")).write.mode("append") \
-            .parquet(f"{out_dir}/complete_pairs")
+        own = replies_of_touched_runs(batch, batch_id, out_dir)
+        folder, ledger = step_folder(bronze_dir, batch_id), Ledger(spark, bronze_dir)
+        _, chosen, status = page_selection(own)
+        bronze_records(P.pick(own, chosen.select("fetch_id"))).write.mode("overwrite").parquet(folder)
+        ready = {str(r.run_id) for r in status.filter("complete").select("run_id").distinct().collect()}
+        runs = {str(r.run_id) for r in own.select("run_id").distinct().collect()}
+        ledger.enter({run: folder if run in ready else None for run in runs}, batch_id)
 
     _run_to_end(replies.writeStream.foreachBatch(releasing(publish)), f"{out_dir}/checkpoint")
-    bronze = _read_or_empty(spark, f"{out_dir}/bronze",
-                            "run_id long, feed_id long, page int, pos int, licence_id long, item string, pair string")
-    return bronze.select("run_id", "feed_id", "page", "pos", "licence_id")
+    folders = Ledger(spark, bronze_dir).folders()
+    columns = "run_id long, feed_id long, page int, pos int, licence_id long"
+    landed = read_folders(spark, folders.values(), columns)
+    return counting_rows(landed, folders) if folders else landed
 
 
 def stream_land_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +177,30 @@ def stream_land_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_pages_stream(spark, stream, work_dir(spark, "land-stream"))
 
 
+# ---------------------------------------------------------------- publishing runs from replies
+
+def publish_runs_stream(replies: DataFrame, fetch_runs: DataFrame, feeds: DataFrame, out_dir: str,
+                        table_name: str = "licences") -> DataFrame:
+    """Keep the published files of all runs current while replies stream in, and
+    return what they hold.
+
+    A run appears once its last page has arrived.  A later accepted reply renews
+    its files, and one that announces further pages withdraws them until these
+    have arrived.  The result depends on the replies, not on their order.
+    """
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        own = replies_of_touched_runs(batch, batch_id, out_dir)
+        publish(own, fetch_runs, feeds, f"{out_dir}/published", batch_id, table_name)
+
+    _run_to_end(replies.writeStream.foreachBatch(releasing(publish_batch)), f"{out_dir}/checkpoint")
+    return published_outputs(replies.sparkSession, f"{out_dir}/published", table_name)
+
+
+def stream_publish_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = table_stream(spark, single_file_source(data_dir, "page_fetches"), "page_fetches")
+    return publish_runs_stream(stream, tables.fetch_runs(spark, data_dir), tables.feeds(spark, data_dir), work_dir(spark, "publish-stream"))
+
+
 # ---------------------------------------------------------------- snapshot refresh on completed runs
 
 def snapshot_refresh_stream(spark: SparkSession, manifests: DataFrame, assignments: DataFrame,
