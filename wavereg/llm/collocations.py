@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import load, slices, stored
+from .common import load, shuffles_released, slices, stored
 from .words import WordHashes, mixed
 
 LONGEST = 5
@@ -85,7 +85,9 @@ def sieve_of(counts: DataFrame, least: int) -> tuple[np.ndarray, bool]:
     slot = F.shiftrightunsigned("phrase", 64 - SIEVE_BITS)
     frequent = counts.groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     found = frequent.groupBy(F.shiftright(slot, 6).alias("at")) \
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")).toArrow()
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits"))
+    with shuffles_released(counts.sparkSession):
+        found = found.toArrow()
     bits = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
     bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return bits.view(np.uint64), found.num_rows > 0
