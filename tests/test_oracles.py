@@ -69,6 +69,7 @@ CASES = [
     ("versions", "current_licences_job", "CURRENT_LICENCES_SQL"),
     ("paging", "sorted_page_job", "SORTED_PAGE_SQL"),
     ("reports", "preview_leaderboard_job", "PREVIEW_LEADERBOARD_SQL"),
+    ("reports", "preview_licences_job", "PREVIEW_LICENCES_SQL"),
     ("reports", "freshness_report_job", "FRESHNESS_REPORT_SQL"),
     ("reports", "published_by_hour_job", "PUBLISHED_BY_HOUR_SQL"),
     ("graph", "holder_name_variants_job", "HOLDER_NAME_VARIANTS_SQL"),

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import time as TM
-from ..functions.text import display_cell
+from ..functions.text import display_cell, field_text, is_current
 from ..sources import tables
 from .holders import PUBLISHED_RUNS_SQL, snapshot_summary, top_holders
+from .paging import sorted_order
+from .records import latest_published_records
 
 # Clock used by the stored-table job of the freshness report: one hour after
 # the last scheduled run of the register's 36-hour window.
@@ -47,6 +49,36 @@ SELECT row_no, replace(coalesce(licensee, 'N/A'), '"', '') AS Licensee, CAST(n A
 FROM r WHERE row_no <= 10"""
 
 
+# Field and title of each column in the preview of licences.
+LICENCE_COLUMNS = [("licensee", "Licensee"), ("frequency", "Frequency (MHz)"), ("location", "Location"), ("status", "Status")]
+
+
+def select_labelled(df: DataFrame, columns: list[tuple[str, str]]) -> list[Column]:
+    """The named columns as displayed cells under their titles; ``N/A`` for a
+    column that ``df`` doesn't have."""
+    return [(display_cell(field_text(name, name)) if name in df.columns else F.lit("N/A")).alias(title) for name, title in columns]
+
+
+def preview_licences(records: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` records with the highest licence IDs, as a portal shows them, and
+    whether their status counts as current."""
+    order = sorted_order()
+    first = records.orderBy(*order).limit(n).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+    return first.select("row_no", *select_labelled(records, LICENCE_COLUMNS), is_current("status").alias("is_current"))
+
+
+def preview_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preview_licences(latest_published_records(*_load(spark, data_dir, "assignments", "fetch_runs")))
+
+
+PREVIEW_LICENCES_SQL = "WITH " + PUBLISHED_RUNS_SQL + """,
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY licence_id DESC NULLS LAST, feed_id, page, pos) AS INTEGER) AS row_no FROM lastrec)
+SELECT row_no, replace(coalesce(licensee, 'N/A'), '"', '') AS Licensee,
+  coalesce(regexp_replace(CAST(frequency AS VARCHAR), '\\.0$', ''), 'N/A') AS "Frequency (MHz)",
+  replace(coalesce(location, 'N/A'), '"', '') AS Location, replace(coalesce(status, 'N/A'), '"', '') AS Status,
+  coalesce(contains(status, 'CURRENT'), false) AS is_current FROM r WHERE row_no <= 10"""
+
+
 def freshness_report(fetch_runs: DataFrame, now: dt.datetime, interval_minutes: int = 60) -> DataFrame:
     """Per completed run: age in hours, next refresh time and countdown text
     at clock time ``now``."""
