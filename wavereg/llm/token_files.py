@@ -36,7 +36,7 @@ BLOCK, MARK = 1024, b"PFORIDS1"
 INDEX = np.dtype([("start", "<u8"), ("smallest", "<u4"), ("width", "<u4")])
 EMPTY = np.zeros(0, np.int64)
 #: White space as the tokenizer's split pattern has it.
-SPACE = "\\t-\\r \x85\xa0  -     　"
+SPACE = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACES = re.compile(f"[{SPACE}][{SPACE}]")
 
 
