@@ -12,6 +12,7 @@ from wavereg.plans import history, page_records, publishing
 from wavereg.sources import page_files, register_api, tables
 from wavereg.sources.ledger import Ledger
 from wavereg.sources.reply_log import ReplyLog, Service
+from wavereg.streaming import changes
 from wavereg.streaming import jobs as streaming
 
 AT = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -163,3 +164,33 @@ def test_history_is_one_table_of_earlier_and_added_runs(spark, small_dir, meta,
     later = log.unionByName(replies(spark, (4, 2, 2, 1, page(1, 7))))
     assert {r.run_id for r in history.extend_history(later, meta[1], home, earlier).collect()} == {1, 2}
     assert set(Ledger(spark, home).folders()) == {history.EARLIER, "1", "2"}
+
+
+def test_changes_follow_the_service_hour_by_hour(spark, meta, tmp_path):
+    runs, feeds = meta
+    source, home = str(tmp_path / "hours"), str(tmp_path / "out")
+    os.makedirs(f"{home}/replies/step-0")  # left by a fetch that was stopped
+    item = '{"licenceID": %s, "licensee": "%s", "frequency": %s}'
+
+    def served(*items):
+        return [(200, '{"items": [%s]}' % ", ".join(item % i for i in items))]
+    scripts = {(run, 2, 1): served() for run in range(5)} | {
+        (1, 1, 1): served((1, "A", "5"), (2, "A", "5"), (3, "A", "5"), (3, "LATER", "5")),
+        (2, 1, 1): served((1, "A", "5"), (2, "A", "null"), (4, "A", "5"), ("4.5", "A", "5"), ('"6"', "A", "5")),
+        (3, 1, 1): [(500, "")] * 3 + served((9, "A", "5")),
+        (4, 1, 1): served((1, "A", "5.0"), (2, "A", "null"), (4, "A", '"5"'))}
+
+    def after(*hours):
+        """All changes once these hours came; every call restarts the stream."""
+        runs.filter(F.col("run_id").isin(list(hours))).coalesce(1).write.mode("append").parquet(source)
+        stream = streaming.table_stream(spark, source, "fetch_runs")
+        found = changes.register_changes_stream(stream, scripted(spark, scripts), feeds, home)
+        return sorted((r.run_id, r.prev_run_id, r.licence_id, r.change) for r in found.collect())
+    assert after(1) == []
+    to_4 = [(4, 1, 2, "changed"), (4, 1, 3, "removed"), (4, 1, 4, "added")]
+    assert after(3, 4) == to_4  # hour 3 fails
+    asked = ReplyLog(spark, f"{home}/replies").replies().count()
+    # Hour 2 comes late: hour 4 is now compared with it.
+    assert after(2) == [(2, 1, 2, "changed"), (2, 1, 3, "removed"), (2, 1, 4, "added"), (4, 2, 4, "changed")]
+    assert ReplyLog(spark, f"{home}/replies").replies().count() == asked + 2
+    assert len(Ledger(spark, f"{home}/changes").folders()) == 3

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
@@ -80,7 +81,8 @@ class ReplyLog:
     def add(self, replies: DataFrame) -> None:
         """Store replies, each with an ID of its own."""
         step = self.ledger.next_step()
-        folder = step_folder(self.home, step)
+        # A stopped write may have left a folder for this step, so the name is new.
+        folder = f"{step_folder(self.home, step)}-{uuid.uuid4().hex[:12]}"
         # The last 40 bits number the replies of a step: tasks and rows within them.
         row = F.monotonically_increasing_id()
         number = F.shiftleft(F.shiftright(row, 33), 27) + row.bitwiseAND(F.lit((1 << 27) - 1))
