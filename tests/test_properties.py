@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wavereg.operators import approx, fetches, paging, versions
 from wavereg.operators import records as R
 from wavereg.sources import tables
+from wavereg.streaming import jobs as streaming
 
 UTC = dt.timezone.utc
 
@@ -174,18 +175,39 @@ def test_incremental_merges_agree_with_batch_rebuild(spark):
     assert {x["licence_id"]: x["since_run"] for x in versions.current_state(v).collect()} == {10: 1, 11: 4, 13: 3}
 
 
-def test_sorted_page_ranks_across_partitions(spark, sf_dir):
-    a = tables.assignments(spark, sf_dir)
-    recs = R.run_records(a).repartition(7)
-    ranked = paging.rank_in_order(recs.select("licence_id", "feed_id", "page", "pos", "run_id"),
-                                  paging.sorted_order())
-    ranks = [r[0] for r in ranked.select("rank").collect()]
-    assert sorted(ranks) == list(range(1, len(ranks) + 1))
-    page2 = paging.sorted_page(recs, 2, 500).collect()
-    assert [r["rank"] for r in sorted(page2, key=lambda r: r["rank"])] == list(range(501, 501 + len(page2)))
-    ids = [r["licence_id"] for r in sorted(page2, key=lambda r: r["rank"]) if r["licence_id"] is not None]
-    assert ids == sorted(ids, reverse=True)
-    assert paging.sorted_page(recs, 10_000, 1000).count() == 0
+def test_sorted_pages_come_from_the_files_that_hold_them(spark, sf_dir, tmp_path):
+    recs = R.run_records(tables.assignments(spark, sf_dir)).repartition(7).cache()
+    want = recs.orderBy(*paging.sorted_order()).select("licence_id").collect()
+    path = str(tmp_path / "run")
+    paging.store_in_order(recs, path, rows_per_file=700)
+    found = []
+    for page in range(1, len(want) // 2500 + 2):
+        rows = paging.stored_page(spark, path, page, 2500)
+        assert len(rows.inputFiles()) <= 2500 // 700 + 2 + 4  # each of the 4 tasks may end with a short file
+        found += sorted(rows.collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in found] == list(range(1, len(want) + 1))
+    assert [r["licence_id"] for r in found] == [r["licence_id"] for r in want]
+    late = paging.stored_page(spark, path, len(want) // 500, 500)
+    assert late.count() == 500 and len(late.inputFiles()) <= 3
+    assert paging.stored_page(spark, path, 10_000, 1000).count() == 0
+    paging.store_in_order(recs.limit(0), str(tmp_path / "none"))
+    assert paging.stored_page(spark, str(tmp_path / "none"), 1).count() == 0
+
+
+def test_stream_counts_add_up_over_batches_and_restarts(spark, tmp_path):
+    source, out = str(tmp_path / "landings"), str(tmp_path / "out")
+    early, late = dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 2)
+
+    def after(*rows):
+        table = spark.createDataFrame(rows, "run_id long, landed_at timestamp, licensee string")
+        every = table.select(*[F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in tables.ASSIGNMENTS_SCHEMA])
+        every.coalesce(1).write.mode("append").parquet(source)
+        counts = streaming.holder_counts(spark, streaming.table_stream(spark, source, "assignments"), out)
+        return {(r.run_id, r.licensee): r.assignment_count for r in counts.collect()}
+    assert after((1, late, "A"), (1, late, None), (2, early, "")) == {(1, "A"): 1, (1, None): 1, (2, ""): 1}
+    # The older landing of run 1 comes last and doesn't count; run 2 is landed anew.
+    assert after((1, late, "A"), (1, early, "B"), (2, late, "C")) == {(1, "A"): 2, (1, None): 1, (2, "C"): 1}
 
 
 def test_published_runs_exclude_failed_runs(spark, sf_dir):

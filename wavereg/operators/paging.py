@@ -1,9 +1,8 @@
 """Serving a run page by page, and repeatable samples of a run.
 
-Global ranks are computed without a single-partition window: the rows are
-range-sorted, each sorted partition is counted (one row per partition), the
-partition offsets are summed on that tiny table, and each row's rank is its
-partition offset plus its position inside the partition.
+A run is stored once in the order of its pages, in files of bounded size, beside an
+index with the ranks that each file holds.  A page is then read from the one or two
+files that hold it: a row's rank is its file's first rank plus its place in the file.
 """
 
 from __future__ import annotations
@@ -11,55 +10,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
+from ..session import work_dir
 from ..sources import tables
 from . import records as R
 from .holders import PUBLISHED_RUNS_SQL
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+INDEX_SCHEMA = "file string, first long, last long"
+ROWS_PER_FILE = 100_000
 
 
 def _load(spark, data_dir, *names):
     return [tables.load(spark, data_dir, n) for n in names]
 
 
-def rank_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Add ``rank``, the 1-based position of each row in ``order``.
-
-    Ties must be exact copies (their relative order does not matter).
-    """
-    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_id", _ROW_BITS)) \
-        .withColumn("_row", F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).cache()
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")
-                                                       .rowsBetween(Window.unboundedPreceding, -1)))
-                           .alias("_off"))
-    ranked = ordered.join(bounded_broadcast(offsets), "_part")
-    return ranked.withColumn("rank", (F.coalesce("_off", F.lit(0)) + F.col("_row") + 1).cast("long")) \
-        .drop("_id", "_part", "_row", "_off")
-
-
 def sorted_order() -> list[Column]:
     """Licence ID descending with nulls last, then feed, page and position."""
     return [F.col("licence_id").desc_nulls_last(), F.col("feed_id").asc(),
             F.col("page").asc(), F.col("pos").asc()]
 
 
-def sorted_page(records: DataFrame, page: int, page_size: int = 1000) -> DataFrame:
-    """Rows ``(page-1)*page_size+1 .. page*page_size`` of a run by licence ID
-    descending (nulls last), then feed, page and position."""
+def store_in_order(records: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Store a run's records by licence ID descending (nulls last), then feed, page
+    and position, with an index of the files.  The index is written last."""
+    spark = records.sparkSession
+    records.orderBy(*sorted_order()).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/rows")
+    sizes = spark.read.schema(records.schema).parquet(f"{path}/rows").groupBy(F.col("_metadata.file_name").alias("file")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    # Files are numbered in the order of the rows, by task and within it.  There is one row here for each file.
+    task, number = (F.regexp_extract("file", pattern, 1).cast("int") for pattern in (r"^part-(\d+)-", r"-c(\d+)\."))
+    last = F.sum("n").over(Window.orderBy(task, number))
+    sizes.select("file", (last - F.col("n") + 1).alias("first"), last.alias("last")).write.parquet(f"{path}/index")
+
+
+def stored_page(spark: SparkSession, path: str, page: int, page_size: int = 1000) -> DataFrame:
+    """Rows ``(page-1)*page_size+1 .. page*page_size`` of a run that
+    ``store_in_order`` stored, read from the files that hold them.  A page past
+    the end is empty."""
     lo, hi = (page - 1) * page_size + 1, page * page_size
-    ranked = rank_in_order(records.select("licence_id", "licensee", "location", "feed_id", "page", "pos"),
-                           sorted_order())
-    return ranked.filter((F.col("rank") >= lo) & (F.col("rank") <= hi)).select(
-        "licence_id", "licensee", "location", "rank")
+    files = spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index").filter((F.col("first") <= hi) & (F.col("last") >= lo)).collect()
+    if not files:
+        return spark.createDataFrame([], "licence_id long, licensee string, location string, rank long")
+    first = F.create_map(*[F.lit(x) for f in files for x in (f.file, f["first"])])
+    rank = first[F.col("_metadata.file_name")] + F.col("_metadata.row_index")
+    rows = spark.read.schema("licence_id long, licensee string, location string").parquet(*[f"{path}/rows/{f.file}" for f in files])
+    return rows.select("licence_id", "licensee", "location", rank.alias("rank")).filter(F.col("rank").between(lo, hi))
 
 
 def sorted_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 1 of the newest published run."""
     a, r = _load(spark, data_dir, "assignments", "fetch_runs")
-    return sorted_page(R.latest_published_records(a, r), 1, 1000)
+    path = work_dir(spark, "sorted-run")
+    store_in_order(R.latest_published_records(a, r), path)
+    return stored_page(spark, path, 1)
 
 
 SORTED_PAGE_SQL = "WITH " + PUBLISHED_RUNS_SQL + """,

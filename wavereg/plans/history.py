@@ -109,7 +109,9 @@ def deliver(history_path: str, landing_rows: DataFrame) -> list[int]:
     spark = landing_rows.sparkSession
     newest = landing_rows.groupBy("run_id").agg(F.max("landed_at").alias("landed_at")).cache()
     try:
-        stored = spark.read.parquet(history_path).groupBy("run_id").agg(
+        delivered = [r.run_id for r in newest.select("run_id").collect()]
+        # Only the partitions of the delivered runs are read.
+        stored = spark.read.parquet(history_path).filter(F.col("run_id").isin(delivered)).groupBy("run_id").agg(
             F.max("landed_at").alias("stored_at"))
         fresh = newest.join(stored, "run_id", "left").filter(
             F.col("stored_at").isNull() | (F.col("landed_at") > F.col("stored_at"))).drop("stored_at")

@@ -2,10 +2,9 @@
 as files, and the outputs are maintained batch by batch.
 
 Every query has a checkpoint location, so a restart resumes after the last
-committed micro-batch and no input row is counted twice.  State is either
-Spark's own aggregation state (``complete`` mode over small grouped rows)
-or tables written by ``foreachBatch`` whose writes are keyed by the batch
-id or overwrite whole partitions, so replaying a batch writes the same files.
+committed micro-batch and no input row is counted twice.  State is kept in
+tables written by ``foreachBatch`` whose writes are keyed by the batch id or
+overwrite whole partitions, so replaying a batch writes the same files.
 Results never depend on arrival order: each output is a function of all
 rows seen, not of their sequence.
 """
@@ -61,9 +60,19 @@ def releasing(batch_fn):
     return run
 
 
+def add_counts(counts: DataFrame, batch_id: int, path: str) -> None:
+    """Store what a batch counted, in folders by run and batch.
+
+    The sums over all batches are the counts so far.  A batch costs what it holds,
+    however many runs came before, and a repeated one writes the same files.
+    """
+    counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("run_id", "batch").parquet(path)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -73,28 +82,25 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def fetch_monitor(spark: SparkSession, replies: DataFrame, fetch_runs: DataFrame, out_dir: str) -> DataFrame:
     """Per-run fetch progress from a stream of replies.
 
-    The stream is joined with the static run table (for late replies) and
-    aggregated per page in Spark's state store; the per-page state is small
-    (one row per page) and is rolled up per run when read.
+    Each batch adds what its replies count for each page; pages are rolled up per
+    run when read.
     """
     runs = fetch_runs.select("run_id", "completed_at")
-    parsed = P.parse_replies(replies).join(runs, "run_id", "left")
-    late = F.coalesce(F.col("requested_at") > F.col("completed_at"), F.lit(False))
-    per_page = parsed.groupBy(*P.PAGE_KEY).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.sum(F.col("has_items").cast("long")).alias("accepted"),
-        F.sum(late.cast("long")).alias("late"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/pages")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        late = F.coalesce(F.col("requested_at") > F.col("completed_at"), F.lit(False))
+        counts = P.parse_replies(batch).join(bounded_broadcast(runs), "run_id", "left").groupBy(*P.PAGE_KEY).agg(
+            F.count(F.lit(1)).alias("attempts"), F.count_if("has_items").alias("accepted"), F.count_if(late).alias("late"))
+        add_counts(counts, batch_id, f"{out_dir}/pages")
 
-    _run_to_end(per_page.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
-    pages = spark.read.parquet(f"{out_dir}/pages")
+    _run_to_end(replies.writeStream.foreachBatch(releasing(count)), f"{out_dir}/checkpoint")
+    columns = "feed_id long, page int, attempts long, accepted long, late long, run_id long"
+    pages = _read_or_empty(spark, f"{out_dir}/pages", columns).groupBy(*P.PAGE_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("attempts", "accepted", "late")])
     return pages.groupBy("run_id").agg(
-        F.sum("attempts").cast("long").alias("attempts"), F.sum("accepted").cast("long").alias("accepted"),
-        (F.sum("attempts") - F.sum("accepted")).cast("long").alias("failed"),
-        F.count(F.when(F.col("accepted") > 0, 1)).alias("pages_accepted"),
-        F.sum("late").cast("long").alias("late"))
+        F.sum("attempts").alias("attempts"), F.sum("accepted").alias("accepted"),
+        (F.sum("attempts") - F.sum("accepted")).alias("failed"),
+        F.count_if(F.col("accepted") > 0).alias("pages_accepted"), F.sum("late").alias("late"))
 
 
 def stream_fetch_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +114,18 @@ def holder_counts(spark: SparkSession, landings: DataFrame, out_dir: str) -> Dat
     """Holder counts per run from a stream of landed rows; for each run only
     its landing with the largest ``landed_at`` counts, however late it came.
 
-    State is the count per (run, landing, holder) in Spark's state store;
-    the newest landing per run is chosen when the state is read.
+    Each batch adds its counts per (run, landing, holder); the newest landing
+    per run is chosen when they are read.
     """
-    per = landings.groupBy("run_id", "landed_at", "licensee").agg(F.count(F.lit(1)).alias("assignment_count"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("run_id", "landed_at", "licensee").agg(F.count(F.lit(1)).alias("assignment_count"))
+        add_counts(counts, batch_id, f"{out_dir}/counts")
 
-    _run_to_end(per.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
-    counts = spark.read.parquet(f"{out_dir}/counts")
+    _run_to_end(landings.writeStream.foreachBatch(count), f"{out_dir}/checkpoint")
+    counts = _read_or_empty(spark, f"{out_dir}/counts", "landed_at timestamp, licensee string, assignment_count long, run_id long")
     newest = counts.groupBy("run_id").agg(F.max("landed_at").alias("landed_at"))
-    return counts.join(bounded_broadcast(newest), ["run_id", "landed_at"], "left_semi").select(
-        "run_id", "licensee", "assignment_count")
+    return counts.join(bounded_broadcast(newest), ["run_id", "landed_at"], "left_semi") \
+        .groupBy("run_id", "licensee").agg(F.sum("assignment_count").alias("assignment_count"))
 
 
 def stream_holder_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
