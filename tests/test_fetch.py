@@ -101,6 +101,20 @@ def test_a_failing_page_fails_the_run(spark):
                                sleep=A.no_wait, scripts=_scripts(spark, pages))
 
 
+def test_of_several_runs_only_the_failing_ones_are_left_out(spark):
+    # Made-up replies for the test: run 6 loses its second page, run 7 has no page count.
+    two, one = '{"totalPages": 2, "items": []}', '{"totalPages": 1, "items": []}'
+    pages = {(run, feed, 1): [(200, two if feed == 1 else one)] for run in (5, 6, 7) for feed in (1, 2)}
+    pages |= {(run, 1, 2): [(503, ""), (200, two)] for run in (5, 7)}
+    pages |= {(6, 1, 2): [(500, "")] * 3 + [(200, two)], (7, 2, 1): [(200, '{"totalPages": 0, "items": []}')]}
+    rows = [(*key, [{"http_status": s, "body": b} for s, b in replies]) for key, replies in pages.items()]
+    scripts = spark.createDataFrame(rows, "run_id long, feed_id long, page int, script array<struct<http_status:int, body:string>>")
+    got = A.fetch_register_pages(_feeds(spark), spark.createDataFrame([(5,), (6,), (7,)], "run_id long"), "https://register.example/v1",
+                                 A.replay_transport, sleep=A.no_wait, scripts=scripts)
+    assert sorted((r.run_id, r.feed_id, r.page, r.outcome) for r in got.collect()) == [
+        (5, 1, 1, "accepted"), (5, 1, 2, "accepted"), (5, 2, 1, "accepted")]
+
+
 @pytest.mark.parametrize("total", ["0", "-1", "2.5", '"abc"', "true"])
 def test_invalid_page_counts_fail_the_run(spark, total):
     pages = {(1, 1): [(200, '{"totalPages": %s, "items": []}' % total)],

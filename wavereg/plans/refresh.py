@@ -241,6 +241,6 @@ def fetch_register_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pf, feeds = (tables.load(spark, data_dir, n) for n in ("page_fetches", "feeds"))
     _, _, status = page_selection(pf)
-    runs = complete_runs(status, feeds).cache()
+    runs = A.landed(complete_runs(status, feeds), "complete-runs")
     return A.fetch_register_pages(feeds, runs, DEFAULT_ENDPOINT, A.replay_transport,
                                   sleep=A.no_wait, scripts=A.recorded_scripts(pf, runs))

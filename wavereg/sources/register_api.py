@@ -8,10 +8,11 @@ three used attempts fail the page; the first valid reply ends it.
 Pages are fetched by executors: a plan of pages is spread over
 ``parallelism`` partitions and each partition fetches its pages in a
 ``mapInPandas`` task.  The run goes in two waves: page 1 of every feed,
-then pages 2..n once page 1 gave the count.  The API key is read on the
-executor from the environment variable named by ``key_env``, so it never
-travels in a plan.  Fetched replies should be landed before anything else
-reads them, because every action re-runs a source.
+then pages 2..n once page 1 gave the count.  Replies are long, so a task takes
+and hands on few at a time, however many pages it fetches.  The API key is read
+on the executor from the environment variable named by ``key_env``, so it never
+travels in a plan.  Fetched replies are landed before anything else reads them:
+every action re-runs a source, and a lost executor would have pages fetched again.
 
 The transport is a parameter: ``http_transport`` does a real GET; tests and
 offline replays pass a transport that serves recorded replies.
@@ -33,7 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ..session import bounded_broadcast, work_dir
 from .replies import page_count
+from .tables import read_back
 
 Reply = tuple[int | None, str | None]
 Transport = Callable[[str, dict[str, str]], Reply]
@@ -41,6 +44,10 @@ Transport = Callable[[str, dict[str, str]], Reply]
 # Request header that carries the subscription key of the register's API.
 KEY_HEADER = "Ocp-Apim-Subscription-Key"
 
+#: Bytes of page rows, with the replies that may stand beside them, that a task
+#: hands to Python at a time.
+BATCH_BYTES = 4 << 20
+
 FETCH_SCHEMA = ("run_id long, feed_id long, page int, url string, http_status int, body string, "
                 "outcome string, used_attempts int, rate_limited int, wait_seconds int")
 
@@ -126,32 +133,48 @@ def _fetch_partitions(transport_factory: Callable[[object], Transport], policy:
                 raise PageFetchError(f"environment variable {key_env} is not set")
             headers[KEY_HEADER] = key
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 got = fetch_one(row.url, headers, transport_factory(row), policy, sleep or time.sleep)
-                out.append(dict(run_id=row.run_id, feed_id=row.feed_id, page=row.page, url=row.url, **got))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+                out = dict(run_id=row.run_id, feed_id=row.feed_id, page=row.page, url=row.url, **got)
+                yield pd.DataFrame([out], columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
     return run
 
 
+def dealt_pages(pages: DataFrame, parallelism: int) -> DataFrame:
+    """The rows of wanted pages for ``parallelism`` tasks.  From now on the session
+    hands rows to Python in batches bounded by bytes, not only by their number."""
+    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return pages.repartition(parallelism)
+
+
 def fetch_plan(plan: DataFrame, transport_factory: Callable[[object], Transport], policy: RetryPolicy = RetryPolicy(),
                parallelism: int = 8, key_env: str | None = None,
                sleep: Callable[[float], None] | None = None) -> DataFrame:
     """Fetch every (run_id, feed_id, page, url) of ``plan`` on executors,
     ``parallelism`` tasks at a time.  ``transport_factory`` gets each plan
     row and returns the transport for that page."""
-    return plan.repartition(parallelism).mapInPandas(
+    return dealt_pages(plan, parallelism).mapInPandas(
         _fetch_partitions(transport_factory, policy, key_env, sleep), FETCH_SCHEMA)
 
 
+def landed(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder and read back from there."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return read_back(rows, path)
+
+
 def fetch_register_pages(feeds: DataFrame, runs: int | DataFrame, base: str,
                          transport_factory: Callable[[object], Transport],
                          policy: RetryPolicy = RetryPolicy(), parallelism: int = 8, page_size: int = 1000,
                          key_env: str | None = None, sleep: Callable[[float], None] | None = None,
                          scripts: DataFrame | None = None) -> DataFrame:
     """Fetch every page of every feed for one run, or for each ``run_id`` of a
-    table: page 1 first, then pages 2..n from page 1's ``totalPages``.  Raises ``PageFetchError`` when a page
-    fails or a count is invalid, so an incomplete run is never landed.
+    table: page 1 first, then pages 2..n from page 1's ``totalPages``.
+
+    An incomplete run is never landed: when a page fails or a count is invalid,
+    a single run raises ``PageFetchError``.  Of a table of runs only that run is
+    left out, with all its pages; the other runs are returned whole.
 
     ``scripts`` (feed_id, page, script, and run_id if they differ by run)
     attaches recorded replies to the plan rows, for a transport that replays
@@ -166,24 +189,26 @@ def fetch_register_pages(feeds: DataFrame, runs: int | DataFrame, base: str,
         return F.concat(F.lit(f"{base}?page="), page.cast("string"), F.lit(f"&page-size={page_size}&"),
                         query, F.lit("&gridRefDefault=LAT_LONG_NZGD2000_D2000"))
 
+    def fetched(plan: DataFrame) -> DataFrame:
+        return landed(fetch_plan(with_scripts(plan), transport_factory, policy, parallelism, key_env, sleep), "fetched-pages")
+
+    def without_failed(rows: DataFrame, failed: DataFrame, problem: str) -> DataFrame:
+        if not isinstance(runs, DataFrame) and (page := failed.first()):
+            raise PageFetchError(f"page {page['page']} of feed {page['feed_id']} {problem}")
+        return rows.join(bounded_broadcast(failed.select("run_id").distinct()), "run_id", "left_anti").select(rows.columns)
+
     wanted = feeds.select("feed_id", "query")
-    wanted = wanted.crossJoin(runs.select("run_id")) if isinstance(runs, DataFrame) \
+    wanted = wanted.crossJoin(runs.select("run_id").dropna()) if isinstance(runs, DataFrame) \
         else wanted.withColumn("run_id", F.lit(runs).cast("long"))
-    first = wanted.select("run_id", "feed_id", F.lit(1).alias("page"), url(F.col("query"), F.lit(1)).alias("url"))
-    got1 = fetch_plan(with_scripts(first), transport_factory, policy, parallelism, key_env, sleep).cache()
-    counts = got1.select("run_id", "feed_id", "outcome", page_count(F.try_parse_json("body")).alias("c"))
-    bad = counts.filter((F.col("outcome") != "accepted") | ~F.col("c.valid")).limit(1).collect()
-    if bad:
-        raise PageFetchError(f"page 1 of feed {bad[0]['feed_id']} failed or gave an invalid page count")
-    rest = counts.filter(F.col("c.count") >= 2).join(feeds.select("feed_id", "query"), "feed_id").select(
-        "run_id", "feed_id", "query", F.explode(F.sequence(F.lit(2), F.col("c.count"))).alias("page"))
-    plan = rest.select("run_id", "feed_id", "page", url(F.col("query"), F.col("page")).alias("url"))
-    got = got1.unionByName(fetch_plan(with_scripts(plan), transport_factory, policy, parallelism, key_env,
-                                        sleep)).cache()
-    failed = got.filter(F.col("outcome") != "accepted").limit(1).collect()
-    if failed:
-        raise PageFetchError(f"page {failed[0]['page']} of feed {failed[0]['feed_id']} failed")
-    return got
+    first = fetched(wanted.select("run_id", "feed_id", F.lit(1).alias("page"), url(F.col("query"), F.lit(1)).alias("url")))
+    counts = landed(first.select("run_id", "feed_id", "page", "outcome", page_count(F.try_parse_json("body")).alias("c")), "page-counts")
+    bad = counts.filter((F.col("outcome") != "accepted") | ~F.col("c.valid"))
+    rest = without_failed(counts, bad, "failed or gave an invalid page count").filter(F.col("c.count") >= 2) \
+        .join(feeds.select("feed_id", "query"), "feed_id") \
+        .select("run_id", "feed_id", "query", F.explode(F.sequence(F.lit(2), F.col("c.count"))).alias("page"))
+    others = fetched(rest.select("run_id", "feed_id", "page", url(F.col("query"), F.col("page")).alias("url")))
+    failed = others.filter(F.col("outcome") != "accepted").select("run_id", "feed_id", "page")
+    return without_failed(first.unionByName(others), failed.unionByName(bad.select(failed.columns)), "failed")
 
 
 def live_transport(row) -> Transport:
