@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from wavereg.functions.text import number_text
@@ -9,6 +10,7 @@ from wavereg.functions.time import whole_seconds
 from wavereg.sources import register_api as A
 from wavereg.sources import tables
 from wavereg.sources.replies import parse_replies
+from wavereg.sources.reply_log import Service, requests
 
 OK = '{"totalPages": 1, "items": []}'
 
@@ -115,6 +117,19 @@ def test_of_several_runs_only_the_failing_ones_are_left_out(spark):
         (5, 1, 1, "accepted"), (5, 1, 2, "accepted"), (5, 2, 1, "accepted")]
 
 
+def test_replies_are_handed_on_page_by_page():
+    asked = []
+
+    def transport(row):
+        asked.append(row.page)
+        return lambda url, headers: (200, OK)
+    pages = pd.DataFrame({"run_id": 1, "feed_id": 1, "page": [1, 2, 3], "query": "", "url": "u"})
+    service = Service("https://register.example/v1", key=lambda: "made up", transport=transport)
+    for task in (requests(service), A._fetch_partitions(transport, A.RetryPolicy(), None, None)):
+        asked.clear()
+        assert [(len(replies), len(asked)) for replies in task(iter([pages]))] == [(1, 1), (1, 2), (1, 3)]
+
+
 @pytest.mark.parametrize("total", ["0", "-1", "2.5", '"abc"', "true"])
 def test_invalid_page_counts_fail_the_run(spark, total):
     pages = {(1, 1): [(200, '{"totalPages": %s, "items": []}' % total)],

@@ -49,24 +49,27 @@ class Service:
     page_size: int = 1000
 
 
-def request_pages(wanted: DataFrame, service: Service) -> DataFrame:
-    """Every reply to the requests for the pages (run_id, feed_id, page, query)."""
-    pages = service.prepare(wanted).repartition(service.parallel)
-    service = replace(service, prepare=None)  # tables can't go to tasks
-
+def requests(service: Service):
+    """The function that requests the pages of a task and gives the replies to each
+    page as soon as it is done with it."""
     def request(batches):
         key = service.key()
         if not key:
             raise A.PageFetchError("there is no access key for the service")
         for batch in batches:
-            rows = []
             for page in batch.itertuples(index=False):
                 url = A.page_url(service.base, page.query, page.page, service.page_size)
-                rows += [(page.run_id, page.feed_id, page.page, attempt, asked, status, body) for attempt, asked, status, body, _
-                         in A.replies_to(url, {A.KEY_HEADER: key}, service.transport(page), service.policy, service.sleep)]
-            replies = pd.DataFrame(rows, columns=["run_id", "feed_id", "page", "attempt", "requested_at", "http_status", "body"])
-            yield replies.astype({"http_status": "Int32"})
-    return pages.mapInPandas(request, REPLY_SCHEMA)
+                rows = [(page.run_id, page.feed_id, page.page, attempt, asked, status, body) for attempt, asked, status, body, _
+                        in A.replies_to(url, {A.KEY_HEADER: key}, service.transport(page), service.policy, service.sleep)]
+                replies = pd.DataFrame(rows, columns=["run_id", "feed_id", "page", "attempt", "requested_at", "http_status", "body"])
+                yield replies.astype({"http_status": "Int32"})
+    return request
+
+
+def request_pages(wanted: DataFrame, service: Service) -> DataFrame:
+    """Every reply to the requests for the pages (run_id, feed_id, page, query)."""
+    pages = A.dealt_pages(service.prepare(wanted), service.parallel)
+    return pages.mapInPandas(requests(replace(service, prepare=None)), REPLY_SCHEMA)  # tables can't go to tasks
 
 
 class ReplyLog:
