@@ -7,12 +7,15 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from wavereg.llm import bpe, collocations, merkle
 from wavereg.llm.token_files import default_tokenizer
+from wavereg.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tree string, ids string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -152,6 +155,27 @@ def test_phrases_that_share_a_bit_do_not_change_counts(spark, folder, monkeypatc
     assert collected(best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")) == plain_phrases(rows(), 5, 50)
 
 
+def test_counting_phrases_stores_less_than_the_texts(spark):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(400)) for i in range(300)]
+    root = shared_dir(spark)
+    before = set(os.listdir(root.removeprefix("file:")))
+    counts = collocations.phrase_counts(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), least=300)
+    assert counts.filter("words = 0").first().n == 300 * 400
+    new = [Path(root.removeprefix("file:"), name) for name in set(os.listdir(root.removeprefix("file:"))) - before]
+    assert sum(f.stat().st_size for folder in new for f in folder.rglob("*.parquet")) < sum(map(len, texts)) / 4
+
+
+def test_words_are_found_and_told_apart():
+    texts = [b"Ab\tcd,ef . gh", None, b"", b"a\x00 a \x1cb  c\n", b"x" * 70 + b" " + b"x" * 71 + b" 12345678 123456789 ab"]
+    words = collocations.Words(texts, ["en", "en", "fr", "fr", "en"])
+    found = [words.data[a:b] for a, b in zip(words.starts, words.ends)]
+    assert found == [w for t in texts for w in (t or b"").translate(collocations.PIECES).split()]
+    assert words.together.tolist() == [True, False, False, False, True, True, True, False, True, True, True, True, False]
+    keys = [(w, words.langs[i]) for w, i in zip(found, words.lang)]
+    assert len(set(words.hashes.tolist())) == len(set(keys)) == len(found) - 1
+    assert words.phrases(np.array([0, 6]), 2) == [b"ab cd", b"\x1cb c"]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     n = 3 * 10 ** 14
     counts = spark.createDataFrame([("en", "", 0, n), ("en", "a", 1, 10 ** 11 + 1), ("en", "b", 1, 10 ** 11 + 3), ("en", "a b", 2, 10 ** 11)],
