@@ -99,3 +99,16 @@ def test_holder_name_clusters_match_brute_force(spark, data_root, dataset):
             want[m] = (label, len(members))
     got = {r["licensee"]: (r["cluster"], r["cluster_size"]) for r in graph.holder_name_clusters_job(spark, data_dir).collect()}
     assert got == want
+
+
+def test_links_that_are_stars_take_no_round(spark, monkeypatch):
+    rounds, star = [], graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda e: rounds.append(1) or star(e))
+
+    def found(edges):
+        rounds.clear()
+        return {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert found([(1, 2), (3, 1), (1, 3), (7, 5), (4, 4), (None, 1)]) == {1: 1, 2: 1, 3: 1, 5: 5, 7: 5}
+    assert not rounds
+    assert found([(n, n + 1) for n in range(20)]) == dict.fromkeys(range(21), 0)
+    assert rounds

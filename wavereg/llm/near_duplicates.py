@@ -201,7 +201,7 @@ def similar_groups(docs: DataFrame, sketched: DataFrame, size: int, percent: int
         .select("doc_id", "n_shingles", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("i")) \
         .select("doc_id", F.col("n_shingles").alias("size"), F.lit(0).cast("long").alias("place"), keys.alias("bucket"))
     members = _shared(members)
-    links, groups, leaders, rare = None, None, 1, False
+    groups, leaders, rare = None, 1, False
     while True:
         if groups is None:
             placed = members.withColumns({"component": F.lit(None).cast(members.schema["doc_id"].dataType), "documents": F.lit(None).cast("long")})
@@ -237,11 +237,13 @@ def similar_groups(docs: DataFrame, sketched: DataFrame, size: int, percent: int
         likely = stored(_likely(stored(pairs, "pairs"), sketched, percent / 100), "likely")
         new = stored(_confirmed(likely, docs, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
+            if groups is not None:  # they stand for all earlier links
+                new = new.unionByName(groups.select(F.col("component").alias("src"), F.col("node").alias("dst")))
             with shuffles_released(docs.sparkSession):
-                groups = stored(connected_components(links), "groups")
+                groups = stored(connected_components(new), "groups")
         members = placed.filter("leads is null").select("doc_id", "size", "place", "bucket")
-        leaders *= 10 if rare else 3
+        # Documents that are not similar all have to lead, so small steps only add rounds.
+        leaders *= 100 if rare else 30
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -4,7 +4,7 @@ Connected components use the alternating large-star / small-star method of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
 on an edge DataFrame.  Each round is two aggregates and two joins; it
 converges in a logarithmic number of rounds.  Every round's edges are
-checkpointed to the session's shared checkpoint folder, which cuts the
+written to the session's shared checkpoint folder, which cuts the
 lineage and lets a lost executor resume from the last round.
 
 Links are never formed by listing every pair in a group: a group of
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import cluster_key, name_key
-from ..session import shared_dir
+from ..session import work_dir
 from ..sources import tables
 
 
@@ -38,7 +38,7 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
 
 def _oriented(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")) \
-        .filter(F.col("src") != F.col("dst")).distinct()
+        .filter(F.col("src") != F.col("dst"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -59,21 +59,28 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _oriented(leaves.unionByName(hubs))
 
 
-def connected_components(edges: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def _written(edges: DataFrame) -> DataFrame:
+    """The distinct edges, from a new folder."""
+    path = work_dir(edges.sparkSession, "edges")
+    edges.distinct().write.parquet(path)
+    return tables.read_back(edges, path)
+
+
+def _hubs(e: DataFrame) -> DataFrame:
+    """(node, component, last): the smallest and largest of the nodes that edges
+    lead to each node from; an edge's smaller node counts as led to from itself."""
+    ends = e.select(F.col("dst").alias("node"), "src").unionByName(e.select(F.col("src").alias("node"), "src"))
+    return ends.groupBy("node").agg(F.min("src").alias("component"), F.max("src").alias("last"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges``; the component is its
     smallest node.  Nodes must be comparable (strings compare as binary)."""
-    spark = spark or edges.sparkSession
-    shared_dir(spark)
-    e = _oriented(edges).checkpoint()
-    same = False
-    while not same:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        same = nxt.join(e, ["src", "dst"], "left_anti").isEmpty() and \
-            e.join(nxt, ["src", "dst"], "left_anti").isEmpty()
-        e = nxt
-    leaves = e.select(F.col("dst").alias("node"), F.col("src").alias("component"))
-    hubs = e.select(F.col("src").alias("node"), F.col("src").alias("component"))
-    return leaves.unionByName(hubs).groupBy("node").agg(F.min("component").alias("component"))
+    e = _written(_oriented(edges))
+    # Once every node has one hub, each component is a star around its smallest node.
+    while _hubs(e).filter("component < last").count():
+        e = _written(_small_star(_large_star(e)))
+    return _hubs(e).select("node", "component")
 
 
 # ---------------------------------------------------------------- holders linked by licences
