@@ -32,6 +32,20 @@ def test_an_item_that_is_no_object_hides_no_other_keys(spark):
     assert sorted(map(tuple, fetches.item_key_inventory(replies).collect())) == [(1, "a", 2, 0), (1, "b", 1, 1)]
 
 
+def test_conflicting_totals_count_usable_replies_only(spark):
+    usable = ['{"totalPages": 2, "items": []}', '{"totalPages": "3", "items": []}', '{"totalPages": 3, "items": [1]}']
+    others = ['{"totalPages": 9}', '{"items": []}', '{"totalPages": true, "items": []}', '{"totalPages": 8, "items": []} <html>', "null", "", None]
+    found = fetches.total_pages_conflicts(_replies(spark, *usable, *others))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 2, 3, 3)]
+    assert fetches.total_pages_conflicts(_replies(spark, *usable[1:], *others)).isEmpty()
+
+
+def test_conflicting_totals_are_found_without_parsing_bodies_in_a_filter(spark):
+    plan = fetches.total_pages_conflicts(_replies(spark, "{}"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
+
+
 def test_a_repeated_extra_key_counts_its_row_once(spark):
     found = quality.extra_field_inventory(_records(spark, '{"a": 1, "a": {"b": 2}}', '{"a": 1}', None)).collect()
     assert {r.key: (r.rows_with_key, r.nested) for r in found} == {"a": (2, 1), None: (1, 0)}

total_pages_conflicts: parse reply bodies in one place, not in a filter

Symptom: 65 s of CPU time for 858 replies, nearly all of it in one task.
Evidence: the filters on usable replies and known totals moved below the parsing, so the plan parsed a body again for every mention of it, dozens of times.
Fix: replies that do not count get a null total, which min, max and the distinct count ignore, so nothing is filtered before grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 90 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4629 -> 572 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 456 -> 53 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 927 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 106 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -247,13 +247,16 @@ FROM page_fetches p JOIN feeds f ON p.feed_id = f.feed_id"""
 
 
 def total_pages_conflicts(page_fetches: DataFrame) -> DataFrame:
-    """(run, feed) pairs whose accepted replies disagree on ``totalPages``."""
-    parsed = P.parse_replies(page_fetches).filter("has_items")
-    totals = parsed.select(*P.PAGE_KEY, P.total_pages_value(F.col("doc")).alias("t")) \
-        .filter(F.col("t").isNotNull())
+    """(run, feed) pairs whose accepted replies disagree on ``totalPages``.
+
+    Replies that don't count have a null total instead of being filtered out: a
+    filter moves below the parsing and parses each body again for every mention.
+    """
+    total = F.when(F.col("has_items"), P.total_pages_value(F.col("doc")))
+    totals = P.parse_replies(page_fetches).select(*P.PAGE_KEY, total.alias("t"))
     per = totals.groupBy(*P.PAIR_KEY).agg(
         F.min("t").alias("min_total"), F.max("t").alias("max_total"),
-        F.count_distinct("page").alias("pages_seen"))
+        F.count_distinct(F.when(F.col("t").isNotNull(), F.col("page"))).alias("pages_seen"))
     return per.filter(F.col("min_total") != F.col("max_total"))
 
 
