@@ -46,6 +46,26 @@ def test_conflicting_totals_are_found_without_parsing_bodies_in_a_filter(spark):
     assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
 
 
+def test_unusable_replies_give_no_items(spark):
+    bodies = ['{"items": [{"licenceID": 5}, null, 7]}', '{"items": []}', '{"items": [1]} <html>', '{"items": 3}', '[{"items": [1]}]', "null", "", None]
+    replies = _replies(spark, *bodies)
+    failed = replies.limit(1).withColumn("http_status", F.lit(500)).unionByName(replies.limit(1).withColumn("http_status", F.lit(None).cast("int")))
+    found = fetches.flatten_items(replies.unionByName(failed)).collect()
+    assert sorted((r.fetch_id, r.pos, r.licence_id) for r in found) == [(1, 0, 5), (1, 1, None), (1, 2, None)]
+
+
+def test_other_fields_of_an_item_are_kept_as_served(spark):
+    items = '[{"licenceID": 1, "b": null, "a": 1e5}, {"licenceID": 2}, {}, 7, null, {"a": {}}]'
+    found = history.landed_records(_replies(spark, '{"items": ' + items + '}')).orderBy("pos")
+    assert [r.extra for r in found.collect()] == ['{"a":100000,"b":null}', None, None, None, None, '{"a":{}}']
+
+
+def test_landing_items_parses_each_body_once(spark, capsys):
+    history.landed_records(_replies(spark, "{}")).explain("codegen")
+    generated = [line for line in capsys.readouterr().out.splitlines() if line.startswith("/*")]
+    assert sum("VariantExpressionEvalUtils.parseJson(" in line for line in generated) == 1
+
+
 def test_a_repeated_extra_key_counts_its_row_once(spark):
     found = quality.extra_field_inventory(_records(spark, '{"a": 1, "a": {"b": 2}}', '{"a": 1}', None)).collect()
     assert {r.key: (r.rows_with_key, r.nested) for r in found} == {"a": (2, 1), None: (1, 0)}

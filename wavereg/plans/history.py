extend_register_history: parse each reply body once per step

Symptom: 91 s of CPU time to land 265739 records from 858 replies.
Evidence: the filter on usable replies moved below the parsing and parsed each body up to nine times; four stages that began together each filled the cache of reply flags, 11 s each; the other fields of an item were read twice.
Fix: unusable replies give no items instead of being filtered out, all looks at a parsed text share one parse, the cache is filled before the steps that read it, and the other fields are read once. Other queries over replies share the parsing and get the same results as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 619 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.49 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3340 -> 1183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.78 GB, longest task 155 -> 42 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 959 -> 593 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.49 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -180,7 +180,7 @@ def landed_records(pages: DataFrame) -> DataFrame:
         P.integral_id(item, "licenceNumber").alias("licence_number"), typed("licensee", "string").alias("licensee"),
         typed("channel", "string").alias("channel"), number(item, "$.frequency").alias("frequency"),
         *[typed(key, "string").alias(key) for key in ("location", "status", "txrx")], typed("suppressed", "boolean").alias("suppressed"),
-        F.when(F.size(rest) > 0, F.to_json(rest)).alias("extra"))
+        F.nullif(F.to_json(rest), F.lit("{}")).alias("extra"))
 
 
 def extend_history(page_fetches: DataFrame, feeds: DataFrame, home: str, earlier: str) -> DataFrame:
@@ -196,6 +196,7 @@ def extend_history(page_fetches: DataFrame, feeds: DataFrame, home: str, earlier
     if EARLIER not in ledger.folders():
         ledger.enter({EARLIER: earlier})
     flags, chosen, status = page_selection(page_fetches)
+    flags.count()  # Fills the cache; steps that begin together would each parse the bodies.
     known = read_register_history(spark, home).select("run_id").distinct()
     new = kept(complete_runs(status, feeds).join(known, "run_id", "left_anti"))
     step = ledger.next_step()

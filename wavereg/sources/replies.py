@@ -24,13 +24,14 @@ PAGE_KEY = ["run_id", "feed_id", "page"]
 PAIR_KEY = ["run_id", "feed_id"]
 
 
-def whole_json(text: str) -> Column:
+def whole_json(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else null.
 
     The parser stops behind the first value and ignores what follows.  Inside
-    an array with a mark at its end, anything behind the value shows.
+    an array with a mark at its end, anything behind the value shows.  To leave
+    out a text, make it null: under a condition each look at it parses it anew.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"@end"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"@end"]')))
     second, third = (F.try_variant_get(marked, f"$[{i}]", "string") for i in (1, 2))
     return F.when((second == "@end") & third.isNull(), F.try_variant_get(marked, "$[0]", "variant"))
 
@@ -42,7 +43,7 @@ def parse_replies(page_fetches: DataFrame) -> DataFrame:
     kind = json_kind("body")
     ok = F.col("http_status") == 200
     parsed = page_fetches.withColumn("kind", F.when(ok, kind)) \
-        .withColumn("doc", F.when(ok, whole_json("body")))
+        .withColumn("doc", whole_json(F.when(ok, F.col("body"))))
     valid = (F.coalesce(ok, F.lit(False)) & F.col("doc").isNotNull()
              & ~F.col("kind").isin("n", "f"))
     is_object = valid & (F.col("kind") == "{")
@@ -137,10 +138,13 @@ def planned_pages(counts: DataFrame) -> DataFrame:
 
 def item_rows(replies: DataFrame) -> DataFrame:
     """One row per element of each reply's ``items`` array with its 0-based
-    position; empty arrays and unusable replies give no row."""
-    items = F.try_variant_get("doc", "$.items", "array<variant>")
-    return replies.filter(F.col("has_items")).select(
-        "*", F.posexplode(items).alias("pos", "item")).drop("doc", "body")
+    position; empty arrays and unusable replies give no row.
+
+    Unusable replies get no array instead of being filtered out: a filter moves
+    below the parsing and parses each body again for every mention.
+    """
+    items = F.when(F.col("is_object"), F.try_variant_get("doc", "$.items", "array<variant>"))
+    return replies.select("*", F.posexplode(items).alias("pos", "item")).drop("doc", "body")
 
 
 def integral_id(item: Column, key: str = "licenceID") -> Column:
