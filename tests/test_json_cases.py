@@ -84,3 +84,15 @@ def test_a_record_is_one_line_of_json(spark, tmp_path):
     assert len(lines) == 2
     (full,) = [r for r in lines if "note" in r]
     assert full["note"] == "last" and full["gridRef"] == {"lat": 1.5} and full["licenceNumber"] is None
+
+
+def test_a_record_without_other_fields_has_its_named_keys(spark):
+    values = [r.value for r in history.silver_json(_records(spark, None, "", "{}", "7", "[1]", '{"a": ', '{"a": null}')).collect()]
+    assert [list(json.loads(v)) == history.ITEM_JSON_KEYS for v in values] == [True] * 6 + [False]
+    assert values[6] == values[0].replace('"licenceID":0,', '"licenceID":6,')[:-1] + ',"a":null}'
+
+
+def test_writing_a_record_parses_its_other_fields_once(spark, capsys):
+    history.silver_json(_records(spark, None)).explain("codegen")
+    generated = [line for line in capsys.readouterr().out.splitlines() if line.startswith("/*")]
+    assert sum("VariantExpressionEvalUtils.parseJson(" in line for line in generated) == 1

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare, duckdb_rows, normalise
-from wavereg.plans import history, refresh
+from wavereg.plans import exports, history, refresh
 from wavereg.streaming import jobs as streaming
 from wavereg.sources import tables
 
@@ -162,6 +162,23 @@ def test_stream_of_runs_writes_all_outputs(spark, small_dir, tmp_path):
     assert spark.table("stream_licences").count() == got[newest].records
 
 
+def test_published_texts_are_made_after_sorting(spark, small_dir, tmp_path, monkeypatch):
+    plans, export = [], exports.export_csv
+
+    def planned(df, path, *args):
+        if path.endswith("silver_csv"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        export(df, path, *args)
+    monkeypatch.setattr(exports, "export_csv", planned)
+    runs, assignments = (tables.load(spark, small_dir, n) for n in ("fetch_runs", "assignments"))
+    runs.filter("completed_at is not null").coalesce(1).write.parquet(str(tmp_path / "runs"))
+    stream = streaming.table_stream(spark, str(tmp_path / "runs"), "fetch_runs")
+    streaming.snapshot_refresh_stream(spark, stream, assignments, str(tmp_path / "out"), "sorted_licences")
+    (plan,) = plans
+    before, after = plan.split("Sort [", 1)
+    assert "regexp_replace" in before and "regexp_replace" not in after
+
+
 def test_missing_page_publishes_nothing(spark):
     runs, feeds = _meta(spark)
     out = tempfile.mkdtemp(prefix="refresh-missing-")

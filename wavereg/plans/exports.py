@@ -60,8 +60,7 @@ def record_json(fields: list[tuple[str, Column]], extra: Column) -> Column:
     base = F.to_json(F.struct(*[c.alias(k) for k, c in fields]), {"ignoreNullFields": "false"})
     inner = F.regexp_extract(F.to_json(parse_object(extra)), r"(?s)^\{(.*)\}$", 1)
     head = base.substr(F.lit(1), F.length(base) - 1)
-    return F.when(F.coalesce(inner, F.lit("")) == "", base).otherwise(
-        F.concat(head, F.lit(","), inner, F.lit("}")))
+    return F.concat(F.concat_ws(",", head, F.nullif(inner, F.lit(""))), F.lit("}"))
 
 
 def export_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -117,15 +117,18 @@ def leaderboard_of(silver: DataFrame, k: int = 25) -> DataFrame:
 
 
 def export_runs(items: DataFrame, silver: DataFrame, holders: DataFrame, runs: DataFrame, fetch_runs: DataFrame,
-                out_dir: str, k: int = 25) -> None:
+                out_dir: str, k: int = 25, ordered: DataFrame | None = None) -> None:
     """Write the silver exports, the summary and the leaderboard of ``runs``.
 
     ``items`` has run_id and each record's JSON text as ``value``, ``silver`` the
     published text columns, ``holders`` run_id and the licensee as served.
+    ``ordered`` has run_id and the text columns by run, feed, page and position;
+    without it ``silver`` is sorted, which computes its columns twice.
     """
+    if ordered is None:
+        ordered = silver.orderBy("run_id", "feed_id", "page", "pos").select("run_id", *E.SILVER_NAMES)
     E.export_json_lines(items, f"{out_dir}/silver_json", ["run_id"])
-    E.export_csv(silver.orderBy("run_id", "feed_id", "page", "pos").select("run_id", *E.SILVER_NAMES),
-                 f"{out_dir}/silver_csv", ["run_id"])
+    E.export_csv(ordered, f"{out_dir}/silver_csv", ["run_id"])
     E.export_summary(summary_of(holders, runs, fetch_runs).withColumn("run_id", F.col("runId")),
                      f"{out_dir}/summary", ["run_id"])
     E.export_leaderboard(leaderboard_of(silver, k), f"{out_dir}/leaderboard", ["run_id"])

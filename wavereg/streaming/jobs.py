@@ -235,8 +235,10 @@ def snapshot_refresh_stream(spark: SparkSession, manifests: DataFrame, assignmen
         stored.agg(F.max_by("run_id", "scheduled_at").alias("current_run")).write.mode("overwrite") \
             .parquet(f"{out_dir}/current")
         silver = recs.select("run_id", "feed_id", "page", "pos", *silver_text_columns())
+        # Texts are made after sorting, which reads its input twice.
+        ordered = recs.orderBy("run_id", "feed_id", "page", "pos").select("run_id", *silver_text_columns())
         export_runs(silver_json(recs, "run_id"), silver, recs.select("run_id", "licensee"),
-                    recs.select("run_id").distinct(), done, out_dir)
+                    recs.select("run_id").distinct(), done, out_dir, ordered=ordered)
         current = spark.read.parquet(f"{out_dir}/current").first()[0]
         newest = silver.filter(F.col("run_id") == current).select(*E.SILVER_NAMES)
         if not newest.isEmpty():
